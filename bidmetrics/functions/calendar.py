@@ -1,8 +1,9 @@
 """Local calendar buckets of epoch-millisecond event times.
 
-All conversions go through ``TIMESTAMP_NTZ`` values and ``convert_timezone`` with an explicit zone, so
-the results never depend on the session time zone. A week starts on Monday (a Sunday belongs to the
-preceding Monday); a month starts on its first day.
+Conversions shift instants by the zone's offset at that instant (``from_utc_timestamp`` and
+``to_utc_timestamp`` with an explicit zone, which resolve the zone once per task) and then work on raw
+microseconds, so the results never depend on the session time zone. A week starts on Monday (a
+Sunday belongs to the preceding Monday); a month starts on its first day.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 # The feeds' local time: UTC+8.
 DEFAULT_TZ = "Asia/Shanghai"
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_MICROS_PER_DAY = 86_400_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -22,8 +23,8 @@ def _col(c: Column | str) -> Column:
 
 def local_day(ms: Column | str, tz: str = DEFAULT_TZ) -> Column:
     """Local date in ``tz`` of an epoch-millisecond instant."""
-    utc_wall = F.timestamp_add("MILLISECOND", _col(ms), F.expr(_EPOCH_NTZ))
-    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall).cast("date")
+    local_wall = F.from_utc_timestamp(F.timestamp_millis(_col(ms)), tz)
+    return F.date_from_unix_date(F.floor(F.unix_micros(local_wall) / _MICROS_PER_DAY).cast("int"))
 
 
 def week_start(day: Column | str) -> Column:
@@ -38,5 +39,5 @@ def month_start(day: Column | str) -> Column:
 
 def local_midnight_ms(day: Column | str, tz: str = DEFAULT_TZ) -> Column:
     """Epoch milliseconds of local midnight in ``tz`` starting ``day``."""
-    utc_wall = F.convert_timezone(F.lit(tz), F.lit("UTC"), _col(day).cast("timestamp_ntz"))
-    return F.timestamp_diff("MILLISECOND", F.expr(_EPOCH_NTZ), utc_wall)
+    wall = F.timestamp_micros(F.unix_date(_col(day)).cast("bigint") * F.lit(_MICROS_PER_DAY))
+    return F.unix_millis(F.to_utc_timestamp(wall, tz))

@@ -19,10 +19,11 @@ reports.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bidmetrics.functions.calendar import DEFAULT_TZ, local_day
@@ -33,9 +34,10 @@ from bidmetrics.sources.keyed import (
     CATEGORY_LAYOUT,
     DAILY_LAYOUT,
     PERIOD_LAYOUT,
+    KeyFieldError,
     KeyLayout,
-    check_key_fields,
-    write_keyed,
+    bad_key_fields,
+    to_keyed,
 )
 from bidmetrics.sources.serving import (
     ServingTarget,
@@ -144,10 +146,18 @@ def store_and_export(
     mode: str = "overwrite",
     tz: str = DEFAULT_TZ,
 ) -> DataFrame:
-    """Store a computed report typed and keyed, export its serving rows, return the stored report."""
-    stored = _store(report.select(*spec.columns), f"{out}/report", mode)
-    check_key_fields(stored, spec.layout)
-    write_keyed(stored, spec.layout, f"{out}/keyed", mode, tz)
+    """Store a computed report typed and keyed, export its serving rows, return the stored report.
+
+    Key fields are checked for ``;`` while the typed report is written (an observed metric, not a
+    separate pass); the keyed table is only written when none has one.
+    """
+    check = Observation(f"{spec.name}_key_fields_{uuid.uuid4().hex}")
+    typed = report.select(*spec.columns).observe(check, bad_key_fields(spec.layout).alias("bad"))
+    typed.write.mode(mode).parquet(f"{out}/report")
+    if check.get["bad"]:
+        raise KeyFieldError(f"{check.get['bad']} {spec.name} rows have a key field containing ';'")
+    stored = report.sparkSession.read.parquet(f"{out}/report")
+    to_keyed(stored, spec.layout, tz).write.mode(mode).parquet(f"{out}/keyed")
     export_report(stored, spec, targets or serving_targets(spec, out), mode, tz)
     return stored
 

@@ -49,12 +49,17 @@ class KeyFieldError(ValueError):
     """A report field contains the key separator and cannot be stored keyed."""
 
 
-def check_key_fields(report: DataFrame, layout: KeyLayout) -> None:
-    """Raise ``KeyFieldError`` when any text field of the report contains ``;``."""
+def bad_key_fields(layout: KeyLayout) -> Column:
+    """Aggregate counting report rows with a text field that contains ``;``."""
     bad = F.lit(False)
     for f in layout.text_fields:
         bad = bad | F.coalesce(F.col(f).contains(KEY_SEPARATOR), F.lit(False))
-    offending = report.agg(F.count_if(bad).alias("n")).first()["n"]
+    return F.count_if(bad)
+
+
+def check_key_fields(report: DataFrame, layout: KeyLayout) -> None:
+    """Raise ``KeyFieldError`` when any text field of the report contains ``;``."""
+    offending = report.agg(bad_key_fields(layout).alias("n")).first()["n"]
     if offending:
         raise KeyFieldError(f"{offending} {layout.name} report rows have a field containing ';'")
 
