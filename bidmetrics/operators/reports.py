@@ -22,9 +22,6 @@ from bidmetrics.sources.feeds import Feed, with_event_time
 # U+0001 separates the items of a category list.
 CATEGORY_SEPARATOR = "\x01"
 
-# Relative standard error asked of the HyperLogLog++ sketches behind the approximate reports.
-DEFAULT_RSD = 0.02
-
 PERIOD_KEY = ("period_start", "grain", "app_id")
 DAY_KEY = ("day", "app_id")
 
@@ -192,41 +189,61 @@ def daily_active_devices_in_window(
 
 
 # ---------------------------------------------------------------------------------------------------
-# Approximate reports: one HyperLogLog++ sketch per group, merged map-side, no distinct shuffle
+# Approximate reports: mergeable HyperLogLog sketches per app and day
+#
+# One sketch per (day, app_id) is built with partial aggregation before the shuffle, so only sketches
+# cross the network. Small sets are held as exact lists of hash coupons inside the sketch, so small
+# counts come out exact; large ones have a relative standard error of 1.04 / sqrt(2 ** lg_k), 1.6 %
+# at the default lg_k of 12. Weekly and monthly estimates merge the daily sketches instead of
+# rescanning requests, and device-days add up daily estimates, which is exact arithmetic on
+# estimates because device-days are additive over days.
 # ---------------------------------------------------------------------------------------------------
 
+# log2 of the sketch's register count; 12 keeps the relative standard error at 1.6 %.
+DEFAULT_LG_K = 12
 
-def approx_daily_active_devices(
-    log: DataFrame, feed: Feed, tz: str = DEFAULT_TZ, rsd: float = DEFAULT_RSD
+
+def daily_device_sketches(
+    log: DataFrame, feed: Feed, tz: str = DEFAULT_TZ, lg_k: int = DEFAULT_LG_K
 ) -> DataFrame:
-    """Estimated distinct devices per app per local day."""
+    """``day, app_id, sketch``: a distinct-device sketch per app and local day.
+
+    Devices are hashed to 64 bits first so that the empty device ``''`` is counted like any other.
+    """
     return (
         device_rows(log, feed, tz)
         .groupBy(*DAY_KEY)
-        .agg(F.approx_count_distinct("device_id", rsd).alias("count"))
+        .agg(F.hll_sketch_agg(F.xxhash64("device_id"), lg_k).alias("sketch"))
     )
 
 
+def approx_daily_active_devices(
+    log: DataFrame, feed: Feed, tz: str = DEFAULT_TZ, lg_k: int = DEFAULT_LG_K
+) -> DataFrame:
+    """Estimated distinct devices per app per local day."""
+    sketches = daily_device_sketches(log, feed, tz, lg_k)
+    return sketches.select(*DAY_KEY, F.hll_sketch_estimate("sketch").alias("count"))
+
+
+def approx_period_active_devices_from(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct devices per app, week and month by merging daily sketches."""
+    merged = expand_grains(sketches).groupBy(*PERIOD_KEY).agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select(*PERIOD_KEY, F.hll_sketch_estimate("sketch").alias("count"))
+
+
 def approx_period_active_devices(
-    log: DataFrame, feed: Feed, tz: str = DEFAULT_TZ, rsd: float = DEFAULT_RSD
+    log: DataFrame, feed: Feed, tz: str = DEFAULT_TZ, lg_k: int = DEFAULT_LG_K
 ) -> DataFrame:
     """Estimated distinct devices per app per week and per month."""
-    return (
-        expand_grains(device_rows(log, feed, tz))
-        .groupBy(*PERIOD_KEY)
-        .agg(F.approx_count_distinct("device_id", rsd).alias("count"))
-    )
+    return approx_period_active_devices_from(daily_device_sketches(log, feed, tz, lg_k))
 
 
 def approx_period_device_days(
-    log: DataFrame, feed: Feed, tz: str = DEFAULT_TZ, rsd: float = DEFAULT_RSD
+    log: DataFrame, feed: Feed, tz: str = DEFAULT_TZ, lg_k: int = DEFAULT_LG_K
 ) -> DataFrame:
     """Estimated distinct ``(day, device)`` pairs per app per week and per month."""
-    return (
-        expand_grains(device_rows(log, feed, tz))
-        .groupBy(*PERIOD_KEY)
-        .agg(F.approx_count_distinct(F.struct("day", "device_id"), rsd).alias("count"))
-    )
+    daily = approx_daily_active_devices(log, feed, tz, lg_k)
+    return expand_grains(daily).groupBy(*PERIOD_KEY).agg(F.sum("count").cast("bigint").alias("count"))
 
 
 # ---------------------------------------------------------------------------------------------------

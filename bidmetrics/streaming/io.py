@@ -18,11 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names one existing file; globs and folders (even empty ones) are not."""
+    if any(ch in path for ch in "*?[{"):
+        return False
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hadoop_path).isDirectory()
+    return fs.isFile(hadoop_path)
 
 
 def read_stream(
@@ -30,13 +33,13 @@ def read_stream(
 ) -> DataFrame:
     """Stream the Parquet files of ``path`` in file order with a declared schema.
 
-    A folder is streamed as it fills; a single file is streamed through its parent folder with a
-    file-name filter.
+    A folder or glob is streamed as it fills; a single file is streamed through its parent folder
+    with a file-name filter.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_directory(spark, path):
+    if not _is_single_file(spark, path):
         return reader.parquet(path)
     folder, name = posixpath.split(path.rstrip("/"))
     return reader.option("pathGlobFilter", name).parquet(folder)
