@@ -72,6 +72,7 @@ BATCH_JOBS: dict[str, Job] = {
     "build_time_first_index": tables.build_time_first_index,
     "device_identity_clusters": identity.device_identity_clusters,
     "clustered_daily_active_devices": identity.clustered_daily_active_devices,
+    "daily_requests_forecast": views.daily_requests_forecast,
 }
 
 STREAMING_JOBS: dict[str, Job] = {

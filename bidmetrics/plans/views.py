@@ -241,3 +241,15 @@ def log_key_audit(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("feed", "key_class")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+# ---------------------------------------------------------------------------------------------------
+# Forecasts
+# ---------------------------------------------------------------------------------------------------
+
+
+def daily_requests_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each Tanx app's daily requests forecast for the two weeks after the log's coverage."""
+    from bidmetrics.operators.forecast import forecast_daily_requests
+
+    return forecast_daily_requests(R.daily_app_requests(_log(spark, folder, TANX), TANX))
