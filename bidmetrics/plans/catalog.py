@@ -73,6 +73,7 @@ BATCH_JOBS: dict[str, Job] = {
     "device_identity_clusters": identity.device_identity_clusters,
     "clustered_daily_active_devices": identity.clustered_daily_active_devices,
     "daily_requests_forecast": views.daily_requests_forecast,
+    "app_category_prediction": views.app_category_prediction,
 }
 
 STREAMING_JOBS: dict[str, Job] = {

@@ -253,3 +253,20 @@ def daily_requests_forecast(spark: SparkSession, folder: str) -> DataFrame:
     from bidmetrics.operators.forecast import forecast_daily_requests
 
     return forecast_daily_requests(R.daily_app_requests(_log(spark, folder, TANX), TANX))
+
+
+# ---------------------------------------------------------------------------------------------------
+# Category prediction
+# ---------------------------------------------------------------------------------------------------
+
+
+def app_category_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed and app: the observed main category, or a predicted one for apps whose requests
+    never carry categories."""
+    from bidmetrics.operators.categories import category_predictions
+
+    parts = [
+        category_predictions(_log(spark, folder, feed), feed).select(F.lit(feed.name).alias("feed"), "*")
+        for feed in (TANX, AMAX)
+    ]
+    return parts[0].unionByName(parts[1])
