@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from bidmetrics.functions.calendar import DEFAULT_TZ, local_day
+from bidmetrics.functions.calendar import DEFAULT_TZ, local_day, local_midnight_ms
 from bidmetrics.functions.keys import event_ms, strip_control
 from bidmetrics.operators import reports as R
 from bidmetrics.sources.feeds import AMAX, TANX, Feed, read_log
@@ -261,6 +261,16 @@ def as_all_reports_rows(name: str, report: DataFrame) -> DataFrame:
     )
 
 
+def report_view(stored: DataFrame, spec: ReportSpec) -> DataFrame:
+    """One report's rows of a stored all-reports table, in the report's own columns."""
+    rows = stored.where(F.col("report") == F.lit(spec.name))
+    if spec.layout is CATEGORY_LAYOUT:
+        return rows.select("app_id", "category", "package", "count")
+    if spec.by_grain:
+        return rows.select("period_start", "grain", "app_id", "count")
+    return rows.select(F.col("period_start").alias("day"), "app_id", "count")
+
+
 def run_all_reports(
     spark: SparkSession,
     log_path: str,
@@ -272,23 +282,63 @@ def run_all_reports(
 ) -> DataFrame:
     """Run the five reports of a feed from one scan of its log, storing and exporting each.
 
-    Returns the union of the stored reports in the layout of ``ALL_REPORTS_COLUMNS``. Period
-    device-days equal the sum of daily active devices over the period's days.
+    The log is scanned once into ``_facts`` and the distinct device-day table is stored once in
+    ``_device_days``. The five reports are then written together: typed rows to ``reports``, keyed
+    rows to ``keyed`` and timed serving rows to ``serving``, each partitioned by ``report`` (and the
+    serving rows by ``target``, ``day``, ``week`` or ``month``), plus category serving rows to
+    ``serving_category``. Each report's tables are its partition folders, e.g. ``keyed/report=
+    daily_requests``. With ``targets`` (report name to serving targets, e.g. JDBC tables) each report
+    is exported to its own targets instead.
+
+    Returns the stored reports in the layout of ``ALL_REPORTS_COLUMNS``. Period device-days equal the
+    sum of daily active devices over the period's days.
     """
     facts = _store(request_facts(read_log(spark, log_path, feed), feed, tz), f"{out}/_facts")
     device_days = _store(device_days_from_facts(facts, feed), f"{out}/_device_days")
     computed = reports_from_facts(facts, feed, device_days)
-    stored = []
+    rows = as_all_reports_rows(REPORTS[0].name, computed[REPORTS[0].name])
+    for spec in REPORTS[1:]:
+        rows = rows.unionByName(as_all_reports_rows(spec.name, computed[spec.name]))
+    bad = F.lit(False)
+    for field in ("app_id", "category", "package", "grain"):
+        bad = bad | F.coalesce(F.col(field).contains(";"), F.lit(False))
+    check = Observation(f"all_reports_key_fields_{uuid.uuid4().hex}")
+    rows.observe(check, F.count_if(bad).alias("bad")).write.mode(mode).partitionBy("report").parquet(
+        f"{out}/reports"
+    )
+    if check.get["bad"]:
+        raise KeyFieldError(f"{check.get['bad']} report rows have a key field containing ';'")
+    stored = spark.read.parquet(f"{out}/reports").select(*ALL_REPORTS_COLUMNS)
+
+    keyed = None
     for spec in REPORTS:
-        spec_targets = (targets or {}).get(spec.name)
-        report = store_and_export(
-            computed[spec.name], spec, f"{out}/{spec.name}", spec_targets, mode, tz
+        part = to_keyed(report_view(stored, spec), spec.layout, tz).withColumn("report", F.lit(spec.name))
+        keyed = part if keyed is None else keyed.unionByName(part)
+    keyed.write.mode(mode).partitionBy("report").parquet(f"{out}/keyed")
+
+    if targets:
+        for spec in REPORTS:
+            if spec.name in targets:
+                export_report(report_view(stored, spec), spec, targets[spec.name], mode, tz)
+        return stored
+    write_serving(category_serving_rows(report_view(stored, APP_CATEGORY)), f"{out}/serving_category", mode)
+    timed = None
+    for spec in REPORTS[1:]:
+        view = report_view(stored, spec)
+        if spec.by_grain:
+            target = F.when(F.col("grain").eqNullSafe(F.lit("month")), F.lit("month")).otherwise(F.lit("week"))
+        else:
+            target = F.lit("day")
+        part = view.select(
+            F.lit(spec.name).alias("report"),
+            target.alias("target"),
+            strip_control("app_id").alias("appId"),
+            local_midnight_ms(spec.time_column, tz).alias("time"),
+            F.col("count").cast("bigint").alias("count"),
         )
-        stored.append(as_all_reports_rows(spec.name, report))
-    result = stored[0]
-    for part in stored[1:]:
-        result = result.unionByName(part)
-    return result
+        timed = part if timed is None else timed.unionByName(part)
+    timed.write.mode(mode).partitionBy("report", "target").parquet(f"{out}/serving")
+    return stored
 
 
 # ---------------------------------------------------------------------------------------------------

@@ -65,12 +65,12 @@ def test_all_reports_from_one_scan(spark, tmp_path, feed_index, feed_name):
         expected = {g: c[feed_index] for g, c in EXPECTED[report].items()}
         assert got == expected, stored_name
     # exported month rows carry local-midnight times
-    month = spark.read.parquet(os.path.join(out, "period_active_devices", "serving_month"))
+    month = spark.read.parquet(os.path.join(out, "serving", "report=period_active_devices", "target=month"))
     times = {r.time for r in month.collect()}
     assert times == {MIDNIGHTS["2014-12-01"], MIDNIGHTS["2015-01-01"]}
-    week = spark.read.parquet(os.path.join(out, "period_active_devices", "serving_week"))
+    week = spark.read.parquet(os.path.join(out, "serving", "report=period_active_devices", "target=week"))
     assert MIDNIGHTS["2014-12-29"] in {r.time for r in week.collect()}
-    keyed = spark.read.parquet(os.path.join(out, "app_category", "keyed"))
+    keyed = spark.read.parquet(os.path.join(out, "keyed", "report=app_category"))
     assert ("A;c2;", "1") in {(r.row_key, r["count"]) for r in keyed.collect()}
 
 
@@ -81,5 +81,5 @@ def test_rerun_replaces_counts(spark, tmp_path):
     first = sorted(map(tuple, run_all_reports(spark, log_path, FEEDS["tanx"], out).collect()))
     second = sorted(map(tuple, run_all_reports(spark, log_path, FEEDS["tanx"], out).collect()))
     assert first == second
-    keyed = spark.read.parquet(os.path.join(out, "daily_requests", "keyed"))
+    keyed = spark.read.parquet(os.path.join(out, "keyed", "report=daily_requests"))
     assert keyed.count() == len(EXPECTED["daily_app_requests"])
