@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from bidmetrics.functions.keys import strip_control
 from bidmetrics.operators.reports import CATEGORY_SEPARATOR
+from bidmetrics.session import cut_lineage
 from bidmetrics.sources.feeds import Feed
 
 DEFAULT_MAX_DF = 0.5
@@ -148,8 +149,9 @@ def category_predictions(log: DataFrame, feed: Feed, max_df: float = DEFAULT_MAX
     confidence its share of the app's items); the others get the model's prediction
     (``source = 'predicted'``, confidence its posterior probability).
     """
-    labels = app_labels(log, feed)
-    words = app_words(log, feed)
+    labels = cut_lineage(app_labels(log, feed))
+    words = cut_lineage(app_words(log, feed))
+    # Labels and words are checkpointed: the model and the scoring read each of them several times.
     apps = log.where(F.col(feed.app).isNotNull() & (F.col(feed.app) != F.lit(""))).select(
         F.col(feed.app).alias("app_id")
     ).distinct()

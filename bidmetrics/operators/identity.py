@@ -46,7 +46,8 @@ def identity_links(log: DataFrame, kinds: dict[str, str]) -> tuple[DataFrame, Da
     has one row per distinct identifier ``node`` (a ``struct(value, kind)``); ``edges`` has one row
     per distinct pair ``(src, dst)`` of identifiers seen in one row, in both directions.
     """
-    pairs = log.select(*[_node(k, c).alias(k) for k, c in kinds.items()])
+    # Distinct identifier combinations, checkpointed: nodes and edges are both derived from them.
+    pairs = cut_lineage(log.select(*[_node(k, c).alias(k) for k, c in kinds.items()]).distinct())
     node_parts = [
         pairs.where(F.col(f"{k}.value").isNotNull()).select(F.col(k).alias("node")) for k in kinds
     ]

@@ -123,8 +123,13 @@ def merge_cell_writes(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_keyed(stored: DataFrame, fresh_keyed: DataFrame, out: str) -> DataFrame:
     """Merge freshly computed keyed rows into a stored keyed table: recomputed keys take the new
-    count, new keys are added, other rows stay as they are. Running it twice gives the same table."""
-    return _store(M.replace_rows(stored.select("row_key", "count"), fresh_keyed), out)
+    count, new keys are added, other rows stay as they are. Running it twice gives the same table.
+
+    The fresh rows are stored first (``<out>_fresh``), because the merge reads them twice - for the
+    anti join and for the union - and recomputing them would scan the log twice.
+    """
+    fresh = _store(fresh_keyed, out + "_fresh")
+    return _store(M.replace_rows(stored.select("row_key", "count"), fresh), out)
 
 
 def refresh_daily_report_rows(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:

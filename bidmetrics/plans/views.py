@@ -1,7 +1,9 @@
-"""Read-only jobs over a folder of tables: normalised and unified requests, time parsing and calendar
-buckets, intermediate distinct tables, windowed and approximate reports, filters, counts and audits.
+"""Jobs over a folder of tables that mostly read: normalised and unified requests, time parsing and
+calendar buckets, intermediate distinct tables, windowed and approximate reports, filters, counts,
+audits, forecasts and category predictions.
 
-Each function takes ``(spark, folder)`` and returns a lazy DataFrame; nothing is written.
+Each function takes ``(spark, folder)`` and returns a DataFrame. Only the unified request table is
+written (it is a table other jobs read); the others are lazy.
 """
 
 from __future__ import annotations
@@ -51,8 +53,14 @@ def normalize_amax_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unified_request_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Both feeds in one canonical request table tagged by feed."""
-    return unified_requests(_log(spark, folder, TANX), _log(spark, folder, AMAX))
+    """Both feeds in one canonical request table tagged by feed, written partitioned by feed."""
+    from bidmetrics.session import job_dir
+
+    inputs = [table_path(folder, log_table(f.name)) for f in (TANX, AMAX)]
+    out = job_dir(spark, "unified_requests", *inputs) + "/requests"
+    table = unified_requests(_log(spark, folder, TANX), _log(spark, folder, AMAX))
+    table.write.mode("overwrite").partitionBy("feed").parquet(out)
+    return spark.read.parquet(out).select(*table.columns)
 
 
 def _unified_device_rows(spark: SparkSession, folder: str, tz: str) -> DataFrame:
@@ -251,8 +259,11 @@ def log_key_audit(spark: SparkSession, folder: str) -> DataFrame:
 def daily_requests_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each Tanx app's daily requests forecast for the two weeks after the log's coverage."""
     from bidmetrics.operators.forecast import forecast_daily_requests
+    from bidmetrics.session import cut_lineage
 
-    return forecast_daily_requests(R.daily_app_requests(_log(spark, folder, TANX), TANX))
+    # The daily counts are small (apps x days) and read several times while fitting.
+    daily = cut_lineage(R.daily_app_requests(_log(spark, folder, TANX), TANX))
+    return forecast_daily_requests(daily)
 
 
 # ---------------------------------------------------------------------------------------------------
