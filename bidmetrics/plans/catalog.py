@@ -36,6 +36,7 @@ BATCH_JOBS: dict[str, Job] = {
     "distinct_device_days": views.distinct_device_days,
     "distinct_period_devices": views.distinct_period_devices,
     "tanx_period_stickiness": views.tanx_period_stickiness,
+    "amax_period_stickiness": views.amax_period_stickiness,
     "tanx_daily_active_devices_in_window": views.tanx_daily_active_devices_in_window,
     "tanx_requests_in_time_window": views.tanx_requests_in_time_window,
     "approx_tanx_daily_active_devices": views.approx_tanx_daily_active_devices,
@@ -43,6 +44,7 @@ BATCH_JOBS: dict[str, Job] = {
     "approx_tanx_period_active_devices": views.approx_tanx_period_active_devices,
     "approx_amax_period_active_devices": views.approx_amax_period_active_devices,
     "approx_tanx_period_device_days": views.approx_tanx_period_device_days,
+    "approx_amax_period_device_days": views.approx_amax_period_device_days,
     "select_columns_by_pattern": views.select_columns_by_pattern,
     "filter_device_equals": views.filter_device_equals,
     "filter_windows_any_equals": views.filter_windows_any_equals,
@@ -72,6 +74,7 @@ BATCH_JOBS: dict[str, Job] = {
     "build_time_first_index": tables.build_time_first_index,
     "device_identity_clusters": identity.device_identity_clusters,
     "clustered_daily_active_devices": identity.clustered_daily_active_devices,
+    "clustered_period_active_devices": identity.clustered_period_active_devices,
     "daily_requests_forecast": views.daily_requests_forecast,
     "app_category_prediction": views.app_category_prediction,
 }

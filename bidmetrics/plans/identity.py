@@ -27,8 +27,8 @@ def device_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.select("kind", "value", "cluster_id", "cluster_size")
 
 
-def clustered_daily_active_devices(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Amax distinct devices per app per local day, a device being an identity cluster.
+def _clustered_device_days(spark: SparkSession, folder: str, tz: str) -> DataFrame:
+    """Distinct ``(day, app_id, device_id)`` of the Amax log, a device being an identity cluster.
 
     A row's device is the cluster of its MAC when that identifies a device, else of its device id,
     else ``''``. Rows are reduced to distinct ``(day, app_id, identifier)`` before the join with the
@@ -53,4 +53,14 @@ def clustered_daily_active_devices(spark: SparkSession, folder: str, tz: str = D
     devices = seen.join(clusters, "node", "left").select(
         "day", "app_id", F.coalesce(F.col("label"), no_device).alias("device_id")
     )
-    return R.daily_active_devices_from(devices.distinct())
+    return devices.distinct()
+
+
+def clustered_daily_active_devices(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Amax distinct devices per app per local day, a device being an identity cluster."""
+    return R.daily_active_devices_from(_clustered_device_days(spark, folder, tz))
+
+
+def clustered_period_active_devices(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Amax distinct devices per app per week and month, a device being an identity cluster."""
+    return R.period_active_devices_from(_clustered_device_days(spark, folder, tz))

@@ -125,6 +125,11 @@ def tanx_period_stickiness(spark: SparkSession, folder: str, tz: str = DEFAULT_T
     return R.period_stickiness(_log(spark, folder, TANX), TANX, tz)
 
 
+def amax_period_stickiness(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Amax active devices, device-days and days per device, per app, week and month."""
+    return R.period_stickiness(_log(spark, folder, AMAX), AMAX, tz)
+
+
 def tanx_daily_active_devices_in_window(
     spark: SparkSession, folder: str, tz: str = DEFAULT_TZ
 ) -> DataFrame:
@@ -171,6 +176,11 @@ def approx_tanx_period_device_days(spark: SparkSession, folder: str) -> DataFram
     return R.approx_period_device_days(_log(spark, folder, TANX), TANX)
 
 
+def approx_amax_period_device_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated Amax device-days per app per week and month."""
+    return R.approx_period_device_days(_log(spark, folder, AMAX), AMAX)
+
+
 # ---------------------------------------------------------------------------------------------------
 # Filters, counts and audits
 # ---------------------------------------------------------------------------------------------------

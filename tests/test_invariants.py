@@ -51,6 +51,7 @@ def test_repeated_rows_change_no_device_report(tanx):
         (R.approx_period_active_devices, R.period_active_devices, TANX),
         (R.approx_period_active_devices, R.period_active_devices, AMAX),
         (R.approx_period_device_days, R.period_device_days, TANX),
+        (R.approx_period_device_days, R.period_device_days, AMAX),
     ],
 )
 def test_approximations_stay_within_bounds(spark, approx, exact, feed):
@@ -115,15 +116,18 @@ def test_identity_clusters_follow_long_chains(spark):
     assert {(r.cluster_id, r.cluster_size) for r in out} == {("d000", 2 * n)}
 
 
+@pytest.mark.parametrize("grain", ["day", "period"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_clustered_actives_match_brute_force(spark, folder):
+def test_clustered_actives_match_brute_force(spark, folder, grain):
     import datetime as dt
     import zoneinfo
 
     path = data_folder(folder)
-    got = {
-        (r.day, r.app_id): r["count"] for r in identity.clustered_daily_active_devices(spark, path).collect()
-    }
+    if grain == "day":
+        job = identity.clustered_daily_active_devices
+    else:
+        job = identity.clustered_period_active_devices
+    got = {tuple(r[:-1]): r["count"] for r in job(spark, path).collect()}
     log = read_log(spark, path + "/amax_log.parquet", AMAX).collect()
     bad = {None, "", "02:00:00:00:00:00", "00000000-0000-0000-0000-000000000000"}
     # union-find naming each component by its smallest (value, kind) identifier
@@ -157,7 +161,13 @@ def test_clustered_actives_match_brute_force(spark, folder):
             device = find((r.did, "did"))
         else:
             device = ""
-        expected_sets.setdefault((day, r.aid or ""), set()).add(device)
+        if grain == "day":
+            keys = [(day, r.aid or "")]
+        else:
+            monday = day - dt.timedelta(days=day.weekday())
+            keys = [(monday, "week", r.aid or ""), (day.replace(day=1), "month", r.aid or "")]
+        for key in keys:
+            expected_sets.setdefault(key, set()).add(device)
     expected = {k: len(v) for k, v in expected_sets.items()}
     assert got == expected
 
