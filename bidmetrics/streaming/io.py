@@ -22,7 +22,9 @@ def _is_single_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` names one existing file; globs and folders (even empty ones) are not."""
     if any(ch in path for ch in "*?[{"):
         return False
-    jvm = spark.sparkContext._jvm
+    jvm = getattr(spark.sparkContext, "_jvm", None)
+    if jvm is None:
+        return False
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.isFile(hadoop_path)

@@ -192,3 +192,33 @@ def test_jdbc_serving_round_trip(spark):
     write_serving(rows, target, "overwrite")
     back = spark.read.jdbc(url, "APP_USED_COUNT", properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     assert [tuple(r) for r in back.collect()] == [("A", 1420041600000, 3)]
+
+
+def test_serving_by_grain_over_jdbc(spark):
+    rows = spark.createDataFrame(
+        [("month", "A", 1, 3), ("week", "A", 2, 4), ("day", "B", 3, 5), (None, "C", 4, 6)],
+        "target STRING, appId STRING, time BIGINT, count BIGINT",
+    )
+    url = "jdbc:derby:memory:grain_test;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    from bidmetrics.sources.serving import write_serving_by_grain
+
+    write_serving_by_grain(rows, JdbcTarget(url, "MONTHLY", props), JdbcTarget(url, "WEEKLY", props))
+    month = spark.read.jdbc(url, "MONTHLY", properties=props)
+    week = spark.read.jdbc(url, "WEEKLY", properties=props)
+    assert month.columns == ["appId", "time", "count"]
+    assert sorted(r.appId for r in month.collect()) == ["A"]
+    assert sorted(r.appId for r in week.collect()) == ["A", "B", "C"]
+
+
+def test_keyed_round_trip(spark, tmp_path):
+    from bidmetrics.sources.keyed import PERIOD_LAYOUT
+    import datetime as dt
+
+    report = spark.createDataFrame(
+        [(dt.date(2014, 12, 29), "week", "A", 4), (dt.date(2015, 1, 1), "month", "", 2**40)],
+        "period_start DATE, grain STRING, app_id STRING, count BIGINT",
+    )
+    keyed = write_keyed(report, PERIOD_LAYOUT, os.path.join(tmp_path, "k"))
+    back = sorted(tuple(r) for r in read_keyed(keyed, PERIOD_LAYOUT).collect())
+    assert back == [(1419782400000, "week", "A", 4), (1420041600000, "month", "", 2**40)]
