@@ -22,20 +22,28 @@ def upsert_rows(base: DataFrame, updates: DataFrame, key: str = "row_key") -> Da
 
     Keys of ``updates`` must be unique. Columns only in ``updates`` are added; re-applying the same
     updates changes nothing.
+
+    Written as a left outer join of ``base`` with ``updates`` plus the update rows whose key is new,
+    rather than one full outer join: when the updates are small, adaptive execution broadcasts them
+    at run time and the large base table is never shuffled, only its key column for the new-key test.
     """
     columns = [c for c in base.columns if c != key]
     extra = [c for c in updates.columns if c != key and c not in columns]
-    b = base.alias("b")
-    u = updates.alias("u")
-    merged = b.join(u, on=key, how="full_outer")
-    out = [F.col(key)]
+    u = updates.select(key, *[F.col(c).alias(f"_new_{c}") for c in updates.columns if c != key])
+    merged_cols = [F.col(key)]
     for c in columns:
         if c in updates.columns:
-            out.append(F.coalesce(F.col(f"u.{c}"), F.col(f"b.{c}")).alias(c))
+            merged_cols.append(F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c))
         else:
-            out.append(F.col(f"b.{c}").alias(c))
-    out += [F.col(f"u.{c}").alias(c) for c in extra]
-    return merged.select(*out)
+            merged_cols.append(F.col(c))
+    merged_cols += [F.col(f"_new_{c}").alias(c) for c in extra]
+    touched = base.join(u, on=key, how="left").select(*merged_cols)
+    added = updates.join(base.select(key), on=key, how="left_anti").select(
+        key,
+        *[(F.col(c) if c in updates.columns else F.lit(None).cast(dict(base.dtypes)[c])).alias(c) for c in columns],
+        *[F.col(c) for c in extra],
+    )
+    return touched.unionByName(added)
 
 
 def replace_rows(base: DataFrame, updates: DataFrame, key: str = "row_key") -> DataFrame:

@@ -109,11 +109,16 @@ def wide_rows_to_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_cell_writes(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the raw cell writes into the Tanx log and store the merged table."""
+    """Upsert the raw cell writes into the Tanx log and store the merged table.
+
+    The newest cell versions are stored first, because the upsert reads them twice (for the join
+    with the log and for the new keys).
+    """
     path, log = _log(spark, folder, TANX)
     cells = read_table(spark, folder, "log_cells")
-    out = job_dir(spark, "merge_cell_writes", path, table_path(folder, "log_cells")) + "/log"
-    return _store(M.merge_cells(log, cells, LOG_COLUMNS), out)
+    out = job_dir(spark, "merge_cell_writes", path, table_path(folder, "log_cells"))
+    winners = _store(cells_to_rows(cells, LOG_COLUMNS), out + "/newest_cells")
+    return _store(M.upsert_rows(log, winners), out + "/log")
 
 
 # ---------------------------------------------------------------------------------------------------

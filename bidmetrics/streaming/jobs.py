@@ -169,9 +169,11 @@ def stream_cell_merge(spark: SparkSession, folder: str) -> DataFrame:
         *[F.max(F.when(F.col("qualifier") == F.lit(q), F.col("value"))).alias(q) for q in LOG_COLUMNS]
     )
     base = spark.read.schema(TANX.schema).parquet(log_path)
-    out = job_dir(spark, job, log_path, cells_path) + "/log"
-    M.upsert_rows(base, wide).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    out = job_dir(spark, job, log_path, cells_path)
+    wide.write.mode("overwrite").parquet(out + "/newest_cells")
+    newest = spark.read.parquet(out + "/newest_cells")
+    M.upsert_rows(base, newest).write.mode("overwrite").parquet(out + "/log")
+    return spark.read.parquet(out + "/log")
 
 
 def stream_purge_junk_keys(spark: SparkSession, folder: str) -> DataFrame:
