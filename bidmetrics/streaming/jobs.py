@@ -217,6 +217,9 @@ def stream_refresh_daily_report_rows(spark: SparkSession, folder: str, tz: str =
     keyed = to_keyed(R.daily_app_requests(stream, TANX, tz), DAILY_LAYOUT, tz)
     current = _run_report_stream(spark, job, (path, stored_path), keyed, ("row_key",))
     stored = read_table(spark, folder, "daily_report_rows")
-    out = job_dir(spark, job, path, stored_path) + "/keyed"
-    M.replace_rows(stored, current).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    out = job_dir(spark, job, path, stored_path)
+    # The streamed counts are read twice by the merge; store them once.
+    current.write.mode("overwrite").parquet(out + "/streamed")
+    streamed = spark.read.parquet(out + "/streamed")
+    M.replace_rows(stored, streamed).write.mode("overwrite").parquet(out + "/keyed")
+    return spark.read.parquet(out + "/keyed")
