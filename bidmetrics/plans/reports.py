@@ -14,7 +14,7 @@ raises and fails the job.
 ``run_all_reports`` runs the five reports of a feed from one scan of the log: the scan is reduced to
 a pre-aggregated fact table grouped on the raw columns and the two day columns, which every report
 can be derived from, and the distinct device-day table is stored once and shared by the three device
-reports.
+reports. The five reports are then written together, partitioned by report.
 """
 
 from __future__ import annotations
