@@ -24,10 +24,13 @@ from bidmetrics.streaming.io import ChangelogTable, read_stream, run_append_stre
 
 LOG_COLUMNS = TANX.stored_columns
 
+# Files per micro-batch: a large backlog is worked off in bounded batches.
+MAX_FILES_PER_TRIGGER = 1000
+
 
 def _stream_log(spark: SparkSession, folder: str, feed: Feed) -> tuple[str, DataFrame]:
     path = table_path(folder, log_table(feed.name))
-    return path, read_stream(spark, path, feed.schema)
+    return path, read_stream(spark, path, feed.schema, MAX_FILES_PER_TRIGGER)
 
 
 def _run_report_stream(
@@ -161,7 +164,7 @@ def stream_cell_merge(spark: SparkSession, folder: str) -> DataFrame:
     job = "stream_cell_merge"
     log_path = table_path(folder, log_table(TANX.name))
     cells_path = table_path(folder, "log_cells")
-    cells = read_stream(spark, cells_path, schema_of("log_cells"))
+    cells = read_stream(spark, cells_path, schema_of("log_cells"), MAX_FILES_PER_TRIGGER)
     winners = _run_report_stream(
         spark, job, (log_path, cells_path), streaming_cell_winners(cells), ("row_key", "qualifier")
     )
