@@ -11,17 +11,20 @@ with pointer jumping on DataFrames:
 
 Labels only ever decrease, so the loop ends; with pointer jumping the number of rounds grows with
 the logarithm of a component's diameter rather than with the diameter. Each round's labels are
-checkpointed to the shared checkpoint folder to cut lineage. Per-identifier minima are grouped
+written to the shared checkpoint folder, which cuts lineage, and the same write counts the changed
+labels through an observed metric. Per-identifier minima are grouped
 aggregations with partial aggregation, so an identifier linked to millions of others is merged
 map-side instead of in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from bidmetrics.session import cut_lineage
+from bidmetrics.session import cut_lineage, stored_in_checkpoints
 
 # Device values that identify no device: placeholders shared by many devices.
 NON_IDENTIFIERS = ("", "02:00:00:00:00:00", "00000000-0000-0000-0000-000000000000")
@@ -71,27 +74,32 @@ def identity_links(log: DataFrame, kinds: dict[str, str]) -> tuple[DataFrame, Da
 def connected_components(
     nodes: DataFrame, edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS
 ) -> DataFrame:
-    """``node, label``: the smallest node of each node's component, by label propagation."""
+    """``node, label``: the smallest node of each node's component, by label propagation.
+
+    Each round is one Spark job: it writes the new labels to the checkpoint folder and, through an
+    observed metric of the same write, counts the labels that changed.
+    """
     edges = cut_lineage(edges)
     labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    run = uuid.uuid4().hex[:8]
+    for round_number in range(max_rounds):
+        own = labels.select("node", "label", F.col("label").alias("previous"))
         offered = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
+            F.col("dst").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("previous")
         )
         hooked = (
-            labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+            own.unionByName(offered)
+            .groupBy("node")
+            .agg(F.min("label").alias("label"), F.max("previous").alias("previous"))
         )
         parents = hooked.select(F.col("node").alias("parent"), F.col("label").alias("parent_label"))
         jumped = hooked.join(parents, F.col("label") == F.col("parent")).select(
-            "node", F.least("label", "parent_label").alias("label")
-        )
-        jumped = cut_lineage(jumped)
-        previous = labels.select("node", F.col("label").alias("previous"))
-        changed = (
-            jumped.join(previous, "node").where(F.col("label") != F.col("previous")).limit(1).count()
+            "node", F.least("label", "parent_label").alias("label"), "previous"
         )
-        labels = jumped
-        if not changed:
+        check = Observation(f"components_{run}_{round_number}")
+        observed = jumped.observe(check, F.count_if(F.col("label") != F.col("previous")).alias("changed"))
+        labels = stored_in_checkpoints(observed, f"components-{run}-{round_number}").select("node", "label")
+        if not check.get["changed"]:
             return labels
     raise RuntimeError(f"identity clusters did not settle within {max_rounds} rounds")
 

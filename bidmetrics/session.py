@@ -11,6 +11,7 @@ Both are read from the session so that a cluster's shared locations are used:
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,3 +58,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return a DataFrame reading it."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored_in_checkpoints(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder under the checkpoint folder and read it back.
+
+    Unlike ``checkpoint()``, this is a DataFrame write, so observed metrics attached to ``df`` are
+    collected by the same job.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
