@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of query results with reference results."""
+"""Order-insensitive comparison of query results with the results of their SQL statements."""
 
 from __future__ import annotations
 

@@ -1,4 +1,5 @@
-"""Small hand-made cases for the filters, cells, keyed tables, maintenance and time parsing."""
+"""Small hand-made cases for the filters, cells, keyed tables, maintenance and time parsing; every
+row here is made up for the tests."""
 
 from __future__ import annotations
 
