@@ -83,3 +83,26 @@ def test_rerun_replaces_counts(spark, tmp_path):
     assert first == second
     keyed = spark.read.parquet(os.path.join(out, "keyed", "report=daily_requests"))
     assert keyed.count() == len(EXPECTED["daily_app_requests"])
+
+
+def test_report_exports_to_jdbc_tables(spark, tmp_path):
+    from bidmetrics.plans.reports import PERIOD_ACTIVE_DEVICES, run_report
+    from bidmetrics.sources.serving import JdbcTarget
+
+    log_path = os.path.join(tmp_path, "log")
+    golden_log(spark, "amax").write.parquet(log_path)
+    url = "jdbc:derby:memory:period_export;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", "createTableColumnTypes": "appId VARCHAR(64)"}
+    targets = {"month": JdbcTarget(url, "MONTH_ACTIVE", props), "week": JdbcTarget(url, "WEEK_ACTIVE", props)}
+    run_report(spark, log_path, FEEDS["amax"], PERIOD_ACTIVE_DEVICES, os.path.join(tmp_path, "out"), targets)
+    read = {"driver": props["driver"]}
+    month = {(r.appId, r.time): r["count"] for r in spark.read.jdbc(url, "MONTH_ACTIVE", properties=read).collect()}
+    week = {(r.appId, r.time): r["count"] for r in spark.read.jdbc(url, "WEEK_ACTIVE", properties=read).collect()}
+    assert month == {
+        ("A", MIDNIGHTS["2014-12-01"]): 1,
+        ("A", MIDNIGHTS["2015-01-01"]): 3,
+        ("B", MIDNIGHTS["2015-01-01"]): 1,
+        ("", MIDNIGHTS["2015-01-01"]): 1,
+    }
+    assert week[("A", MIDNIGHTS["2014-12-29"])] == 3
+    assert len(week) == 4
