@@ -37,7 +37,7 @@ def _run_report_stream(
     spark: SparkSession, job: str, inputs: tuple[str, ...], aggregated: DataFrame, key: tuple[str, ...]
 ) -> DataFrame:
     sink = ChangelogTable(job_dir(spark, job, *inputs) + "/changes", key)
-    run_update_stream(aggregated, sink, stream_checkpoint(spark, job, *inputs))
+    run_update_stream(aggregated, sink, stream_checkpoint(spark, job, *inputs, sink.path))
     return sink.current(spark, aggregated.columns)
 
 
@@ -99,7 +99,7 @@ def stream_tanx_daily_requests(spark: SparkSession, folder: str, tz: str = DEFAU
     (
         aggregated.writeStream.outputMode("update")
         .foreachBatch(write_batch)
-        .option("checkpointLocation", stream_checkpoint(spark, job, path))
+        .option("checkpointLocation", stream_checkpoint(spark, job, path, base))
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
@@ -184,7 +184,7 @@ def stream_purge_junk_keys(spark: SparkSession, folder: str) -> DataFrame:
     job = "stream_purge_junk_keys"
     path, stream = _stream_log(spark, folder, TANX)
     out = job_dir(spark, job, path) + "/log"
-    run_append_stream(M.delete_by_prefix(stream, JUNK_PREFIX), out, stream_checkpoint(spark, job, path))
+    run_append_stream(M.delete_by_prefix(stream, JUNK_PREFIX), out, stream_checkpoint(spark, job, path, out))
     return spark.read.schema(TANX.schema).parquet(out)
 
 
@@ -204,7 +204,7 @@ def stream_unified_requests(spark: SparkSession, folder: str, tz: str = DEFAULT_
         parts.append(timed.select(F.lit(feed.name).alias("feed"), *UNIFIED_STREAM_COLUMNS[1:]))
     out = job_dir(spark, job, *paths) + "/requests"
     run_append_stream(
-        parts[0].unionByName(parts[1]), out, stream_checkpoint(spark, job, *paths), ("day",)
+        parts[0].unionByName(parts[1]), out, stream_checkpoint(spark, job, *paths, out), ("day",)
     )
     return spark.read.parquet(out).select(*UNIFIED_STREAM_COLUMNS)
 
