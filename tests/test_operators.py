@@ -223,3 +223,13 @@ def test_keyed_round_trip(spark, tmp_path):
     keyed = write_keyed(report, PERIOD_LAYOUT, os.path.join(tmp_path, "k"))
     back = sorted(tuple(r) for r in read_keyed(keyed, PERIOD_LAYOUT).collect())
     assert back == [(1419782400000, "week", "A", 4), (1420041600000, "month", "", 2**40)]
+
+
+def test_recommended_settings_scale_with_input():
+    from bidmetrics.session import recommended_settings
+
+    small = recommended_settings(1)
+    large = recommended_settings(100 * 2**40)
+    assert small["spark.sql.shuffle.partitions"] == "1"
+    assert large["spark.sql.shuffle.partitions"] == str(100 * 2**40 // (256 * 2**20))
+    assert large["spark.sql.autoBroadcastJoinThreshold"] == "-1"
