@@ -47,8 +47,10 @@ def key_suffix(key: Column | str = "row_key") -> Column:
 
 
 def _digits_to_ms(text: Column) -> Column:
-    value = F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
-    return F.when(value < F.lit(MAX_EVENT_MS), value)
+    # One regex test and one cast per row: the cast appears twice in the tree, and code generation
+    # evaluates the common subexpression once.
+    value = text.try_cast("bigint")
+    return F.when(text.rlike(_DIGITS) & (value < F.lit(MAX_EVENT_MS)), value)
 
 
 def event_ms(key: Column | str = "row_key", strip: bool = False) -> Column:
