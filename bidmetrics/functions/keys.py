@@ -66,6 +66,26 @@ def event_ms(key: Column | str = "row_key", strip: bool = False) -> Column:
     return _digits_to_ms(suffix)
 
 
+def _time_text(key: Column | str, strip: bool) -> Column:
+    suffix = key_suffix(key)
+    return strip_control(suffix) if strip else suffix
+
+
+def has_event_time(key: Column | str = "row_key", strip: bool = False) -> Column:
+    """True when the key carries a usable event time (see ``event_ms``)."""
+    text = _time_text(key, strip)
+    return text.rlike(_DIGITS) & (text.try_cast("bigint") < F.lit(MAX_EVENT_MS))
+
+
+def checked_event_ms(key: Column | str = "row_key", strip: bool = False) -> Column:
+    """The event time of a key already known to satisfy ``has_event_time``: just the cast.
+
+    Filtering on ``has_event_time`` and then projecting this avoids evaluating the digit test twice
+    per row, once in the filter and once in the projection.
+    """
+    return _time_text(key, strip).try_cast("bigint")
+
+
 def key_class(key: Column | str = "row_key") -> Column:
     """Shape of a log key: 'junk', 'short', 'timed', 'padded' or 'bad'."""
     k = _col(key)

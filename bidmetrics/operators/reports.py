@@ -129,8 +129,12 @@ def distinct_period_devices_from(rows: DataFrame) -> DataFrame:
 
 
 def distinct_period_devices(log: DataFrame, feed: Feed, tz: str = DEFAULT_TZ) -> DataFrame:
-    """The distinct ``(period_start, grain, app_id, device_id)`` table of weekly and monthly actives."""
-    return distinct_period_devices_from(device_rows(log, feed, tz))
+    """The distinct ``(period_start, grain, app_id, device_id)`` table of weekly and monthly actives.
+
+    Requests are first reduced to distinct device-days, so the week and month rows are generated
+    from that smaller table rather than from every request.
+    """
+    return distinct_period_devices_from(distinct_device_days(log, feed, tz))
 
 
 def period_active_devices_from(rows: DataFrame) -> DataFrame:
@@ -139,8 +143,8 @@ def period_active_devices_from(rows: DataFrame) -> DataFrame:
 
 
 def period_active_devices(log: DataFrame, feed: Feed, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Distinct devices per app per week and per month."""
-    return period_active_devices_from(device_rows(log, feed, tz))
+    """Distinct devices per app per week and per month, from the distinct device-day table."""
+    return period_active_devices_from(distinct_device_days(log, feed, tz))
 
 
 def period_device_days_from(device_days: DataFrame) -> DataFrame:

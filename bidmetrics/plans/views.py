@@ -79,8 +79,8 @@ def unified_daily_active_devices(spark: SparkSession, folder: str, tz: str = DEF
 
 def unified_period_active_devices(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Distinct devices per feed, app, week and month over both feeds."""
-    rows = R.expand_grains(_unified_device_rows(spark, folder, tz))
-    distinct = rows.select("feed", *R.PERIOD_KEY, "device_id").distinct()
+    days = _unified_device_rows(spark, folder, tz).distinct()
+    distinct = R.expand_grains(days).select("feed", *R.PERIOD_KEY, "device_id").distinct()
     return distinct.groupBy("feed", *R.PERIOD_KEY).agg(F.count(F.lit(1)).alias("count"))
 
 

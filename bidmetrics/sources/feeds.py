@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from bidmetrics.functions.calendar import DEFAULT_TZ, local_day
-from bidmetrics.functions.keys import event_ms
+from bidmetrics.functions.keys import checked_event_ms, has_event_time
 
 CANONICAL_COLUMNS = ("app_id", "categories", "package", "device_id")
 
@@ -102,8 +102,8 @@ def normalize(log: DataFrame, feed: Feed) -> DataFrame:
 def with_event_time(df: DataFrame, tz: str = DEFAULT_TZ, strip: bool = False) -> DataFrame:
     """Add ``event_ms`` and local ``day`` from ``row_key``, dropping rows whose key has no usable time."""
     return (
-        df.withColumn("event_ms", event_ms("row_key", strip=strip))
-        .where(F.col("event_ms").isNotNull())
+        df.where(has_event_time("row_key", strip=strip))
+        .withColumn("event_ms", checked_event_ms("row_key", strip=strip))
         .withColumn("day", local_day("event_ms", tz))
     )
 
