@@ -25,7 +25,7 @@ def upsert_rows(base: DataFrame, updates: DataFrame, key: str = "row_key") -> Da
 
     Written as a left outer join of ``base`` with ``updates`` plus the update rows whose key is new,
     rather than one full outer join: when the updates are small, adaptive execution broadcasts them
-    at run time and the large base table is never shuffled, only its key column for the new-key test.
+    at run time and the large base table is never shuffled, not even its key column.
     """
     columns = [c for c in base.columns if c != key]
     extra = [c for c in updates.columns if c != key and c not in columns]
@@ -38,7 +38,10 @@ def upsert_rows(base: DataFrame, updates: DataFrame, key: str = "row_key") -> Da
             merged_cols.append(F.col(c))
     merged_cols += [F.col(f"_new_{c}").alias(c) for c in extra]
     touched = base.join(u, on=key, how="left").select(*merged_cols)
-    added = updates.join(base.select(key), on=key, how="left_anti").select(
+    # Keys of ``updates`` found in ``base``, found with a semi join whose build side is ``updates``:
+    # the base table streams past once and only the matches meet ``updates`` again.
+    matched = base.select(key).join(updates.select(key), on=key, how="left_semi")
+    added = updates.join(matched, on=key, how="left_anti").select(
         key,
         *[(F.col(c) if c in updates.columns else F.lit(None).cast(dict(base.dtypes)[c])).alias(c) for c in columns],
         *[F.col(c) for c in extra],
