@@ -201,6 +201,9 @@ def daily_active_devices_in_window(
 # at the default lg_k of 12. Weekly and monthly estimates merge the daily sketches instead of
 # rescanning requests, and device-days add up daily estimates, which is exact arithmetic on
 # estimates because device-days are additive over days.
+#
+# Sketch aggregation is object based: raise spark.sql.objectHashAggregate.sortBased.fallbackThreshold
+# above the number of (day, app) groups a task sees, or Spark sorts rows once a task passes 128 groups.
 # ---------------------------------------------------------------------------------------------------
 
 # log2 of the sketch's register count; 12 keeps the relative standard error at 1.6 %.

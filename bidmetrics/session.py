@@ -92,4 +92,7 @@ def recommended_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        # Sketch aggregates keep per-group objects; sort only beyond 65536 groups per task
+        # (about 200 MB of sketches at lg_k 12) instead of beyond 128.
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
     }
