@@ -75,6 +75,7 @@ BATCH_JOBS: dict[str, Job] = {
     "device_identity_clusters": identity.device_identity_clusters,
     "clustered_daily_active_devices": identity.clustered_daily_active_devices,
     "clustered_period_active_devices": identity.clustered_period_active_devices,
+    "clustered_daily_active_devices_report": identity.clustered_daily_active_devices_report,
     "daily_requests_forecast": views.daily_requests_forecast,
     "app_category_prediction": views.app_category_prediction,
 }

@@ -196,3 +196,10 @@ def test_key_audit_accounts_for_every_row(spark):
     total = audit.agg(F.sum("rows")).first()[0]
     logs = [read_log(spark, f"{path}/{f.name}_log.parquet", f).count() for f in (TANX, AMAX)]
     assert total == sum(logs)
+
+
+def test_clustered_report_is_stored_like_the_daily_reports(spark):
+    path = data_folder(FOLDER)
+    stored = sorted(tuple(r) for r in identity.clustered_daily_active_devices_report(spark, path).collect())
+    direct = sorted(tuple(r) for r in identity.clustered_daily_active_devices(spark, path).collect())
+    assert stored == direct
