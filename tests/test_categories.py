@@ -109,3 +109,20 @@ def test_scoring_matches_brute_force(spark):
     for app, (category, confidence) in expected.items():
         assert got[app][0] == category, app
         assert got[app][1] == pytest.approx(confidence, rel=1e-9), app
+
+
+def test_apps_without_categories_get_a_prediction(spark):
+    from bidmetrics.operators.categories import category_predictions
+
+    log = read_log(spark, f"{data_folder('sf0.01')}/tanx_log.parquet", TANX)
+    # Made-up gap: the categories of every fourth app (by hash) are removed before prediction.
+    hidden = F.abs(F.xxhash64("pid")) % 4 == 0
+    blanked = log.withColumn("cg", F.when(hidden, F.lit(None)).otherwise(F.col("cg")))
+    out = category_predictions(blanked, TANX).cache()
+    hidden_apps = {r.pid for r in log.where(hidden & F.col("pid").isNotNull() & (F.col("pid") != "")).select("pid").distinct().collect()}
+    predicted = {r.app_id: r for r in out.where(F.col("source") == "predicted").collect()}
+    assert set(predicted) == hidden_apps
+    known = {r.category for r in out.where(F.col("source") == "observed").select("category").collect()}
+    assert all(r.category in known for r in predicted.values())
+    assert all(0.0 < r.confidence <= 1.0 for r in predicted.values())
+    assert out.groupBy("app_id").count().where(F.col("count") > 1).count() == 0
