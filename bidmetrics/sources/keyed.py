@@ -105,9 +105,3 @@ def read_keyed(keyed: DataFrame, layout: KeyLayout) -> DataFrame:
 
 def _time_name(field: str) -> str:
     return {"period_start": "start_ms", "day": "day_ms"}.get(field, f"{field}_ms")
-
-
-
-KEYED_LAYOUTS: dict[str, KeyLayout] = {
-    layout.name: layout for layout in (CATEGORY_LAYOUT, DAILY_LAYOUT, PERIOD_LAYOUT)
-}
