@@ -48,3 +48,34 @@ def test_stream_purge_writes_each_row_once(spark):
     second = S.stream_purge_junk_keys(spark, path).count()
     log = read_log(spark, path + "/tanx_log.parquet", TANX)
     assert first == second == log.where(~F.col("row_key").startswith("\x02")).count()
+
+
+def test_crash_after_writing_a_batch_is_repaired_on_restart(spark, tmp_path):
+    import pytest
+
+    log = read_log(spark, data_folder("sf0.01") + "/tanx_log.parquet", TANX)
+    landing = os.path.join(tmp_path, "landing")
+    halves = log.randomSplit([0.5, 0.5], seed=3)
+    for i, part in enumerate(halves):
+        part.coalesce(1).write.parquet(os.path.join(landing, f"part-{i}"))
+    sink_path = os.path.join(tmp_path, "sink")
+    checkpoint = os.path.join(tmp_path, "checkpoint")
+
+    class CrashAfterSecondBatch(ChangelogTable):
+        # Made-up failure: the process dies after writing batch 1 but before it is committed.
+        def write_batch(self, batch, batch_id):
+            super().write_batch(batch, batch_id)
+            if batch_id == 1:
+                raise RuntimeError("simulated crash")
+
+    def stream():
+        return S.streaming_daily_active_devices(
+            read_stream(spark, landing + "/*", TANX.schema, max_files_per_trigger=1), TANX
+        )
+
+    with pytest.raises(Exception):
+        run_update_stream(stream(), CrashAfterSecondBatch(sink_path, R.DAY_KEY), checkpoint)
+    sink = ChangelogTable(sink_path, R.DAY_KEY)
+    run_update_stream(stream(), sink, checkpoint)
+    got = rows(sink.current(spark, ["day", "app_id", "count"]))
+    assert got == rows(R.daily_active_devices(log, TANX))
