@@ -3,7 +3,8 @@
 ``read_stream`` reads a folder of Parquet files (or one file) as a stream. ``ChangelogTable`` is a
 sink for update-mode aggregations: each micro-batch's changed rows are written to the partition
 ``batch_id=<id>`` with dynamic partition overwrite, so re-running a batch after a restart replaces
-exactly what it wrote before; the current table is, per key, the row of the latest batch.
+exactly what it wrote before; the current table is, per key, the row of the latest batch, and
+periodic snapshots keep reading it cheap.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -49,11 +51,21 @@ def read_stream(
 
 @dataclass(frozen=True)
 class ChangelogTable:
-    """A keyed table kept as per-batch changes; the latest batch's row wins per key."""
+    """A keyed table kept as per-batch changes; the latest batch's row wins per key.
+
+    Changes live in ``<path>/batch_id=<id>``. ``compact`` writes the current table as a snapshot in
+    ``<path>_snapshots/upto=<id>``; readers then take the latest snapshot plus the batches after it,
+    both found by partition pruning, so reading stays proportional to recent changes. Snapshots are
+    idempotent: compacting again up to the same batch rewrites the same rows.
+    """
 
     path: str
     key: tuple[str, ...]
 
+    @property
+    def snapshots_path(self) -> str:
+        return self.path.rstrip("/") + "_snapshots"
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -63,15 +75,51 @@ class ChangelogTable:
             .parquet(self.path)
         )
 
+    def _latest_snapshot(self, spark: SparkSession) -> tuple[DataFrame | None, int | None]:
+        try:
+            snapshots = spark.read.parquet(self.snapshots_path)
+        except AnalysisException:
+            return None, None
+        upto = snapshots.agg(F.max("upto")).first()[0]
+        if upto is None:
+            return None, None
+        return snapshots.where(F.col("upto") == F.lit(upto)).drop("upto"), upto
+
     def current(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
         """The table now: for each key, the values written by the latest batch."""
         values = [c for c in columns if c not in self.key]
         changes = spark.read.parquet(self.path)
+        snapshot, upto = self._latest_snapshot(spark)
+        if snapshot is not None:
+            recent = changes.where(F.col("batch_id") > F.lit(upto)).select(*columns, "batch_id")
+            changes = snapshot.select(*columns, F.lit(upto).cast("bigint").alias("batch_id")).unionByName(recent)
         latest = changes.groupBy(*self.key).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
         )
         return latest.select(*self.key, *[F.col(f"v.{c}").alias(c) for c in values]).select(*columns)
 
+    def batches_since_snapshot(self, spark: SparkSession) -> int:
+        """Number of batches written after the latest snapshot."""
+        _, upto = self._latest_snapshot(spark)
+        changes = spark.read.parquet(self.path)
+        if upto is not None:
+            changes = changes.where(F.col("batch_id") > F.lit(upto))
+        return changes.select("batch_id").distinct().count()
+
+    def compact(self, spark: SparkSession, columns: Sequence[str]) -> None:
+        """Write the current table as a snapshot up to the latest batch."""
+        upto = spark.read.parquet(self.path).agg(F.max("batch_id")).first()[0]
+        if upto is None:
+            return
+        (
+            self.current(spark, columns)
+            .withColumn("upto", F.lit(upto).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("upto")
+            .parquet(self.snapshots_path)
+        )
+
 
 def run_update_stream(
     aggregated: DataFrame, sink: ChangelogTable, checkpoint: str, name: str | None = None

@@ -27,6 +27,9 @@ LOG_COLUMNS = TANX.stored_columns
 # Files per micro-batch: a large backlog is worked off in bounded batches.
 MAX_FILES_PER_TRIGGER = 1000
 
+# A changelog sink is compacted into a snapshot once this many batches follow the last one.
+COMPACT_AFTER_BATCHES = 32
+
 
 def _stream_log(spark: SparkSession, folder: str, feed: Feed) -> tuple[str, DataFrame]:
     path = table_path(folder, log_table(feed.name))
@@ -38,6 +41,8 @@ def _run_report_stream(
 ) -> DataFrame:
     sink = ChangelogTable(job_dir(spark, job, *inputs) + "/changes", key)
     run_update_stream(aggregated, sink, stream_checkpoint(spark, job, *inputs, sink.path))
+    if sink.batches_since_snapshot(spark) >= COMPACT_AFTER_BATCHES:
+        sink.compact(spark, aggregated.columns)
     return sink.current(spark, aggregated.columns)
 
 

@@ -79,3 +79,20 @@ def test_crash_after_writing_a_batch_is_repaired_on_restart(spark, tmp_path):
     run_update_stream(stream(), sink, checkpoint)
     got = rows(sink.current(spark, ["day", "app_id", "count"]))
     assert got == rows(R.daily_active_devices(log, TANX))
+
+
+def test_compacted_changelog_reads_the_same(spark, tmp_path):
+    schema = "k STRING, v BIGINT"
+    sink = ChangelogTable(os.path.join(tmp_path, "changes"), ("k",))
+    sink.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    sink.write_batch(spark.createDataFrame([("a", 2)], schema), 1)
+    before = rows(sink.current(spark, ["k", "v"]))
+    sink.compact(spark, ["k", "v"])
+    assert rows(sink.current(spark, ["k", "v"])) == before == [("a", 2), ("b", 1)]
+    assert sink.batches_since_snapshot(spark) == 0
+    sink.write_batch(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
+    assert rows(sink.current(spark, ["k", "v"])) == [("a", 2), ("b", 5), ("c", 1)]
+    assert sink.batches_since_snapshot(spark) == 1
+    sink.compact(spark, ["k", "v"])
+    sink.compact(spark, ["k", "v"])
+    assert rows(sink.current(spark, ["k", "v"])) == [("a", 2), ("b", 5), ("c", 1)]
