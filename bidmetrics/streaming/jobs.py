@@ -109,6 +109,9 @@ def stream_tanx_daily_requests(spark: SparkSession, folder: str, tz: str = DEFAU
         .start()
         .awaitTermination()
     )
+    if typed.batches_since_snapshot(spark) >= COMPACT_AFTER_BATCHES:
+        typed.compact(spark, aggregated.columns)
+        keyed.compact(spark, ["row_key", "count"])
     return typed.current(spark, aggregated.columns)
 
 
