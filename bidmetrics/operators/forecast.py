@@ -2,10 +2,10 @@
 
 The model is fitted with grouped aggregates only, so it scales with the number of apps:
 
-* The history is the log's *coverage*: the run of consecutive days, ending at the last one, whose
-  total requests reach ``coverage_share`` of the median day, which leaves out stray days produced by
-  clock errors. Only whole weeks ending on the last covered day are used; an app's missing days
-  count as zero requests.
+* The history is the log's *coverage*: the run of days around the request-weighted median day
+  whose totals reach ``coverage_share`` of the median day's, with gaps of at most a week; this
+  leaves out stray days produced by clock errors. Only whole weeks ending on the last covered day
+  are used; an app's missing days count as zero requests.
 * Per app, an ordinary least-squares line through its weekly totals (week 0 is the oldest) gives
   the level of the last week; a damped share of its slope carries the level into future weeks. The
   sums over all weeks are closed forms, so absent weeks need no rows.
@@ -24,27 +24,42 @@ from pyspark.sql import functions as F
 
 DEFAULT_HORIZON_DAYS = 14
 DEFAULT_COVERAGE_SHARE = 0.01
+# Days without coverage tolerated inside the history (sparse apps and quiet days).
+DEFAULT_MAX_GAP_DAYS = 7
 # Share of the fitted weekly slope carried into the future (0: flat level, 1: full trend).
 DEFAULT_TREND_DAMPING = 0.5
 # Pseudo-requests added to every weekday before the weekday shares are taken.
 DEFAULT_WEEKDAY_SMOOTHING = 10.0
 
 
-def coverage(daily: DataFrame, share: float = DEFAULT_COVERAGE_SHARE) -> tuple[dt.date, dt.date]:
-    """The run of consecutive covered days ending at the last covered day.
+def coverage(
+    daily: DataFrame, share: float = DEFAULT_COVERAGE_SHARE, max_gap_days: int = DEFAULT_MAX_GAP_DAYS
+) -> tuple[dt.date, dt.date]:
+    """The run of covered days holding the log's request-weighted median day.
 
-    A day is covered when its total requests reach ``share`` of the median day's total. The run
-    starts at the latest covered day whose previous day is not covered, found with an anti join.
+    A day is covered when its total requests reach ``share`` of the median day's total; a run is
+    a stretch of covered days with gaps of at most ``max_gap_days``. Runs start at covered days with
+    no covered day among the ``max_gap_days + 1`` days before them and end at covered days with none
+    among the days after them (both found by anti joins); the run chosen is the one around the day
+    by which half of all requests have happened, so stray days produced by clock errors, early or
+    late, stay out.
     """
     totals = daily.groupBy("day").agg(F.sum("count").alias("total"))
-    median = totals.agg(F.percentile_approx("total", 0.5).alias("m")).first()["m"]
-    if median is None:
+    stats = totals.agg(
+        F.percentile_approx("total", 0.5).alias("median_total"),
+        F.percentile(F.unix_date("day"), F.lit(0.5), F.col("total")).alias("median_day"),
+    ).first()
+    if stats["median_total"] is None:
         raise ValueError("no timed requests to forecast from")
-    covered = totals.where(F.col("total") >= F.lit(share * median)).select("day")
-    end = covered.agg(F.max("day")).first()[0]
-    previous = covered.select(F.date_add("day", 1).alias("day"))
-    run_starts = covered.join(previous, "day", "left_anti")
-    start = run_starts.agg(F.max("day")).first()[0]
+    middle = dt.date(1970, 1, 1) + dt.timedelta(days=int(stats["median_day"]))
+    covered = totals.where(F.col("total") >= F.lit(share * stats["median_total"])).select("day")
+    reach = max_gap_days + 1
+    after = covered.select(F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", reach))).alias("day"))
+    before = covered.select(F.explode(F.sequence(F.date_sub("day", reach), F.date_sub("day", 1))).alias("day"))
+    starts = covered.join(after, "day", "left_anti").where(F.col("day") <= F.lit(middle))
+    ends = covered.join(before, "day", "left_anti").where(F.col("day") >= F.lit(middle))
+    start = starts.agg(F.max("day")).first()[0]
+    end = ends.agg(F.min("day")).first()[0]
     return start, end
 
 

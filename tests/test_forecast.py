@@ -52,3 +52,12 @@ def test_forecast_rows_cover_the_horizon(daily):
     assert days == {end + dt.timedelta(days=i) for i in range(1, 15)}
     assert forecast.where(F.col("forecast") < 0).count() == 0
     assert forecast.select("app_id").distinct().count() * 14 == forecast.count()
+
+
+def test_coverage_ignores_stray_days_at_both_ends_and_short_gaps(spark):
+    # Made-up daily counts: 13 busy weeks with a three-day outage, plus stray clock-error days.
+    first = dt.date(2025, 11, 24)
+    rows = [(first + dt.timedelta(days=i), "app", 10) for i in range(91) if i not in (40, 41, 42)]
+    rows += [(dt.date(1970, 1, 1), "app", 3), (dt.date(2026, 7, 22), "app", 2), (dt.date(2027, 1, 1), "app", 9)]
+    daily = spark.createDataFrame(rows, "day DATE, app_id STRING, count BIGINT")
+    assert coverage(daily) == (first, first + dt.timedelta(days=90))
