@@ -75,6 +75,14 @@ class ChangelogTable:
             .parquet(self.path)
         )
 
+    def exists(self, spark: SparkSession) -> bool:
+        """True once at least one batch has been written."""
+        try:
+            spark.read.parquet(self.path)
+        except AnalysisException:
+            return False
+        return True
+
     def _latest_snapshot(self, spark: SparkSession) -> tuple[DataFrame | None, int | None]:
         try:
             snapshots = spark.read.parquet(self.snapshots_path)

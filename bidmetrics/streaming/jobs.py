@@ -41,6 +41,8 @@ def _run_report_stream(
 ) -> DataFrame:
     sink = ChangelogTable(job_dir(spark, job, *inputs) + "/changes", key)
     run_update_stream(aggregated, sink, stream_checkpoint(spark, job, *inputs, sink.path))
+    if not sink.exists(spark):
+        return spark.createDataFrame([], aggregated.schema)
     if sink.batches_since_snapshot(spark) >= COMPACT_AFTER_BATCHES:
         sink.compact(spark, aggregated.columns)
     return sink.current(spark, aggregated.columns)
@@ -109,6 +111,8 @@ def stream_tanx_daily_requests(spark: SparkSession, folder: str, tz: str = DEFAU
         .start()
         .awaitTermination()
     )
+    if not typed.exists(spark):
+        return spark.createDataFrame([], aggregated.schema)
     if typed.batches_since_snapshot(spark) >= COMPACT_AFTER_BATCHES:
         typed.compact(spark, aggregated.columns)
         keyed.compact(spark, ["row_key", "count"])
@@ -211,10 +215,9 @@ def stream_unified_requests(spark: SparkSession, folder: str, tz: str = DEFAULT_
         timed = with_event_time(normalize(stream, feed), tz)
         parts.append(timed.select(F.lit(feed.name).alias("feed"), *UNIFIED_STREAM_COLUMNS[1:]))
     out = job_dir(spark, job, *paths) + "/requests"
-    run_append_stream(
-        parts[0].unionByName(parts[1]), out, stream_checkpoint(spark, job, *paths, out), ("day",)
-    )
-    return spark.read.parquet(out).select(*UNIFIED_STREAM_COLUMNS)
+    unified = parts[0].unionByName(parts[1])
+    run_append_stream(unified, out, stream_checkpoint(spark, job, *paths, out), ("day",))
+    return spark.read.schema(unified.schema).parquet(out).select(*UNIFIED_STREAM_COLUMNS)
 
 
 def stream_refresh_daily_report_rows(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:

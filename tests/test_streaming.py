@@ -96,3 +96,13 @@ def test_compacted_changelog_reads_the_same(spark, tmp_path):
     sink.compact(spark, ["k", "v"])
     sink.compact(spark, ["k", "v"])
     assert rows(sink.current(spark, ["k", "v"])) == [("a", 2), ("b", 5), ("c", 1)]
+
+
+def test_streaming_jobs_on_an_empty_folder(spark, tmp_path):
+    folder = os.path.join(tmp_path, "empty")
+    for name in ("tanx_log.parquet", "amax_log.parquet"):
+        os.makedirs(os.path.join(folder, name))
+    assert S.stream_tanx_daily_active_devices(spark, folder).count() == 0
+    assert S.stream_tanx_daily_requests(spark, folder).count() == 0
+    assert S.stream_unified_requests(spark, folder).count() == 0
+    assert S.stream_purge_junk_keys(spark, folder).count() == 0
