@@ -10,6 +10,7 @@ periodic snapshots keep reading it cheap.
 from __future__ import annotations
 
 import posixpath
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from bidmetrics.session import job_dir, stream_checkpoint
+
 
 def _is_single_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` names one existing file; globs and folders (even empty ones) are not."""
@@ -32,6 +35,39 @@ def _is_single_file(spark: SparkSession, path: str) -> bool:
     return fs.isFile(hadoop_path)
 
 
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = getattr(spark.sparkContext, "_jvm", None)
+    if jvm is None:
+        return True
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def stream_locations(spark: SparkSession, job: str, *inputs: str) -> tuple[str, str]:
+    """``(output folder, progress folder)`` of a streaming job, always of one generation.
+
+    Outputs and progress live in different places (the output root and ``spark.checkpoint.dir``),
+    so one can be lost without the other; resuming a stream whose sink was removed would skip rows
+    the sink never kept, and restarting one whose progress was lost would mix two runs in one sink.
+    The job's output folder therefore names its current generation in ``_generation``, and both
+    folders are per generation; when either is missing a new generation starts from the beginning.
+    """
+    root = job_dir(spark, job, *inputs)
+    progress_root = stream_checkpoint(spark, job, *inputs)
+    marker = f"{root}/_generation"
+    generation = None
+    try:
+        row = spark.read.text(marker).first()
+        generation = row[0] if row else None
+    except AnalysisException:
+        generation = None
+    if generation is None or not _path_exists(spark, f"{progress_root}/{generation}"):
+        generation = uuid.uuid4().hex[:12]
+        spark.createDataFrame([(generation,)], "value STRING").coalesce(1).write.mode("overwrite").text(marker)
+    return f"{root}/{generation}", f"{progress_root}/{generation}"
+
+
 def read_stream(
     spark: SparkSession, path: str, schema: StructType | str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

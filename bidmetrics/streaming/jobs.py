@@ -2,8 +2,9 @@
 
 Each job takes ``(spark, folder)``, streams the folder's log with ``availableNow`` so that all files
 present are consumed, and returns the current table as a batch DataFrame. Progress and state live in
-``spark.checkpoint.dir``; outputs live in the output root, both under a folder named for the job and
-its inputs, so a later run resumes where the previous one stopped.
+``spark.checkpoint.dir``; outputs live in the output root, both under a folder named for the job, its
+inputs and a generation (see ``stream_locations``), so a later run resumes where the previous one
+stopped.
 """
 
 from __future__ import annotations
@@ -15,12 +16,17 @@ from bidmetrics.functions.calendar import DEFAULT_TZ
 from bidmetrics.functions.keys import JUNK_PREFIX
 from bidmetrics.operators import maintenance as M
 from bidmetrics.operators import reports as R
-from bidmetrics.session import job_dir, stream_checkpoint
 from bidmetrics.sources.cells import LOG_FAMILY
 from bidmetrics.sources.feeds import AMAX, TANX, Feed, normalize, with_event_time
 from bidmetrics.sources.keyed import DAILY_LAYOUT, to_keyed
 from bidmetrics.sources.tables import log_table, read_table, schema_of, table_path
-from bidmetrics.streaming.io import ChangelogTable, read_stream, run_append_stream, run_update_stream
+from bidmetrics.streaming.io import (
+    ChangelogTable,
+    read_stream,
+    run_append_stream,
+    run_update_stream,
+    stream_locations,
+)
 
 LOG_COLUMNS = TANX.stored_columns
 
@@ -39,8 +45,9 @@ def _stream_log(spark: SparkSession, folder: str, feed: Feed) -> tuple[str, Data
 def _run_report_stream(
     spark: SparkSession, job: str, inputs: tuple[str, ...], aggregated: DataFrame, key: tuple[str, ...]
 ) -> DataFrame:
-    sink = ChangelogTable(job_dir(spark, job, *inputs) + "/changes", key)
-    run_update_stream(aggregated, sink, stream_checkpoint(spark, job, *inputs, sink.path))
+    out, progress = stream_locations(spark, job, *inputs)
+    sink = ChangelogTable(out + "/changes", key)
+    run_update_stream(aggregated, sink, progress)
     if not sink.exists(spark):
         return spark.createDataFrame([], aggregated.schema)
     if sink.batches_since_snapshot(spark) >= COMPACT_AFTER_BATCHES:
@@ -93,7 +100,7 @@ def stream_tanx_daily_requests(spark: SparkSession, folder: str, tz: str = DEFAU
     job = "stream_tanx_daily_requests"
     path, stream = _stream_log(spark, folder, TANX)
     aggregated = R.daily_app_requests(stream, TANX, tz)
-    base = job_dir(spark, job, path)
+    base, progress = stream_locations(spark, job, path)
     typed = ChangelogTable(base + "/changes", R.DAY_KEY)
     keyed = ChangelogTable(base + "/keyed_changes", ("row_key",))
 
@@ -106,7 +113,7 @@ def stream_tanx_daily_requests(spark: SparkSession, folder: str, tz: str = DEFAU
     (
         aggregated.writeStream.outputMode("update")
         .foreachBatch(write_batch)
-        .option("checkpointLocation", stream_checkpoint(spark, job, path, base))
+        .option("checkpointLocation", progress)
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
@@ -184,7 +191,7 @@ def stream_cell_merge(spark: SparkSession, folder: str) -> DataFrame:
         *[F.max(F.when(F.col("qualifier") == F.lit(q), F.col("value"))).alias(q) for q in LOG_COLUMNS]
     )
     base = spark.read.schema(TANX.schema).parquet(log_path)
-    out = job_dir(spark, job, log_path, cells_path)
+    out = stream_locations(spark, job, log_path, cells_path)[0]
     wide.write.mode("overwrite").parquet(out + "/newest_cells")
     newest = spark.read.parquet(out + "/newest_cells")
     M.upsert_rows(base, newest).write.mode("overwrite").parquet(out + "/log")
@@ -195,8 +202,9 @@ def stream_purge_junk_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The streamed Tanx log copied to a clean table without rows whose key starts with U+0002."""
     job = "stream_purge_junk_keys"
     path, stream = _stream_log(spark, folder, TANX)
-    out = job_dir(spark, job, path) + "/log"
-    run_append_stream(M.delete_by_prefix(stream, JUNK_PREFIX), out, stream_checkpoint(spark, job, path, out))
+    root, progress = stream_locations(spark, job, path)
+    out = root + "/log"
+    run_append_stream(M.delete_by_prefix(stream, JUNK_PREFIX), out, progress)
     return spark.read.schema(TANX.schema).parquet(out)
 
 
@@ -214,9 +222,10 @@ def stream_unified_requests(spark: SparkSession, folder: str, tz: str = DEFAULT_
         paths.append(path)
         timed = with_event_time(normalize(stream, feed), tz)
         parts.append(timed.select(F.lit(feed.name).alias("feed"), *UNIFIED_STREAM_COLUMNS[1:]))
-    out = job_dir(spark, job, *paths) + "/requests"
+    root, progress = stream_locations(spark, job, *paths)
+    out = root + "/requests"
     unified = parts[0].unionByName(parts[1])
-    run_append_stream(unified, out, stream_checkpoint(spark, job, *paths, out), ("day",))
+    run_append_stream(unified, out, progress, ("day",))
     return spark.read.schema(unified.schema).parquet(out).select(*UNIFIED_STREAM_COLUMNS)
 
 
@@ -231,7 +240,7 @@ def stream_refresh_daily_report_rows(spark: SparkSession, folder: str, tz: str =
     keyed = to_keyed(R.daily_app_requests(stream, TANX, tz), DAILY_LAYOUT, tz)
     current = _run_report_stream(spark, job, (path, stored_path), keyed, ("row_key",))
     stored = read_table(spark, folder, "daily_report_rows")
-    out = job_dir(spark, job, path, stored_path)
+    out = stream_locations(spark, job, path, stored_path)[0]
     # The streamed counts are read twice by the merge; store them once.
     current.write.mode("overwrite").parquet(out + "/streamed")
     streamed = spark.read.parquet(out + "/streamed")

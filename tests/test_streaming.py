@@ -106,3 +106,19 @@ def test_streaming_jobs_on_an_empty_folder(spark, tmp_path):
     assert S.stream_tanx_daily_requests(spark, folder).count() == 0
     assert S.stream_unified_requests(spark, folder).count() == 0
     assert S.stream_purge_junk_keys(spark, folder).count() == 0
+
+
+def test_lost_sink_is_rebuilt_instead_of_resumed(spark, tmp_path):
+    path = data_folder("sf0.01")
+    expected = rows(R.daily_active_devices(read_log(spark, path + "/tanx_log.parquet", TANX), TANX))
+    assert rows(S.stream_tanx_daily_active_devices(spark, path)) == expected
+    previous = spark.conf.get("bidmetrics.output.dir", None)
+    try:
+        # A new, empty output root stands for a sink that was lost while its progress was kept.
+        spark.conf.set("bidmetrics.output.dir", os.path.join(tmp_path, "fresh-output"))
+        assert rows(S.stream_tanx_daily_active_devices(spark, path)) == expected
+    finally:
+        if previous is None:
+            spark.conf.unset("bidmetrics.output.dir")
+        else:
+            spark.conf.set("bidmetrics.output.dir", previous)
