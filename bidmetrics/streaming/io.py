@@ -35,13 +35,47 @@ def _is_single_file(spark: SparkSession, path: str) -> bool:
     return fs.isFile(hadoop_path)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def _file_system(spark: SparkSession, path: str):
     jvm = getattr(spark.sparkContext, "_jvm", None)
     if jvm is None:
-        return True
+        return None, None
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _file_system(spark, path)
+    return True if fs is None else bool(fs.exists(hadoop_path))
+
+
+def _read_marker(spark: SparkSession, path: str) -> str | None:
+    fs, hadoop_path = _file_system(spark, path)
+    if fs is None:
+        try:
+            row = spark.read.text(path).first()
+        except AnalysisException:
+            return None
+        return row[0] if row else None
+    if not fs.exists(hadoop_path):
+        return None
+    stream = fs.open(hadoop_path)
+    try:
+        jvm = spark.sparkContext._jvm
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip() or None
+    finally:
+        stream.close()
+
+
+def _write_marker(spark: SparkSession, path: str, text: str) -> None:
+    fs, hadoop_path = _file_system(spark, path)
+    if fs is None:
+        spark.createDataFrame([(text,)], "value STRING").coalesce(1).write.mode("overwrite").text(path)
+        return
+    stream = fs.create(hadoop_path, True)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
 
 
 def stream_locations(spark: SparkSession, job: str, *inputs: str) -> tuple[str, str]:
@@ -56,15 +90,10 @@ def stream_locations(spark: SparkSession, job: str, *inputs: str) -> tuple[str,
     root = job_dir(spark, job, *inputs)
     progress_root = stream_checkpoint(spark, job, *inputs)
     marker = f"{root}/_generation"
-    generation = None
-    try:
-        row = spark.read.text(marker).first()
-        generation = row[0] if row else None
-    except AnalysisException:
-        generation = None
+    generation = _read_marker(spark, marker)
     if generation is None or not _path_exists(spark, f"{progress_root}/{generation}"):
         generation = uuid.uuid4().hex[:12]
-        spark.createDataFrame([(generation,)], "value STRING").coalesce(1).write.mode("overwrite").text(marker)
+        _write_marker(spark, marker, generation)
     return f"{root}/{generation}", f"{progress_root}/{generation}"
 
 
