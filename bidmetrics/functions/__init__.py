@@ -11,7 +11,9 @@ from bidmetrics.functions.keys import (
     CONTROL_CHARS,
     KEY_ID_LENGTH,
     MAX_EVENT_MS,
+    checked_event_ms,
     event_ms,
+    has_event_time,
     key_class,
     key_id,
     key_suffix,
@@ -24,7 +26,9 @@ __all__ = [
     "DEFAULT_TZ",
     "KEY_ID_LENGTH",
     "MAX_EVENT_MS",
+    "checked_event_ms",
     "event_ms",
+    "has_event_time",
     "key_class",
     "key_id",
     "key_suffix",
