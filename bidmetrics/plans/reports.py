@@ -414,3 +414,23 @@ def all_tanx_reports(spark: SparkSession, folder: str) -> DataFrame:
 def all_amax_reports(spark: SparkSession, folder: str) -> DataFrame:
     """All five Amax reports from one scan of the log, each stored and exported."""
     return _all_reports(spark, folder, AMAX, "all_amax_reports")
+
+
+# ---------------------------------------------------------------------------------------------------
+# Stored daily sketches
+# ---------------------------------------------------------------------------------------------------
+
+
+def store_daily_sketches(
+    spark: SparkSession, log_path: str, feed: Feed, out: str, tz: str = DEFAULT_TZ
+) -> DataFrame:
+    """Store one distinct-device sketch per app and local day, partitioned by day.
+
+    Only the days present in the log are replaced (dynamic partition overwrite), so loading each
+    day's log once keeps the table complete; weekly and monthly estimates are then merged from the
+    stored sketches with ``operators.reports.approx_period_active_devices_from`` without reading
+    requests again.
+    """
+    sketches = R.daily_device_sketches(read_log(spark, log_path, feed), feed, tz)
+    sketches.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out)
+    return spark.read.parquet(out).select("day", "app_id", "sketch")

@@ -203,3 +203,13 @@ def test_clustered_report_is_stored_like_the_daily_reports(spark):
     stored = sorted(tuple(r) for r in identity.clustered_daily_active_devices_report(spark, path).collect())
     direct = sorted(tuple(r) for r in identity.clustered_daily_active_devices(spark, path).collect())
     assert stored == direct
+
+
+def test_period_estimates_from_stored_daily_sketches(spark, tmp_path):
+    from bidmetrics.plans.reports import store_daily_sketches
+
+    path = data_folder(FOLDER) + "/tanx_log.parquet"
+    stored = store_daily_sketches(spark, path, TANX, str(tmp_path / "sketches"))
+    rolled = R.approx_period_active_devices_from(stored)
+    direct = R.approx_period_active_devices(read_log(spark, path, TANX), TANX)
+    assert sorted(map(tuple, rolled.collect())) == sorted(map(tuple, direct.collect()))
