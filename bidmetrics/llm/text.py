@@ -21,7 +21,6 @@ PIECE_BYTES = 1 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
-_MASK = (1 << 64) - 1
 
 LOWERED = np.arange(256, dtype=np.uint8)
 LOWERED[ord("A") : ord("Z") + 1] += 32
@@ -167,6 +166,25 @@ def extended(schema_of: DataFrame, columns: list[str], extra: str) -> str:
     return ", ".join([*kept, extra] if extra else kept)
 
 
+def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the text column for the way to another task: ``size`` and ``packed`` take its place."""
+    codec = pa.Codec("zstd", 1)
+    for batch in batches:
+        data, bounds = column_bytes(batch.column("text"))
+        texts = [codec.compress(data[a:b].tobytes(), asbytes=True) for a, b in zip(bounds[:-1], bounds[1:])]
+        columns = {name: batch.column(name) for name in batch.schema.names if name != "text"}
+        yield pa.RecordBatch.from_pydict(columns | {"size": pa.array(np.diff(bounds)), "packed": pa.array(texts, pa.binary())})
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, bytes]]:
+    """Rows of packed texts, as Arrow values by column, with their UTF-8 bytes."""
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        for row in range(batch.num_rows):
+            one = {name: batch.column(name)[row] for name in batch.schema.names}
+            yield one, codec.decompress(one["packed"].as_py(), one["size"].as_py(), asbytes=True)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of complete groups from batches sorted by the keys, and where the groups start.
 
