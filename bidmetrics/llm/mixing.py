@@ -6,8 +6,8 @@ weights have the wanted entropy, or are as even as a limit on repetition allows.
 
 Each source then has a budget of tokens. Its documents are dealt into blocks by hash. Whole passes
 over the source fill most of the budget; the rest comes from the first blocks in a shuffled order and,
-from the block where the budget ends, the documents up to a cut in hash order. What the tasks need to
-know of this is one row per block, so texts are neither sorted nor shuffled, whatever a source holds.
+from the block where the budget ends, the documents up to a cut in hash order. All this is settled on
+narrow rows; texts move once, dealt evenly by hash, whatever a source holds.
 
 Everything here is DataFrame functions.
 """
@@ -25,6 +25,7 @@ from bidmetrics.session import cut_lineage
 
 BLOCK_DOCUMENTS = 16_384  # mean number of documents in a block
 SECTIONS = 16  # exponents tried in one pass over the sources
+SALTS = 64  # tasks, at most, that a source's documents are dealt to at once
 ROUNDS = 5  # 16 ** 5 steps between 0 and 1
 
 
@@ -120,60 +121,54 @@ def mix_sources(documents: DataFrame, mixture: Mixture, seed: int = 11) -> DataF
     sized = cut_lineage(marked.select("_source", "_order", count_tokens(F.col("text")).alias("n_tokens")))
 
     sizes = sized.groupBy("_source").agg(F.count(F.lit(1)).alias("documents"), F.sum("n_tokens").alias("tokens"))
-    sources = cut_lineage(source_weights(cut_lineage(sizes), mixture)).withColumn(
-        "blocks", F.ceil(F.col("documents") / BLOCK_DOCUMENTS)
+    sources = cut_lineage(source_weights(cut_lineage(sizes), mixture))
+
+    # A source's documents meet its number of blocks in many tasks, so a large source burdens none.
+    salt = F.pmod("_order", F.lit(SALTS))
+    block_counts = sources.select(
+        "_source", F.ceil(F.col("documents") / BLOCK_DOCUMENTS).alias("blocks"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint"))).alias("_salt")
     )
     block = F.pmod(F.xxhash64(F.lit(seed + 1), F.col("_order")), F.col("blocks"))
+    dealt = cut_lineage(
+        sized.where("n_tokens > 0").withColumn("_salt", salt).join(block_counts, ["_source", "_salt"])
+        .select("_source", "_order", "n_tokens", block.alias("_block"))
+    )
 
     # The budget as whole passes and a rest, which ends in one block of each source.
-    blocks = (
-        sized.join(sources.select("_source", "blocks"), "_source")
-        .groupBy("_source", block.alias("_block"))
-        .agg(F.sum("n_tokens").alias("block_tokens"))
-    )
     shuffled = Window.partitionBy("_source").orderBy(F.xxhash64(F.lit(seed + 2), "_source", "_block"), "_block")
-    placed = (
-        blocks.join(sources, "_source")
+    placed = cut_lineage(
+        dealt.groupBy("_source", "_block").agg(F.sum("n_tokens").alias("block_tokens")).join(sources, "_source")
         .withColumn("passes", F.floor(F.col("budget") / F.col("tokens")))
         .withColumn("rest", F.col("budget") - F.col("passes") * F.col("tokens"))
         .withColumn("place", F.row_number().over(shuffled))
         .withColumn("until", F.sum("block_tokens").over(shuffled.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("left", F.col("rest") - F.col("until") + F.col("block_tokens"))
+        .select("_source", "_block", "block_tokens", "passes", "place", "left")
     )
-    placed = cut_lineage(placed)
-    ends_here = (F.col("left") > 0) & (F.col("left") < F.col("block_tokens"))
-    last = placed.where(ends_here).select("_source", "_block", "blocks", "left")
+    last = placed.where("left > 0 AND left < block_tokens").select("_source", "_block", "left")
     inside = Window.partitionBy("_source", "_block").orderBy("_order").rangeBetween(Window.unboundedPreceding, 0)
     cut = (
-        sized.join(last, "_source")
-        .where(block == F.col("_block"))
+        dealt.join(last, ["_source", "_block"])
         .withColumn("so_far", F.sum("n_tokens").over(inside))
-        .where(F.col("so_far") <= F.col("left"))
+        .where("so_far <= left")
         .groupBy("_source", "_block")
         .agg(F.max("_order").alias("cut"))
     )
-    plan = cut_lineage(
-        placed.join(cut, ["_source", "_block"], "left").select(
-            "_source", "_block", "blocks", "passes", "place", "cut", (F.col("left") >= F.col("block_tokens")).alias("whole")
-        )
-    )
-
-    block_counts = sources.select("_source", "blocks")
-    uses = F.col("passes") + F.when(F.col("whole") | (F.col("_order") <= F.col("cut")), 1).otherwise(0)
-    used = (
-        marked.join(block_counts, "_source")
-        .withColumn("_block", block)
-        .drop("blocks")
-        .join(plan.drop("blocks"), ["_source", "_block"])
-        .withColumn("n_tokens", count_tokens(F.col("text")))
-        .where((uses > 0) & (F.col("n_tokens") > 0))
-    )
+    plan = placed.join(cut, ["_source", "_block"], "left")
+    once_more = (F.col("left") >= F.col("block_tokens")) | (F.col("_order") <= F.col("cut"))
     within = F.pmod(F.xxhash64(F.lit(seed + 3), F.col("_order")), F.lit(1 << 32))
-    return used.select(
+    uses = (
+        dealt.join(plan, ["_source", "_block"])
+        .withColumn("uses", (F.col("passes") + F.when(once_more, 1).otherwise(0)).cast("int"))
+        .where("uses > 0")
+        .groupBy("_order")  # equal rows have one plan
+        .agg(F.max("n_tokens").alias("n_tokens"), F.max("uses").alias("uses"), F.max(F.col("place") * F.lit(1 << 32) + within).alias("position"))
+    )
+    return marked.join(uses, "_order").select(
         *[F.col(f"`{c}`") for c in kept],
         "n_tokens",
-        F.explode(F.sequence(F.lit(1), uses.cast("int"))).alias("pass"),
-        (F.col("place") * F.lit(1 << 32) + within).cast("bigint").alias("position"),
+        F.explode(F.sequence(F.lit(1), F.col("uses"))).alias("pass"),
+        F.col("position").cast("bigint").alias("position"),
     )
 
 
