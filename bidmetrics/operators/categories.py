@@ -2,12 +2,12 @@
 for apps whose requests never do.
 
 Labels: an app's category is its most frequent kept category item (ties to the greatest code
-point). Features: the distinct lower-case words of three or more letters in the app's package
-names. The model is a multinomial naive Bayes over word presence with add-one smoothing, fitted and
+point). Features: the distinct parts of the app's package names, lower-case, in any script and
+with digits. The model is a multinomial naive Bayes over word presence with add-one smoothing, fitted and
 applied with joins and grouped aggregates:
 
-* words found in more than ``max_df`` of the labelled apps carry no signal (``com``, ``android``)
-  and are dropped, as stop words are in text classification;
+* common words (``com``, ``android``) are weighed by the model like all others; a caller can drop words
+  found in more than a share ``max_df`` of the labelled apps;
 * an app is scored only against categories that share a word with it; every other category's score
   depends on the app's word count ``k`` alone, so the best of them and their total probability mass
   are precomputed per ``k``. The arg max and the posterior are therefore exact over all categories
@@ -24,8 +24,8 @@ from bidmetrics.operators.reports import CATEGORY_SEPARATOR
 from bidmetrics.session import cut_lineage
 from bidmetrics.sources.feeds import Feed
 
-DEFAULT_MAX_DF = 0.5
-WORD_PATTERN = "[a-z]{3,}"
+DEFAULT_MAX_DF = 1.0
+WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 
 
 def app_labels(log: DataFrame, feed: Feed) -> DataFrame:
@@ -89,10 +89,11 @@ def predict(model: dict[str, DataFrame], words: DataFrame) -> DataFrame:
         kept.groupBy("app_id").agg(F.count(F.lit(1)).alias("k")), "app_id", "left"
     ).select("app_id", F.coalesce("k", F.lit(0)).cast("int").alias("k"))
     classes = model["classes"]
-    max_k = sizes.agg(F.max("k")).first()[0] or 0
+    # Word counts that occur; there are no more than words in the longest package names.
+    counts = sorted(row["k"] for row in sizes.select("k").distinct().collect())
     # Score of each category for an app sharing no word with it, per word count k.
     base = classes.select(
-        "category", "log_prior", "log_norm", F.explode(F.sequence(F.lit(0), F.lit(max_k))).alias("k")
+        "category", "log_prior", "log_norm", F.explode(F.array(*map(F.lit, counts or [0]))).alias("k")
     ).withColumn("base", F.col("log_prior") - F.col("k") * F.col("log_norm"))
     per_k = base.groupBy("k").agg(
         F.max(F.struct("base", "category")).alias("best_default"),

@@ -80,8 +80,10 @@ def forecast_daily_requests(
     """``app_id, day, forecast`` for the ``horizon_days`` days after the history.
 
     ``daily`` holds ``day, app_id, count``. The history ends at ``end`` (default: the last covered
-    day) and spans ``weeks`` whole weeks (default: all whole weeks of the coverage).
+    day) and spans ``weeks`` whole weeks (default: all whole weeks of the coverage). Apps seen only
+    outside these weeks get a flat forecast of all their requests spread over the weeks.
     """
+    known = daily if end is None else daily.where(F.col("day") <= F.lit(end))
     start_cov, end_cov = coverage(daily, coverage_share)
     end = end or end_cov
     if weeks is None:
@@ -92,14 +94,18 @@ def forecast_daily_requests(
     )
     sum_t, sum_tt = _ols_sums(weeks)
     n = float(weeks)
-    per_app = history.groupBy("app_id").agg(
-        F.sum("count").cast("double").alias("sum_y"),
-        F.sum(F.col("count") * F.col("week")).cast("double").alias("sum_ty"),
-        *[
-            F.sum(F.when(F.dayofweek("day") == d, F.col("count")).otherwise(0)).cast("double").alias(f"dow{d}")
-            for d in range(1, 8)
-        ],
+    weekdays = [
+        F.sum(F.when(F.dayofweek("day") == d, F.col("count")).otherwise(0)).cast("double").alias(f"dow{d}")
+        for d in range(1, 8)
+    ]
+    total = F.sum("count").cast("double")
+    in_weeks = history.groupBy("app_id").agg(
+        total.alias("sum_y"), F.sum(F.col("count") * F.col("week")).cast("double").alias("sum_ty"), *weekdays
     )
+    elsewhere = known.join(in_weeks.select("app_id"), "app_id", "left_anti").groupBy("app_id").agg(
+        total.alias("sum_y"), (total * F.lit((weeks - 1) / 2)).alias("sum_ty"), *weekdays
+    )
+    per_app = in_weeks.unionByName(elsewhere)
     denominator = n * sum_tt - sum_t * sum_t
     slope = (
         (F.lit(n) * F.col("sum_ty") - F.lit(sum_t) * F.col("sum_y")) / F.lit(denominator)

@@ -1,36 +1,22 @@
 """Device identity clusters: device ids and MACs seen in the same request belong to one device.
 
 Identifiers are ``(kind, value)`` pairs; two are linked when they occur in the same row, and clusters
-are the connected components of these links. Components are found by iterative label propagation
-with pointer jumping on DataFrames:
-
-1. every identifier starts with its own label, ordered by ``(value, kind)``;
-2. each round, every identifier takes the smallest label among itself and its linked identifiers,
-   then jumps to the label of its label (which halves chain lengths);
-3. rounds repeat until no label changes.
-
-Labels only ever decrease, so the loop ends; with pointer jumping the number of rounds grows with
-the logarithm of a component's diameter rather than with the diameter. Each round's labels are
-written to the shared checkpoint folder, which cuts lineage, and the same write counts the changed
-labels through an observed metric. Per-identifier minima are grouped
-aggregations with partial aggregation, so an identifier linked to millions of others is merged
-map-side instead of in one task.
+are the connected components of these links (``operators.components``), however long their chains. A
+cluster is named by its smallest identifier, ordered by ``(value, kind)``. Labels and cluster sizes are
+stored before they are joined, so that adaptive execution can split a cluster holding most identifiers.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidmetrics.session import cut_lineage, stored_in_checkpoints
+from bidmetrics.operators.components import connected_components
+from bidmetrics.session import cut_lineage
 
 # Device values that identify no device: placeholders shared by many devices.
 NON_IDENTIFIERS = ("", "02:00:00:00:00:00", "00000000-0000-0000-0000-000000000000")
 
-DEFAULT_MAX_ROUNDS = 100
-
 
 def identifier(column: str) -> F.Column:
     """The column's value when it identifies a device, else NULL."""
@@ -71,40 +57,7 @@ def identity_links(log: DataFrame, kinds: dict[str, str]) -> tuple[DataFrame, Da
     return nodes, edges.distinct()
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS
-) -> DataFrame:
-    """``node, label``: the smallest node of each node's component, by label propagation.
-
-    Each round is one Spark job: it writes the new labels to the checkpoint folder and, through an
-    observed metric of the same write, counts the labels that changed.
-    """
-    edges = cut_lineage(edges)
-    labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
-    run = uuid.uuid4().hex[:8]
-    for round_number in range(max_rounds):
-        own = labels.select("node", "label", F.col("label").alias("previous"))
-        offered = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("previous")
-        )
-        hooked = (
-            own.unionByName(offered)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"), F.max("previous").alias("previous"))
-        )
-        parents = hooked.select(F.col("node").alias("parent"), F.col("label").alias("parent_label"))
-        jumped = hooked.join(parents, F.col("label") == F.col("parent")).select(
-            "node", F.least("label", "parent_label").alias("label"), "previous"
-        )
-        check = Observation(f"components_{run}_{round_number}")
-        observed = jumped.observe(check, F.count_if(F.col("label") != F.col("previous")).alias("changed"))
-        labels = stored_in_checkpoints(observed, f"components-{run}-{round_number}").select("node", "label")
-        if not check.get["changed"]:
-            return labels
-    raise RuntimeError(f"identity clusters did not settle within {max_rounds} rounds")
-
-
-def device_clusters(log: DataFrame, kinds: dict[str, str], max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def device_clusters(log: DataFrame, kinds: dict[str, str]) -> DataFrame:
     """``kind, value, cluster_id, cluster_size, label`` per identifier.
 
     ``cluster_id`` is the smallest value of the cluster by code point, ``cluster_size`` the number of
@@ -112,8 +65,8 @@ def device_clusters(log: DataFrame, kinds: dict[str, str], max_rounds: int = DEF
     same smallest value apart.
     """
     nodes, edges = identity_links(log, kinds)
-    labels = connected_components(nodes, edges, max_rounds)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    labels = cut_lineage(connected_components(nodes, edges))
+    sizes = cut_lineage(labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size")))
     return labels.join(sizes, "label").select(
         F.col("node.kind").alias("kind"),
         F.col("node.value").alias("value"),

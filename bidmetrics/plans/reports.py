@@ -46,7 +46,7 @@ from bidmetrics.sources.serving import (
     write_serving,
 )
 from bidmetrics.sources.tables import log_table, table_path
-from bidmetrics.session import job_dir
+from bidmetrics.session import job_dir, source_tag
 
 Compute = Callable[[DataFrame, Feed, str], DataFrame]
 
@@ -424,13 +424,16 @@ def all_amax_reports(spark: SparkSession, folder: str) -> DataFrame:
 def store_daily_sketches(
     spark: SparkSession, log_path: str, feed: Feed, out: str, tz: str = DEFAULT_TZ
 ) -> DataFrame:
-    """Store one distinct-device sketch per app and local day, partitioned by day.
+    """Store one distinct-device sketch per app and local day of a log, and return those of all logs.
 
-    Only the days present in the log are replaced (dynamic partition overwrite), so loading each
-    day's log once keeps the table complete; weekly and monthly estimates are then merged from the
-    stored sketches with ``operators.reports.approx_period_active_devices_from`` without reading
-    requests again.
+    Each log path is a load of its own, replaced as a whole when stored again. Sketches of one app and day
+    from several logs are merged on reading, so late rows add to earlier days. Weekly and monthly estimates
+    are merged from the result with ``operators.reports.approx_period_active_devices_from`` without
+    reading requests again.
     """
     sketches = R.daily_device_sketches(read_log(spark, log_path, feed), feed, tz)
-    sketches.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out)
-    return spark.read.parquet(out).select("day", "app_id", "sketch")
+    sketches.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(
+        f"{out}/load={source_tag(log_path)}"
+    )
+    stored = spark.read.schema(sketches.select("day", "app_id", "sketch").schema).parquet(out)
+    return stored.groupBy("day", "app_id").agg(F.hll_union_agg("sketch").alias("sketch"))

@@ -34,7 +34,7 @@ from bidmetrics.sources.serving import (
     write_serving_by_grain,
 )
 from bidmetrics.sources.tables import log_table, read_table, table_path
-from bidmetrics.session import job_dir
+from bidmetrics.session import job_dir, source_tag
 
 LOG_COLUMNS = TANX.stored_columns
 
@@ -213,35 +213,36 @@ def write_keyed_category_report(
 def ingest_requests(
     spark: SparkSession, log_path: str, feed: Feed, out: str, tz: str = DEFAULT_TZ
 ) -> DataFrame:
-    """Ingest a feed's log into a day-partitioned canonical request table.
+    """Ingest a feed's log into a canonical request table partitioned by load and day.
 
-    Rows with a usable event time go to ``<out>/requests`` partitioned by ``day``; the others go,
-    unchanged, to the side table ``<out>/untimed``. Together they hold every input row once. Only
-    the days present in the input are replaced (dynamic partition overwrite), so a re-run replaces
-    and never duplicates them.
+    Rows with a usable event time go to ``<out>/requests``; the others go, unchanged, to the side table
+    ``<out>/untimed``. Together they hold every input row once. Each log path is a load of its own and is
+    replaced as a whole when ingested again, so late rows of a later file add to earlier days, and a
+    re-run neither duplicates nor leaves rows behind. Returns the requests of all loads.
     """
+    load = f"load={source_tag(log_path)}"
     log = read_log(spark, log_path, feed)
     requests = with_event_time(normalize(log, feed), tz)
-    requests.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "day"
-    ).parquet(f"{out}/requests")
+    # By day, so that the number of files follows the data; large days are split.
+    by_day = requests.hint("rebalance", F.col("day"))
+    by_day.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(f"{out}/requests/{load}")
     untimed = log.where(event_ms("row_key").isNull())
-    untimed.write.mode("overwrite").parquet(f"{out}/untimed")
-    return spark.read.parquet(f"{out}/requests").select(
-        "row_key", "app_id", "categories", "package", "device_id", "event_ms", "day"
-    )
+    untimed.write.mode("overwrite").parquet(f"{out}/untimed/{load}")
+    columns = ["row_key", "app_id", "categories", "package", "device_id", "event_ms", "day"]
+    stored = requests.select(*columns).schema
+    return spark.read.schema(stored).parquet(f"{out}/requests").select(*columns)
 
 
 def ingest_tanx_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The Tanx log ingested into a day-partitioned request table; untimed rows set aside."""
     path = table_path(folder, log_table(TANX.name))
-    return ingest_requests(spark, path, TANX, job_dir(spark, "ingest_tanx_requests", path))
+    return ingest_requests(spark, path, TANX, job_dir(spark, "tanx_request_loads", path))
 
 
 def ingest_amax_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The Amax log ingested into a day-partitioned request table; untimed rows set aside."""
     path = table_path(folder, log_table(AMAX.name))
-    return ingest_requests(spark, path, AMAX, job_dir(spark, "ingest_amax_requests", path))
+    return ingest_requests(spark, path, AMAX, job_dir(spark, "amax_request_loads", path))
 
 
 def time_first_rows(log: DataFrame) -> DataFrame:

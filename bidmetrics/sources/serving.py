@@ -36,7 +36,8 @@ ServingTarget = JdbcTarget | str
 def write_serving(rows: DataFrame, target: ServingTarget, mode: str = "overwrite") -> None:
     """Store serving rows in a JDBC table or, given a path, as Parquet."""
     if isinstance(target, JdbcTarget):
-        writer = rows.write.mode(mode).option("batchsize", str(target.batchsize))
+        # Replace rows, not the table, so that its indexes and grants stay.
+        writer = rows.write.mode(mode).option("truncate", "true").option("batchsize", str(target.batchsize))
         if target.num_partitions:
             writer = writer.option("numPartitions", str(target.num_partitions))
         writer.jdbc(target.url, target.table, properties=dict(target.properties))

@@ -61,3 +61,13 @@ def test_coverage_ignores_stray_days_at_both_ends_and_short_gaps(spark):
     rows += [(dt.date(1970, 1, 1), "app", 3), (dt.date(2026, 7, 22), "app", 2), (dt.date(2027, 1, 1), "app", 9)]
     daily = spark.createDataFrame(rows, "day DATE, app_id STRING, count BIGINT")
     assert coverage(daily) == (first, first + dt.timedelta(days=90))
+
+
+def test_every_app_is_forecast(spark):
+    # Made-up counts: a busy app, one seen on the first day only, and one seen on a stray day.
+    first = dt.date(2025, 11, 24)
+    rows = [(first + dt.timedelta(days=i), "busy", 100) for i in range(93)]
+    rows += [(first, "early", 3), (dt.date(1970, 1, 1), "stray", 2)]
+    daily = spark.createDataFrame(rows, "day DATE, app_id STRING, count BIGINT")
+    forecast = forecast_daily_requests(daily, horizon_days=7)
+    assert {(r.app_id, r["count"]) for r in forecast.groupBy("app_id").count().collect()} == {("busy", 7), ("early", 7), ("stray", 7)}

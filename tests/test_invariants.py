@@ -213,3 +213,48 @@ def test_period_estimates_from_stored_daily_sketches(spark, tmp_path):
     rolled = R.approx_period_active_devices_from(stored)
     direct = R.approx_period_active_devices(read_log(spark, path, TANX), TANX)
     assert sorted(map(tuple, rolled.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_shuffled_chains_are_one_cluster(spark):
+    import random
+
+    from bidmetrics.operators.identity import device_clusters
+
+    n = 250
+    names = [f"{i:04d}" for i in range(2 * n)]
+    random.Random(3).shuffle(names)
+    rows = [(names[2 * i], names[2 * i + 1]) for i in range(n)] + [(names[2 * i + 2], names[2 * i + 1]) for i in range(n - 1)]
+    log = spark.createDataFrame(rows, "did STRING, mac STRING")
+    out = device_clusters(log, {"did": "did", "mac": "mac"}).collect()
+    assert {(r.cluster_id, r.cluster_size) for r in out} == {("0000", 2 * n)}
+
+
+def _log_rows(spark, folder, *times):
+    # Made-up requests of one app, named by their time; a time of None gives a key without one.
+    rows = [(f"{i:032d}{'' if t is None else t}", "app", "game", "pkg", f"device{folder}{i}") for i, t in enumerate(times)]
+    path = str(folder)
+    spark.createDataFrame(rows, "row_key STRING, pid STRING, cg STRING, mpn STRING, mdid STRING").write.mode("overwrite").parquet(path)
+    return path
+
+
+def test_later_loads_add_to_earlier_days(spark, tmp_path):
+    day = 1764000000000
+    out = str(tmp_path / "out")
+    first = _log_rows(spark, tmp_path / "a", day, day + 1, None)
+    second = _log_rows(spark, tmp_path / "b", day + 2, day + 86400000, None)
+    assert tables.ingest_requests(spark, first, TANX, out).count() == 2
+    assert tables.ingest_requests(spark, second, TANX, out).count() == 4
+    assert spark.read.parquet(out + "/untimed").count() == 2
+    # The first log shrinks and is ingested again.
+    _log_rows(spark, tmp_path / "a", day)
+    assert tables.ingest_requests(spark, first, TANX, out).count() == 3
+
+
+def test_sketches_of_several_loads_are_merged(spark, tmp_path):
+    from bidmetrics.plans.reports import store_daily_sketches
+
+    day = 1764000000000
+    out = str(tmp_path / "out")
+    store_daily_sketches(spark, _log_rows(spark, tmp_path / "a", day, day + 1, day + 2), TANX, out)
+    stored = store_daily_sketches(spark, _log_rows(spark, tmp_path / "b", day + 3), TANX, out)
+    assert [r.n for r in stored.select(F.hll_sketch_estimate("sketch").alias("n")).collect()] == [4]
