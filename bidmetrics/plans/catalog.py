@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidmetrics.plans import identity, reports, tables, views
+from bidmetrics.plans import audience, identity, reports, tables, views
 from bidmetrics.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -78,6 +78,10 @@ BATCH_JOBS: dict[str, Job] = {
     "clustered_daily_active_devices_report": identity.clustered_daily_active_devices_report,
     "daily_requests_forecast": views.daily_requests_forecast,
     "app_category_prediction": views.app_category_prediction,
+    "weekly_device_retention": audience.weekly_device_retention,
+    "campaign_window_reach": audience.campaign_window_reach,
+    "approx_period_from_stored_sketches": audience.approx_period_from_stored_sketches,
+    "audit_stored_reports": audience.audit_stored_reports,
 }
 
 STREAMING_JOBS: dict[str, Job] = {

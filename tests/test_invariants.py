@@ -258,3 +258,14 @@ def test_sketches_of_several_loads_are_merged(spark, tmp_path):
     store_daily_sketches(spark, _log_rows(spark, tmp_path / "a", day, day + 1, day + 2), TANX, out)
     stored = store_daily_sketches(spark, _log_rows(spark, tmp_path / "b", day + 3), TANX, out)
     assert [r.n for r in stored.select(F.hll_sketch_estimate("sketch").alias("n")).collect()] == [4]
+
+
+def test_periods_from_stored_sketches_stay_close(spark):
+    from bidmetrics.plans.audience import approx_period_from_stored_sketches
+
+    path = data_folder(FOLDER)
+    exact = views.unified_period_active_devices(spark, path).withColumnRenamed("count", "exact")
+    keys = ["feed", "period_start", "grain", "app_id"]
+    both = approx_period_from_stored_sketches(spark, path).join(exact, keys, "full_outer")
+    off = F.abs(F.col("count") - F.col("exact")) > F.greatest(F.lit(1.0), 0.1 * F.col("exact"))
+    assert both.where(F.col("count").isNull() | F.col("exact").isNull() | off).count() == 0
