@@ -7,13 +7,15 @@ fields, strips U+0000..U+0020 from each field and types times and counts.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bidmetrics.functions.calendar import DEFAULT_TZ, local_midnight_ms
 from bidmetrics.functions.keys import parse_long, strip_control
+from bidmetrics.session import stored_in_checkpoints
 
 KEY_SEPARATOR = ";"
 
@@ -57,13 +59,6 @@ def bad_key_fields(layout: KeyLayout) -> Column:
     return F.count_if(bad)
 
 
-def check_key_fields(report: DataFrame, layout: KeyLayout) -> None:
-    """Raise ``KeyFieldError`` when any text field of the report contains ``;``."""
-    offending = report.agg(bad_key_fields(layout).alias("n")).first()["n"]
-    if offending:
-        raise KeyFieldError(f"{offending} {layout.name} report rows have a field containing ';'")
-
-
 def to_keyed(report: DataFrame, layout: KeyLayout, tz: str = DEFAULT_TZ, count: str = "count") -> DataFrame:
     """``row_key, count`` rows: fields joined by ``;`` and the count as decimal text."""
     parts = [F.coalesce(p, F.lit("")) for p in layout.key_parts(tz)]
@@ -77,9 +72,15 @@ def write_keyed(
     report: DataFrame, layout: KeyLayout, path: str, mode: str = "overwrite", tz: str = DEFAULT_TZ
 ) -> DataFrame:
     """Validate and store a report keyed. ``overwrite`` replaces, so a re-run never adds to counts;
-    ``ignore`` leaves an existing table. Returns the keyed rows as written."""
-    check_key_fields(report, layout)
-    keyed = to_keyed(report, layout, tz)
+    ``ignore`` leaves an existing table. Returns the keyed rows as written.
+
+    The report is computed once, into the checkpoint folder, and checked on the way; a refused report
+    leaves the table at ``path`` as it was."""
+    check = Observation(f"key_fields_{uuid.uuid4().hex[:8]}")
+    staged = stored_in_checkpoints(report.observe(check, bad_key_fields(layout).alias("bad")), f"keyed-{layout.name}")
+    if check.get["bad"]:
+        raise KeyFieldError(f"{check.get['bad']} {layout.name} report rows have a field containing ';'")
+    keyed = to_keyed(staged, layout, tz)
     keyed.write.mode(mode).parquet(path)
     return keyed.sparkSession.read.parquet(path)
 

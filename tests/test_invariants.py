@@ -269,3 +269,14 @@ def test_periods_from_stored_sketches_stay_close(spark):
     both = approx_period_from_stored_sketches(spark, path).join(exact, keys, "full_outer")
     off = F.abs(F.col("count") - F.col("exact")) > F.greatest(F.lit(1.0), 0.1 * F.col("exact"))
     assert both.where(F.col("count").isNull() | F.col("exact").isNull() | off).count() == 0
+
+
+def test_refused_keyed_report_leaves_the_old_table(spark, tmp_path):
+    from bidmetrics.sources.keyed import CATEGORY_LAYOUT, KeyFieldError, write_keyed
+
+    # Made-up report rows; the second report has a field that holds the separator.
+    fields, path = "app_id STRING, category STRING, package STRING, count BIGINT", str(tmp_path / "keyed")
+    write_keyed(spark.createDataFrame([("a", "b", "c", 1)], fields), CATEGORY_LAYOUT, path)
+    with pytest.raises(KeyFieldError):
+        write_keyed(spark.createDataFrame([("a", "b;", "c", 2)], fields), CATEGORY_LAYOUT, path)
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [("a;b;c", "1")]
