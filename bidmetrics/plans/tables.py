@@ -27,6 +27,7 @@ from bidmetrics.sources.keyed import (
     write_keyed,
 )
 from bidmetrics.sources.serving import (
+    ServingTarget,
     keyed_category_serving_rows,
     keyed_daily_serving_rows,
     keyed_period_serving_rows,
@@ -165,25 +166,41 @@ def read_keyed_period_report(spark: SparkSession, folder: str) -> DataFrame:
     return read_keyed(read_table(spark, folder, "period_report_rows"), PERIOD_LAYOUT)
 
 
-def export_category_report_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Serving rows ``appId, catcode, apppackage`` of the stored keyed category report."""
+def export_category_report_rows(
+    spark: SparkSession, folder: str, target: ServingTarget | None = None, mode: str = "overwrite"
+) -> DataFrame:
+    """Serving rows ``appId, catcode, apppackage`` of the stored keyed category report.
+
+    They go to ``target``, a database table or a path, by default to a Parquet folder of the job.
+    """
     name = "category_report_rows"
     rows = keyed_category_serving_rows(read_table(spark, folder, name))
     out = job_dir(spark, "export_category_report_rows", table_path(folder, name)) + "/serving"
-    write_serving(rows, out, "overwrite")
-    return spark.read.parquet(out)
+    write_serving(rows, target or out, mode)
+    return rows if target else spark.read.parquet(out)
 
 
-def export_daily_report_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Serving rows ``appId, time, count`` of the stored keyed daily report."""
+def export_daily_report_rows(
+    spark: SparkSession, folder: str, target: ServingTarget | None = None, mode: str = "overwrite"
+) -> DataFrame:
+    """Serving rows ``appId, time, count`` of the stored keyed daily report.
+
+    They go to ``target``, a database table or a path, by default to a Parquet folder of the job.
+    """
     name = "daily_report_rows"
     rows = keyed_daily_serving_rows(read_table(spark, folder, name))
     out = job_dir(spark, "export_daily_report_rows", table_path(folder, name)) + "/serving"
-    write_serving(rows, out, "overwrite")
-    return spark.read.parquet(out)
+    write_serving(rows, target or out, mode)
+    return rows if target else spark.read.parquet(out)
 
 
-def export_period_report_by_grain(spark: SparkSession, folder: str) -> DataFrame:
+def export_period_report_by_grain(
+    spark: SparkSession,
+    folder: str,
+    month_target: ServingTarget | None = None,
+    week_target: ServingTarget | None = None,
+    mode: str = "overwrite",
+) -> DataFrame:
     """Rows of the stored keyed period report for a month and a week serving table.
 
     The rows are staged once with their ``target``; the two serving tables are written from the
@@ -192,7 +209,7 @@ def export_period_report_by_grain(spark: SparkSession, folder: str) -> DataFrame
     name = "period_report_rows"
     out = job_dir(spark, "export_period_report_by_grain", table_path(folder, name))
     staged = _store(keyed_period_serving_rows(read_table(spark, folder, name)), out + "/staged")
-    write_serving_by_grain(staged, out + "/serving_month", out + "/serving_week", "overwrite")
+    write_serving_by_grain(staged, month_target or out + "/serving_month", week_target or out + "/serving_week", mode)
     return staged
 
 

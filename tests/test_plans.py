@@ -56,3 +56,20 @@ def test_results_ignore_session_time_zone(spark, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
     assert results[0] == results[1] == results[2]
+
+
+def test_stored_reports_go_to_a_database_and_are_replaced(spark):
+    from bidmetrics.plans import tables
+    from bidmetrics.sources.serving import JdbcTarget
+
+    url, driver = "jdbc:derby:memory:stored_reports;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    path = data_folder("sf0.001")
+    for _ in range(2):  # a second replacing run leaves the same rows
+        tables.export_daily_report_rows(spark, path, JdbcTarget(url, "DAILY", driver))
+        tables.export_period_report_by_grain(spark, path, JdbcTarget(url, "MONTHLY", driver), JdbcTarget(url, "WEEKLY", driver))
+
+    def count(table):
+        return spark.read.jdbc(url, table, properties=driver).count()
+
+    assert count("DAILY") == spark.read.parquet(path + "/daily_report_rows.parquet").count()
+    assert count("MONTHLY") + count("WEEKLY") == spark.read.parquet(path + "/period_report_rows.parquet").count()
