@@ -48,6 +48,7 @@ TREES = 24
 LABEL = 10  # minhashes in a full label
 FAMILY_LIKENESS = 0.5  # share of equal minhashes that joins neighbours into a family
 BLOCK_WORDS = 600_000  # words of a family that one side of a comparison holds
+BLOCK_TEXTS = 2_000  # texts of a family that one side holds, as two sides make a table of all with all
 
 _FACTORS = mixed(np.arange(1001, 1001 + HASHES, dtype=np.uint64)) | np.uint64(1)
 _TREE_HASHES = np.stack([np.random.default_rng(tree).permutation(HASHES)[:LABEL] for tree in range(TREES)])
@@ -103,9 +104,17 @@ def _signed(length: int):
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of texts next to each other, or next but one, in a sorted tree with a shared beginning."""
+    """Pairs of texts next to each other, or next but one, in a sorted tree with a shared beginning.
+
+    The first two leaves and the last two have neighbours outside the range that a task reads. They are given
+    as rows of their own, with a label and without a partner.
+    """
+    names = ["a", "b", "label"]
     last = [np.zeros(0, np.int64), np.zeros(0, np.int64)]
+    first = last
     for batch in batches:
+        if len(first[0]) < 2:
+            first = [np.append(old, batch.column(i).to_numpy()[:2])[:2] for i, old in enumerate(first)]
         label, mark = (np.concatenate([old, batch.column(i).to_numpy()]) for i, old in enumerate(last))
         shared = label.view(np.uint64) >> np.uint64(24)
         pairs = [np.zeros((0, 2), np.int64)]
@@ -113,8 +122,10 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             same = (shared[apart:] == shared[:-apart]) & (mark[apart:] != mark[:-apart])
             pairs.append(np.stack([mark[:-apart][same], mark[apart:][same]], axis=1))
         both = np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1]), pa.nulls(len(both), pa.int64())], names)
         last = [label[-2:], mark[-2:]]
+    label, mark = (np.concatenate(ends) for ends in zip(first, last))
+    yield pa.RecordBatch.from_arrays([pa.array(mark), pa.nulls(len(mark), pa.int64()), pa.array(label)], names)
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,10 +220,14 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, recall
     distinct = cut_lineage(signed.join(nodes.select("mark", "key"), ["mark", "key"]).select("mark", "signature", "labels"))
 
     leaves = distinct.select(F.explode("labels").alias("label"), "mark")
-    pairs = (
+    neighbours = cut_lineage(
         leaves.repartitionByRange(shuffled, "label", "mark").sortWithinPartitions("label", "mark")
-        .mapInArrow(_neighbours, "a bigint, b bigint").distinct()
+        .mapInArrow(_neighbours, "a bigint, b bigint, label bigint").distinct()
     )
+    # Where two ranges meet: four leaves of each range, so one task takes them all.
+    edges = neighbours.where("b IS NULL").select("label", F.col("a").alias("mark"))
+    across = edges.repartition(1).sortWithinPartitions("label", "mark").mapInArrow(_neighbours, "a bigint, b bigint, label bigint")
+    pairs = neighbours.unionByName(across).where("b IS NOT NULL").select("a", "b").distinct()
     signatures = distinct.select("mark", "signature")
     close = (
         pairs.join(signatures.toDF("a", "left"), "a").join(signatures.toDF("b", "right"), "b")
@@ -221,7 +236,8 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, recall
     families = cut_lineage(component_labels(close).toDF("mark", "family"))
 
     members = families.join(nodes, "mark")
-    blocks = members.groupBy("family").agg(F.ceil(F.sum("n_words") / BLOCK_WORDS).cast("int").alias("blocks"))
+    sides = F.greatest(F.sum("n_words") / BLOCK_WORDS, F.count(F.lit(1)) / BLOCK_TEXTS)
+    blocks = members.groupBy("family").agg(F.ceil(sides).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("mark"), F.col("blocks")).cast("int")
     dealt = (
         members.join(blocks, "family")

@@ -93,8 +93,8 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-@pytest.mark.parametrize("block_words", [near_duplicates.BLOCK_WORDS, 400])
-def test_near_duplicates_match_brute_force(spark, monkeypatch, block_words):
+@pytest.mark.parametrize("limit, value", [("BLOCK_WORDS", near_duplicates.BLOCK_WORDS), ("BLOCK_WORDS", 400), ("BLOCK_TEXTS", 7)])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, limit, value):
     # Made-up texts: one large family of near copies with a few changed words each, and unrelated ones.
     rng = random.Random(9)
     base = [f"w{rng.randint(0, 999)}" for _ in range(120)]
@@ -104,7 +104,7 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, block_words):
         for _ in range(rng.randint(0, 3)):
             words[rng.randrange(120)] = "changed"
         rows.append((i, " ".join(words)))
-    monkeypatch.setattr(near_duplicates, "BLOCK_WORDS", block_words)
+    monkeypatch.setattr(near_duplicates, limit, value)
     found = by_id(near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")))
     sets = [shingles(t) for _, t in rows]
     for i, own in enumerate(sets):
@@ -112,6 +112,17 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, block_words):
         assert found[i].n_links == near
 
 
+def test_leaves_of_a_tree_meet_across_ranges(spark):
+    # Six leaves that share a beginning, sorted into ranges of one or two leaves each.
+    leaves = spark.createDataFrame([(i, 100 + i) for i in range(6)], "label BIGINT, mark BIGINT")
+    fields = "a BIGINT, b BIGINT, label BIGINT"
+    ranges = leaves.repartitionByRange(4, "label").sortWithinPartitions("label")
+    edges = ranges.mapInArrow(near_duplicates._neighbours, fields).where("b IS NULL").selectExpr("label", "a AS mark").distinct()
+    across = edges.repartition(1).sortWithinPartitions("label").mapInArrow(near_duplicates._neighbours, fields)
+    found = {(r.a, r.b) for r in across.where("b IS NOT NULL").collect()}
+    assert found == {(100 + i, 100 + j) for i in range(6) for j in (i + 1, i + 2) if j < 6}
+
+
 def test_fuzzy_passage_is_found(spark):
     # Made-up texts: 80 words shared with every 15th changed, around them words of their own.
     shared = [f"common{i * 7 % 101}" for i in range(80)]
