@@ -11,10 +11,9 @@ A job writes, under its output folder ``out``:
 Every write uses ``overwrite`` by default, so a restarted job leaves the same tables. Any failure
 raises and fails the job.
 
-``run_all_reports`` runs the five reports of a feed from one scan of the log: the scan is reduced to
-a pre-aggregated fact table grouped on the raw columns and the two day columns, which every report
-can be derived from, and the distinct device-day table is stored once and shared by the three device
-reports. The five reports are then written together, partitioned by report.
+``run_all_reports`` runs the five reports of a feed from one scan of the log. Each request becomes a few
+narrow rows, one for each thing that is counted, so categories and packages never travel together with
+devices. One shuffle counts them; the five reports are then written together, partitioned by report.
 """
 
 from __future__ import annotations
@@ -33,6 +32,7 @@ from bidmetrics.sources.feeds import AMAX, TANX, Feed, read_log
 from bidmetrics.sources.keyed import (
     CATEGORY_LAYOUT,
     DAILY_LAYOUT,
+    KEY_SEPARATOR,
     PERIOD_LAYOUT,
     KeyFieldError,
     KeyLayout,
@@ -46,7 +46,7 @@ from bidmetrics.sources.serving import (
     write_serving,
 )
 from bidmetrics.sources.tables import log_table, table_path
-from bidmetrics.session import job_dir, source_tag
+from bidmetrics.session import job_dir, source_tag, stored_in_checkpoints
 
 Compute = Callable[[DataFrame, Feed, str], DataFrame]
 
@@ -148,17 +148,17 @@ def store_and_export(
 ) -> DataFrame:
     """Store a computed report typed and keyed, export its serving rows, return the stored report.
 
-    Key fields are checked for ``;`` while the typed report is written (an observed metric, not a
-    separate pass); the keyed table is only written when none has one.
+    The report is computed once, into the checkpoint folder, and its key fields are checked for ``;`` on the
+    way (an observed metric, not a separate pass). A refused report leaves all earlier tables as they were.
     """
     check = Observation(f"{spec.name}_key_fields_{uuid.uuid4().hex}")
     typed = report.select(*spec.columns).observe(check, bad_key_fields(spec.layout).alias("bad"))
-    typed.write.mode(mode).parquet(f"{out}/report")
+    staged = stored_in_checkpoints(typed, f"report-{spec.name}")
     if check.get["bad"]:
         raise KeyFieldError(f"{check.get['bad']} {spec.name} rows have a key field containing ';'")
-    stored = report.sparkSession.read.parquet(f"{out}/report")
-    to_keyed(stored, spec.layout, tz).write.mode(mode).parquet(f"{out}/keyed")
-    export_report(stored, spec, targets or serving_targets(spec, out), mode, tz)
+    stored = _store(staged, f"{out}/report", mode)
+    to_keyed(staged, spec.layout, tz).write.mode(mode).parquet(f"{out}/keyed")
+    export_report(staged, spec, targets or serving_targets(spec, out), mode, tz)
     return stored
 
 
@@ -182,64 +182,56 @@ def run_report(
 # ---------------------------------------------------------------------------------------------------
 
 
-def request_facts(log: DataFrame, feed: Feed, tz: str = DEFAULT_TZ) -> DataFrame:
-    """The log grouped on its raw value columns and both day columns, with the request count ``n``.
+def request_counts(log: DataFrame, feed: Feed, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Everything the five reports count, from one scan: ``part, day, app_id, category, package, device_id, n``.
 
-    ``day`` comes from the strict key suffix and ``loose_day`` from the suffix stripped of control
-    characters (NULL when unusable). Raw columns keep NULL apart from ``''``, so each report's
-    own row filter still applies. Partial aggregation runs before the shuffle.
+    A request gives one narrow row for its day (part ``request``), one for its device's day (``device``)
+    and one for each category item (``category``), each with only the columns that its reports group by.
+    Partial counts are made before the shuffle. ``request`` days come from the key suffix stripped of control
+    characters, ``device`` days from the strict suffix.
     """
-    values = list(feed.value_columns)
+    items = F.when(feed.category_columns_present(), F.split(F.col(feed.categories), R.CATEGORY_SEPARATOR, -1))
+    none = F.lit(None).cast("string")
     rows = log.select(
-        *values,
-        local_day(event_ms("row_key"), tz).alias("day"),
+        F.col(feed.app).isNotNull().alias("has_app"),
+        F.coalesce(F.col(feed.app), F.lit("")).alias("app_id"),
+        F.coalesce(F.col(feed.package), F.lit("")).alias("package"),
+        F.when(feed.device_columns_present(), feed.device()).alias("device_id"),
+        local_day(event_ms("row_key"), tz).alias("strict_day"),
         local_day(event_ms("row_key", strip=True), tz).alias("loose_day"),
+        # The first two places stand for the request and its device, the others for its categories.
+        F.concat(F.array(none, none), F.coalesce(items, F.array().cast("array<string>"))).alias("items"),
+    ).select("*", F.posexplode("items").alias("place", "category"))
+    is_request, is_device = F.col("place") == 0, F.col("place") == 1
+    counted = (
+        F.when(is_request, F.col("has_app") & F.col("loose_day").isNotNull())
+        .when(is_device, F.col("device_id").isNotNull() & F.col("strict_day").isNotNull())
+        .otherwise(strip_control("category") != F.lit(""))
     )
-    return rows.groupBy(*values, "day", "loose_day").agg(F.count(F.lit(1)).alias("n"))
-
-
-def reports_from_facts(facts: DataFrame, feed: Feed, device_days: DataFrame) -> dict[str, DataFrame]:
-    """The five reports from a fact table and its stored distinct device-day table."""
-    app = F.coalesce(F.col(feed.app), F.lit(""))
-    package = F.coalesce(F.col(feed.package), F.lit(""))
-    items = (
-        facts.where(feed.category_columns_present())
-        .select(
-            app.alias("app_id"),
-            package.alias("package"),
-            "n",
-            F.explode(F.split(F.col(feed.categories), R.CATEGORY_SEPARATOR, -1)).alias("category"),
-        )
-        .where(strip_control("category") != F.lit(""))
-    )
-    category = items.groupBy("app_id", "category", "package").agg(F.sum("n").alias("count"))
-    daily_requests = (
-        facts.where(F.col(feed.app).isNotNull() & F.col("loose_day").isNotNull())
-        .groupBy(F.col("loose_day").alias("day"), F.col(feed.app).alias("app_id"))
-        .agg(F.sum("n").alias("count"))
+    narrow = rows.where(counted).select(
+        F.when(is_request, "request").when(is_device, "device").otherwise("category").alias("part"),
+        F.when(is_request, F.col("loose_day")).when(is_device, F.col("strict_day")).alias("day"),
+        "app_id",
+        "category",
+        F.when(F.col("place") > 1, F.col("package")).alias("package"),
+        F.when(is_device, F.col("device_id")).alias("device_id"),
     )
+    return narrow.groupBy(*narrow.columns).agg(F.count(F.lit(1)).alias("n"))
+
+
+def reports_from_counts(counts: DataFrame) -> dict[str, DataFrame]:
+    """The five reports from the stored rows of ``request_counts``."""
+    device_days = counts.where("part = 'device'").select("day", "app_id", "device_id")
+    count = F.col("n").alias("count")
     return {
-        APP_CATEGORY.name: category,
-        DAILY_REQUESTS.name: daily_requests,
+        APP_CATEGORY.name: counts.where("part = 'category'").select("app_id", "category", "package", count),
+        DAILY_REQUESTS.name: counts.where("part = 'request'").select("day", "app_id", count),
         DAILY_ACTIVE_DEVICES.name: R.daily_active_devices_from(device_days),
         PERIOD_ACTIVE_DEVICES.name: R.period_active_devices_from(device_days),
         PERIOD_DEVICE_DAYS.name: R.period_device_days_from(device_days),
     }
 
 
-def device_days_from_facts(facts: DataFrame, feed: Feed) -> DataFrame:
-    """Distinct ``(day, app_id, device_id)`` from a fact table."""
-    return (
-        facts.where(feed.device_columns_present() & F.col("day").isNotNull())
-        .select(
-            "day",
-            F.coalesce(F.col(feed.app), F.lit("")).alias("app_id"),
-            feed.device().alias("device_id"),
-        )
-        .distinct()
-    )
-
-
 def as_all_reports_rows(name: str, report: DataFrame) -> DataFrame:
     """A report in the common layout of ``run_all_reports``' output."""
     cols = set(report.columns)
@@ -282,8 +274,9 @@ def run_all_reports(
 ) -> DataFrame:
     """Run the five reports of a feed from one scan of its log, storing and exporting each.
 
-    The log is scanned once into ``_facts`` and the distinct device-day table is stored once in
-    ``_device_days``. The five reports are then written together: typed rows to ``reports``, keyed
+    The scan is stored as narrow counts in the checkpoint folder and checked for ``;`` in key fields on the
+    way, so refused reports leave all earlier tables as they were. The five reports are then written
+    together: typed rows to ``reports``, keyed
     rows to ``keyed`` and timed serving rows to ``serving``, each partitioned by ``report`` (and the
     serving rows by ``target``, ``day``, ``week`` or ``month``), plus category serving rows to
     ``serving_category``. Each report's tables are its partition folders, e.g. ``keyed/report=
@@ -293,21 +286,21 @@ def run_all_reports(
     Returns the stored reports in the layout of ``ALL_REPORTS_COLUMNS``. Period device-days equal the
     sum of daily active devices over the period's days.
     """
-    facts = _store(request_facts(read_log(spark, log_path, feed), feed, tz), f"{out}/_facts")
-    device_days = _store(device_days_from_facts(facts, feed), f"{out}/_device_days")
-    computed = reports_from_facts(facts, feed, device_days)
-    rows = as_all_reports_rows(REPORTS[0].name, computed[REPORTS[0].name])
-    for spec in REPORTS[1:]:
-        rows = rows.unionByName(as_all_reports_rows(spec.name, computed[spec.name]))
+    counts = request_counts(read_log(spark, log_path, feed), feed, tz)
     bad = F.lit(False)
-    for field in ("app_id", "category", "package", "grain"):
-        bad = bad | F.coalesce(F.col(field).contains(";"), F.lit(False))
+    for field in ("app_id", "category", "package"):
+        bad = bad | F.coalesce(F.col(field).contains(KEY_SEPARATOR), F.lit(False))
     check = Observation(f"all_reports_key_fields_{uuid.uuid4().hex}")
-    rows.observe(check, F.count_if(bad).alias("bad")).write.mode(mode).partitionBy("report").parquet(
-        f"{out}/reports"
+    stored_counts = stored_in_checkpoints(
+        counts.observe(check, F.count_if(bad).alias("bad")), f"{feed.name}-request-counts", partition_by=("part",)
     )
     if check.get["bad"]:
-        raise KeyFieldError(f"{check.get['bad']} report rows have a key field containing ';'")
+        raise KeyFieldError(f"{check.get['bad']} counted rows have a key field containing ';'")
+    computed = reports_from_counts(stored_counts)
+    rows = as_all_reports_rows(REPORTS[0].name, computed[REPORTS[0].name])
+    for spec in REPORTS[1:]:
+        rows = rows.unionByName(as_all_reports_rows(spec.name, computed[spec.name]))
+    rows.write.mode(mode).partitionBy("report").parquet(f"{out}/reports")
     stored = spark.read.parquet(f"{out}/reports").select(*ALL_REPORTS_COLUMNS)
 
     keyed = None

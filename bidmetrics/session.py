@@ -64,14 +64,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stored_in_checkpoints(df: DataFrame, name: str) -> DataFrame:
+def stored_in_checkpoints(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as a Parquet table in a new folder under the checkpoint folder and read it back.
 
     Unlike ``checkpoint()``, this is a DataFrame write, so observed metrics attached to ``df`` are
     collected by the same job.
     """
     path = f"{checkpoint_root(df.sparkSession)}/tables/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

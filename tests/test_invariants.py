@@ -280,3 +280,29 @@ def test_refused_keyed_report_leaves_the_old_table(spark, tmp_path):
     with pytest.raises(KeyFieldError):
         write_keyed(spark.createDataFrame([("a", "b;", "c", 2)], fields), CATEGORY_LAYOUT, path)
     assert [tuple(r) for r in spark.read.parquet(path).collect()] == [("a;b;c", "1")]
+
+
+@pytest.mark.parametrize("all_at_once", [False, True])
+def test_refused_reports_leave_earlier_tables(spark, tmp_path, all_at_once):
+    from bidmetrics.plans.reports import APP_CATEGORY, run_all_reports, run_report
+    from bidmetrics.sources.keyed import KeyFieldError
+
+    def run(package):
+        # A made-up request of a valid key.
+        log = str(tmp_path / f"log{len(package)}")
+        row = ("0" * 32 + "1764000000000", "app", "games", package, "device")
+        spark.createDataFrame([row], TANX.schema).write.parquet(log)
+        return run_all_reports(spark, log, TANX, out) if all_at_once else run_report(spark, log, TANX, APP_CATEGORY, out)
+
+    out = str(tmp_path / "out")
+    stored = [r.asDict() for r in run("pack").collect()]
+    keyed = spark.read.parquet(f"{out}/keyed").count()
+    with pytest.raises(KeyFieldError):
+        run("pack;age")
+    table = f"{out}/reports" if all_at_once else f"{out}/report"
+    assert spark.read.parquet(table).count() == len(stored)
+    assert spark.read.parquet(table).where("package = 'pack'").count() == 1
+    assert spark.read.parquet(f"{out}/keyed").count() == keyed
+    if not all_at_once:
+        assert [(r.row_key, r["count"]) for r in spark.read.parquet(f"{out}/keyed").collect()] == [("app;games;pack", "1")]
+        assert spark.read.parquet(f"{out}/serving").count() == 1
