@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from bidmetrics.functions.calendar import DEFAULT_TZ, month_start, week_start
 from bidmetrics.functions.keys import strip_control
+from bidmetrics.session import keep_sketches_hashed
 from bidmetrics.sources.feeds import Feed, with_event_time
 
 # U+0001 separates the items of a category list.
@@ -202,8 +203,8 @@ def daily_active_devices_in_window(
 # rescanning requests, and device-days add up daily estimates, which is exact arithmetic on
 # estimates because device-days are additive over days.
 #
-# Sketch aggregation is object based: raise spark.sql.objectHashAggregate.sortBased.fallbackThreshold
-# above the number of (day, app) groups a task sees, or Spark sorts rows once a task passes 128 groups.
+# Sketch aggregation is object based, and Spark sorts all rows once a task passes 128 groups by default. The
+# functions below raise that limit in the session, unless it names one (session.keep_sketches_hashed).
 # ---------------------------------------------------------------------------------------------------
 
 # log2 of the sketch's register count; 12 keeps the relative standard error at 1.6 %.
@@ -217,6 +218,7 @@ def daily_device_sketches(
 
     Devices are hashed to 64 bits first so that the empty device ``''`` is counted like any other.
     """
+    keep_sketches_hashed(log.sparkSession)
     return (
         device_rows(log, feed, tz)
         .groupBy(*DAY_KEY)

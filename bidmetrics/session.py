@@ -17,6 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "bidmetrics.output.dir"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
+SKETCH_GROUPS_CONF = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+SKETCH_GROUPS = "65536"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def output_root(spark: SparkSession) -> str:
@@ -38,6 +42,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def set_unless_named(spark: SparkSession, key: str, value: str) -> None:
+    """Set a session setting that a job depends on for speed, unless the session names a value itself."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
+
+
+def keep_sketches_hashed(spark: SparkSession) -> None:
+    """Let sketch aggregates keep many groups per task in memory before they sort every row.
+
+    65536 groups take about 200 MB of sketches at lg_k 12; Spark's own limit is 128 groups.
+    """
+    set_unless_named(spark, SKETCH_GROUPS_CONF, SKETCH_GROUPS)
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Hold streaming state in RocksDB, as distinct devices outgrow an executor's memory."""
+    set_unless_named(spark, STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+
+
 def source_tag(*paths: str) -> str:
     """Short stable tag naming a set of input paths, so outputs of different inputs never mix."""
     digest = hashlib.sha1("\n".join(paths).encode("utf-8")).hexdigest()
@@ -92,7 +115,5 @@ def recommended_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
-        # Sketch aggregates keep per-group objects; sort only beyond 65536 groups per task
-        # (about 200 MB of sketches at lg_k 12) instead of beyond 128.
-        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
+        SKETCH_GROUPS_CONF: SKETCH_GROUPS,
     }

@@ -3,7 +3,6 @@
 Streams read log files as they land, in file order. No watermark is set, because late rows - some
 arrive days after later events - must update the bucket of their own event time and are never
 dropped; aggregation and deduplication state lives in the state store under the job's checkpoint,
-which also records progress, so a restart after a stop neither loses nor double-counts rows. For
-large state, run with the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``).
+which also records progress, so a restart after a stop neither loses nor double-counts rows. State
+is kept in RocksDB unless the session names another state store.
 """

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from bidmetrics.session import job_dir, stream_checkpoint
+from bidmetrics.session import job_dir, keep_state_on_disk, stream_checkpoint
 
 
 def _is_single_file(spark: SparkSession, path: str) -> bool:
@@ -48,6 +48,12 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return True if fs is None else bool(fs.exists(hadoop_path))
 
 
+def _has_partitions(spark: SparkSession, path: str, column: str) -> bool:
+    """True when the table at ``path`` has a folder for some value of its partition column."""
+    fs, pattern = _file_system(spark, f"{path.rstrip('/')}/{column}=*")
+    return True if fs is None else len(fs.globStatus(pattern) or []) > 0
+
+
 def _read_marker(spark: SparkSession, path: str) -> str | None:
     fs, hadoop_path = _file_system(spark, path)
     if fs is None:
@@ -142,17 +148,12 @@ class ChangelogTable:
 
     def exists(self, spark: SparkSession) -> bool:
         """True once at least one batch has been written."""
-        try:
-            spark.read.parquet(self.path)
-        except AnalysisException:
-            return False
-        return True
+        return _has_partitions(spark, self.path, "batch_id")
 
     def _latest_snapshot(self, spark: SparkSession) -> tuple[DataFrame | None, int | None]:
-        try:
-            snapshots = spark.read.parquet(self.snapshots_path)
-        except AnalysisException:
+        if not _has_partitions(spark, self.snapshots_path, "upto"):
             return None, None
+        snapshots = spark.read.parquet(self.snapshots_path)
         upto = snapshots.agg(F.max("upto")).first()[0]
         if upto is None:
             return None, None
@@ -195,18 +196,20 @@ class ChangelogTable:
 
 
 def run_update_stream(
-    aggregated: DataFrame, sink: ChangelogTable, checkpoint: str, name: str | None = None
+    aggregated: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str
 ) -> StreamingQuery:
-    """Run an update-mode aggregation into a changelog sink until the available input is consumed."""
-    writer = (
+    """Run an update-mode aggregation until the available input is consumed, handing on each batch's changes.
+
+    State is kept on disk unless the session names a state store.
+    """
+    keep_state_on_disk(aggregated.sparkSession)
+    query = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(sink.write_batch)
+        .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
+        .start()
     )
-    if name:
-        writer = writer.queryName(name)
-    query = writer.start()
     query.awaitTermination()
     return query
 

@@ -33,6 +33,9 @@ LOG_COLUMNS = TANX.stored_columns
 # Files per micro-batch: a large backlog is worked off in bounded batches.
 MAX_FILES_PER_TRIGGER = 1000
 
+# Tasks that a micro-batch's rows of one day are dealt to, which is also how many files they make.
+TASKS_PER_DAY = 16
+
 # A changelog sink is compacted into a snapshot once this many batches follow the last one.
 COMPACT_AFTER_BATCHES = 32
 
@@ -47,7 +50,7 @@ def _run_report_stream(
 ) -> DataFrame:
     out, progress = stream_locations(spark, job, *inputs)
     sink = ChangelogTable(out + "/changes", key)
-    run_update_stream(aggregated, sink, progress)
+    run_update_stream(aggregated, sink.write_batch, progress)
     if not sink.exists(spark):
         return spark.createDataFrame([], aggregated.schema)
     if sink.batches_since_snapshot(spark) >= COMPACT_AFTER_BATCHES:
@@ -110,14 +113,7 @@ def stream_tanx_daily_requests(spark: SparkSession, folder: str, tz: str = DEFAU
         keyed.write_batch(to_keyed(batch, DAILY_LAYOUT, tz), batch_id)
         batch.unpersist()
 
-    (
-        aggregated.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", progress)
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    run_update_stream(aggregated, write_batch, progress)
     if not typed.exists(spark):
         return spark.createDataFrame([], aggregated.schema)
     if typed.batches_since_snapshot(spark) >= COMPACT_AFTER_BATCHES:
@@ -224,7 +220,8 @@ def stream_unified_requests(spark: SparkSession, folder: str, tz: str = DEFAULT_
         parts.append(timed.select(F.lit(feed.name).alias("feed"), *UNIFIED_STREAM_COLUMNS[1:]))
     root, progress = stream_locations(spark, job, *paths)
     out = root + "/requests"
-    unified = parts[0].unionByName(parts[1])
+    # Rows of a day meet in a few tasks, so files follow days and not tasks times days.
+    unified = parts[0].unionByName(parts[1]).repartition("day", F.pmod(F.xxhash64("row_key"), F.lit(TASKS_PER_DAY)))
     run_append_stream(unified, out, progress, ("day",))
     return spark.read.schema(unified.schema).parquet(out).select(*UNIFIED_STREAM_COLUMNS)
 

@@ -37,7 +37,7 @@ def test_files_arriving_in_turn_with_late_rows(spark, tmp_path):
     for i, part in enumerate([early, late]):
         part.coalesce(1).write.parquet(os.path.join(landing, f"part-{i}"))
         stream = read_stream(spark, landing + "/*", TANX.schema)
-        run_update_stream(S.streaming_period_device_days(stream, TANX), sink, checkpoint)
+        run_update_stream(S.streaming_period_device_days(stream, TANX), sink.write_batch, checkpoint)
     got = rows(sink.current(spark, ["period_start", "grain", "app_id", "count"]))
     assert got == rows(R.period_device_days(log, TANX))
 
@@ -74,9 +74,9 @@ def test_crash_after_writing_a_batch_is_repaired_on_restart(spark, tmp_path):
         )
 
     with pytest.raises(Exception):
-        run_update_stream(stream(), CrashAfterSecondBatch(sink_path, R.DAY_KEY), checkpoint)
+        run_update_stream(stream(), CrashAfterSecondBatch(sink_path, R.DAY_KEY).write_batch, checkpoint)
     sink = ChangelogTable(sink_path, R.DAY_KEY)
-    run_update_stream(stream(), sink, checkpoint)
+    run_update_stream(stream(), sink.write_batch, checkpoint)
     got = rows(sink.current(spark, ["day", "app_id", "count"]))
     assert got == rows(R.daily_active_devices(log, TANX))
 
