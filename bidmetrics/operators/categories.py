@@ -26,6 +26,8 @@ from bidmetrics.sources.feeds import Feed
 
 DEFAULT_MAX_DF = 1.0
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
+FOLDS = 5  # parts of the apps that are predicted in turn from the others
+LISTING_SMOOTHING = 0.03  # listings have few apps per category and many words, so unseen words count for little
 
 
 def app_labels(log: DataFrame, feed: Feed) -> DataFrame:
@@ -62,14 +64,19 @@ def app_words(log: DataFrame, feed: Feed) -> DataFrame:
     return words.distinct()
 
 
-def train(labels: DataFrame, words: DataFrame, max_df: float = DEFAULT_MAX_DF) -> dict[str, DataFrame]:
-    """Model tables: ``word_class (word, category, n)``, ``classes (category, log_prior, log_norm)``."""
+def train(
+    labels: DataFrame, words: DataFrame, max_df: float = DEFAULT_MAX_DF, smoothing: float = 1.0
+) -> dict[str, DataFrame]:
+    """Model tables: ``word_class (word, category, n)``, ``classes (category, log_prior, log_norm)``.
+
+    Each word counts ``smoothing`` times more in every category than it was seen; ``n`` is in units of that.
+    """
     labelled = words.join(labels.select("app_id", "category"), "app_id")
     n_apps = labels.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     doc_freq = labelled.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     kept = doc_freq.where(F.col("df") <= F.lit(max_df * n_apps)).select("word")
     word_class = (
-        labelled.join(kept, "word").groupBy("word", "category").agg(F.count(F.lit(1)).alias("n"))
+        labelled.join(kept, "word").groupBy("word", "category").agg((F.count(F.lit(1)) / F.lit(smoothing)).alias("n"))
     )
     vocabulary = kept.agg(F.count(F.lit(1)).alias("v")).first()["v"]
     priors = labels.groupBy("category").agg(F.count(F.lit(1)).alias("apps"))
@@ -77,7 +84,7 @@ def train(labels: DataFrame, words: DataFrame, max_df: float = DEFAULT_MAX_DF) -
     classes = priors.join(totals, "category", "left").select(
         "category",
         F.log(F.col("apps") + F.lit(1.0)).alias("log_prior"),
-        F.log(F.coalesce(F.col("t"), F.lit(0)) + F.lit(float(vocabulary) + 1.0)).alias("log_norm"),
+        F.log(F.coalesce(F.col("t"), F.lit(0.0)) + F.lit(float(vocabulary) + 1.0)).alias("log_norm"),
     )
     return {"word_class": word_class, "classes": classes, "kept_words": kept}
 
@@ -165,3 +172,43 @@ def category_predictions(log: DataFrame, feed: Feed, max_df: float = DEFAULT_MAX
         "app_id", "category", F.lit("observed").alias("source"), F.col("label_share").alias("confidence")
     )
     return observed.unionByName(predicted.select("app_id", "category", F.lit("predicted").alias("source"), "confidence"))
+
+
+def main_categories(log: DataFrame, feed: Feed) -> DataFrame:
+    """``app_id, category``: the item that occurs most often in an app's requests, the smallest of equals."""
+    items = log.select(
+        F.col(feed.app).alias("app_id"), F.explode(F.split(F.col(feed.categories), CATEGORY_SEPARATOR, -1)).alias("category")
+    ).where(F.col("app_id").isNotNull() & (strip_control("category") != F.lit("")))
+    counts = items.groupBy("app_id", "category").agg((-F.count(F.lit(1))).alias("fewest"))
+    first = counts.groupBy("app_id").agg(F.min(F.struct("fewest", "category")).alias("first"))
+    return first.select("app_id", "first.category")
+
+
+def listing_words(listings: DataFrame) -> DataFrame:
+    """``app_id, word``: distinct words of each app's title, publisher and description, without HTML tags."""
+    text = F.regexp_replace(F.lower(F.concat_ws(" ", "title", "publisher", "description")), "<[^>]*>", " ")
+    return listings.select("app_id", F.explode(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)).alias("word")).distinct()
+
+
+def cross_predictions(labels: DataFrame, words: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """``app_id, actual, predicted`` for every app of ``labels`` (``app_id, category``).
+
+    Apps are dealt into folds by their id, and each fold is predicted by a model of the other folds. Where these
+    are empty, as with a handful of apps, the most common category of all other apps is taken; a single
+    app has none.
+    """
+    fold = F.pmod(F.xxhash64("app_id"), F.lit(folds))
+    predicted = None
+    for k in range(folds):
+        model = train(labels.where(fold != k), words, smoothing=LISTING_SMOOTHING)
+        asked = labels.where(fold == k).select("app_id").join(words, "app_id", "left")
+        part = predict(model, asked).select("app_id", F.col("category").alias("learned"))
+        predicted = part if predicted is None else predicted.unionByName(part)
+    common = labels.groupBy("category").count().orderBy(F.desc("count"), "category").limit(2).collect()
+    first = F.lit(common[0]["category"] if common else None)
+    second = F.lit(common[1]["category"] if len(common) > 1 else None)
+    alone = bool(common) and common[0]["count"] == 1
+    other = F.when((F.col("category") == first) & F.lit(alone), second).otherwise(first)
+    return labels.join(predicted, "app_id", "left").select(
+        "app_id", F.col("category").alias("actual"), F.coalesce("learned", other).alias("predicted")
+    )

@@ -17,6 +17,7 @@ from bidmetrics.functions.calendar import DEFAULT_TZ
 from bidmetrics.functions.keys import key_class
 from bidmetrics.operators import filters as FL
 from bidmetrics.operators import reports as R
+from bidmetrics.session import cut_lineage
 from bidmetrics.sources.feeds import AMAX, TANX, Feed, normalize, read_log, unified_requests
 from bidmetrics.sources.tables import log_table, read_table, table_path
 
@@ -291,3 +292,24 @@ def app_category_prediction(spark: SparkSession, folder: str) -> DataFrame:
         for feed in (TANX, AMAX)
     ]
     return parts[0].unionByName(parts[1])
+
+
+def category_prediction_check(spark: SparkSession, folder: str) -> DataFrame:
+    """How well categories are learned from store listings: each listed app's actual and predicted category.
+
+    The model never sees the categories of the apps that it is asked about. The share of right predictions is
+    logged per feed.
+    """
+    from bidmetrics.operators.categories import cross_predictions, listing_words, main_categories
+
+    listings = read_table(spark, folder, "app_listings")
+    words = cut_lineage(listing_words(listings))
+    parts = []
+    for feed in (TANX, AMAX):
+        listed = main_categories(_log(spark, folder, feed), feed).join(listings.select("app_id"), "app_id", "left_semi")
+        parts.append(cross_predictions(cut_lineage(listed), words).select(F.lit(feed.name).alias("feed"), "*"))
+    checked = cut_lineage(parts[0].unionByName(parts[1]))
+    right = F.avg(F.col("actual").eqNullSafe(F.col("predicted")).cast("double")).alias("right")
+    for row in checked.groupBy("feed").agg(F.count(F.lit(1)).alias("apps"), right).collect():
+        log.info("%s: %.1f %% of %d apps predicted right", row["feed"], 100 * row["right"], row["apps"])
+    return checked

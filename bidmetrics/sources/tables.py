@@ -17,6 +17,7 @@ SCHEMAS: dict[str, str] = {
     "bid_timeline": "row_key STRING, pid STRING, mdid STRING",
     "expiry_marks": "row_key STRING, stamp BINARY",
     "campaign_windows": "row_key STRING, name STRING, start STRING, end STRING",
+    "app_listings": "app_id STRING, title STRING, publisher STRING, description STRING",
     "category_report_rows": "row_key STRING, count STRING",
     "daily_report_rows": "row_key STRING, count STRING",
     "period_report_rows": "row_key STRING, count STRING",

@@ -7,7 +7,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from bidmetrics.operators import categories
 from bidmetrics.operators.categories import app_labels, app_words, predict, train
+from bidmetrics.plans import views
 from bidmetrics.sources.feeds import AMAX, TANX, read_log
 from tests.conftest import data_folder
 
@@ -126,3 +128,19 @@ def test_apps_without_categories_get_a_prediction(spark):
     assert all(r.category in known for r in predicted.values())
     assert all(0.0 < r.confidence <= 1.0 for r in predicted.values())
     assert out.groupBy("app_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_predictions_from_listings(spark):
+    checked = views.category_prediction_check(spark, data_folder("sf0.1")).toPandas()
+    assert not checked.duplicated(["feed", "app_id"]).any()
+    for _, feed in checked.groupby("feed"):
+        assert feed["predicted"].notna().all() and set(feed["predicted"]) <= set(feed["actual"])
+        assert (feed["actual"] == feed["predicted"]).mean() >= 0.4
+
+
+def test_predictions_of_very_few_apps(spark):
+    words = spark.createDataFrame([("a", "puzzle")], "app_id STRING, word STRING")
+    two = spark.createDataFrame([("a", "games"), ("b", "news")], "app_id STRING, category STRING")
+    found = {r.app_id: r.predicted for r in categories.cross_predictions(two, words).collect()}
+    assert found == {"a": "news", "b": "games"}
+    assert [r.predicted for r in categories.cross_predictions(two.where("app_id = 'a'"), words).collect()] == [None]
