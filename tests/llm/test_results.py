@@ -135,6 +135,21 @@ def test_fuzzy_passage_is_found(spark):
     assert set(spans) == {1, 2} and abs(spans[1][0] - 201) <= 1 and spans[1][1] == 280 and spans[2][1] == 110
 
 
+def passage_pairs(spark, texts):
+    """Passages of the texts (lists of words), as ``{(text, start, end): (other, start, end)}`` with the lower text first."""
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    sides = [sorted([(r.doc_id, r.start_word, r.end_word), (r.other_id, r.other_start, r.other_end)]) for r in found]
+    return {tuple(a): tuple(b) for a, b in sides}
+
+
+def test_neighbouring_passages_are_both_found(spark):
+    # Made-up texts: two exact passages of 60 words with 60 different words between them.
+    one, two = [f"first{i}" for i in range(60)], [f"second{i}" for i in range(60)]
+    found = passage_pairs(spark, [one + [f"a{i}" for i in range(60)] + two, one + [f"b{i}" for i in range(60)] + two])
+    assert found == {(0, 0, 60): (1, 0, 60), (0, 120, 180): (1, 120, 180)}
+
+
 def test_chains_follow_both_orders():
     assert passages.chains([0, 10, 20, 30], [100, 5, 110, 120]) == [[0, 2, 3], [1]]
 
