@@ -150,6 +150,17 @@ def test_neighbouring_passages_are_both_found(spark):
     assert found == {(0, 0, 60): (1, 0, 60), (0, 120, 180): (1, 120, 180)}
 
 
+def test_passages_are_found_among_partial_quotes(spark):
+    # Made-up texts: pairs share 60 words, and between them in order many texts quote one half each.
+    texts, wanted = [], set()
+    for group in range(20):
+        shared = [f"g{group}w{i}" for i in range(60)]
+        wanted.add((len(texts), len(texts) + 1))
+        for k, part in enumerate([shared, shared, *[shared[:30], shared[30:], shared[15:45]] * 6]):
+            texts.append([f"g{group}a{k}x{i}" for i in range(20)] + part + [f"g{group}b{k}x{i}" for i in range(20)])
+    assert {(a[0], b[0]) for a, b in passage_pairs(spark, texts).items()} == wanted
+
+
 def test_chains_follow_both_orders():
     assert passages.chains([0, 10, 20, 30], [100, 5, 110, 120]) == [[0, 2, 3], [1]]
 
