@@ -161,6 +161,17 @@ def test_passages_are_found_among_partial_quotes(spark):
     assert {(a[0], b[0]) for a, b in passage_pairs(spark, texts).items()} == wanted
 
 
+def test_passages_with_many_changes_are_found(spark):
+    # Made-up texts: 20 pairs share 61 words with every tenth changed, 20 share 101 with every fifth changed.
+    texts = []
+    for pair in range(40):
+        size, every = (61, 10) if pair < 20 else (101, 5)
+        shared = [f"p{pair}w{i}" for i in range(size)]
+        texts += [shared, [w if i % every != 3 else f"changed{i}" for i, w in enumerate(shared)]]
+    found = {a[0] for a in passage_pairs(spark, texts)}
+    assert len([p for p in found if p < 40]) == 20 and len([p for p in found if p >= 40]) >= 18
+
+
 def test_chains_follow_both_orders():
     assert passages.chains([0, 10, 20, 30], [100, 5, 110, 120]) == [[0, 2, 3], [1]]
 
