@@ -3,7 +3,7 @@
 Four formats are searched everywhere: e-mail addresses, IP addresses, payment card numbers that pass
 the Luhn test, and international phone numbers. These are the seeds of a bootstrap:
 
-* every token with a digit or an ``@`` is an instance; the two words before it are its pattern;
+* every seed, and every other token with a digit or an ``@``, is an instance; the two words before it are its pattern;
 * patterns and instances form a graph. In each iteration a pattern is as trustworthy as its instances
   are on average, and an instance as its patterns together make it; seeds always count fully;
 * identifiers in patterns trusted in the end are personal data too, whatever their format.
@@ -78,21 +78,30 @@ def format_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def instances(text: str, known: list[tuple[int, int, str]]) -> list[dict]:
-    """Identifier-like tokens with the two words before them; tokens inside a known span are seeds."""
-    found, at = [], 0
+    """Identifiers with the two words before them: known spans, which are seeds, and other identifier-like tokens."""
+    seeds: list[list[int]] = []  # known spans that overlap are one seed
+    for start, end, _ in known:
+        if seeds and start < seeds[-1][1]:
+            seeds[-1][1] = max(seeds[-1][1], end)
+        else:
+            seeds.append([start, end])
+    spans, at = [(start, end, True) for start, end in seeds], 0
     for m in _INSTANCE.finditer(text):
         token = m[0].strip(_EDGES)
         if len(token) < 5:
             continue
         start = m.start() + m[0].index(token)
         end = start + len(token)
-        while at < len(known) and known[at][1] <= start:
+        while at < len(seeds) and seeds[at][1] <= start:
             at += 1
-        seed = any(a < end and start < b for a, b, _ in known[at : at + 8])
+        if at == len(seeds) or seeds[at][0] >= end:
+            spans.append((start, end, False))
+    found = []
+    for start, end, seed in sorted(spans):
         before = text[max(0, start - 80) : start].lower().split()[-2:]
         words = [w.strip(_EDGES) for w in before]
         if len(words) == 2 and all(w and not any(map(str.isdigit, w)) for w in words):
-            found.append({"pattern": " ".join(words), "value": token, "start": start, "end": end, "seed": seed})
+            found.append({"pattern": " ".join(words), "value": text[start:end], "start": start, "end": end, "seed": seed})
     return found
 
 

@@ -209,6 +209,14 @@ def test_identifiers_are_found_by_context(spark):
     assert not found[101].spans and found[3].spans[0].kind == "email"
 
 
+def test_contexts_are_learned_from_grouped_numbers(spark):
+    # Made-up phone numbers, and one identifier of no known format.
+    rows = [(i, f"please call me at +1 (555) 010-{1000 + i} today") for i in range(20)] + [(100, "please call me at ext#4711x today")]
+    found = by_id(personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")))
+    assert [(s.kind, s.start, s.end) for s in found[100].spans] == [("context", 18, 27)]
+    assert [s.kind for s in found[3].spans] == ["phone"]
+
+
 @pytest.mark.parametrize("text", ["a@b.c%d@e.f x@y", "1.2.3.4.5.6.7.8 300.1.1.1", "+1 (017) 555-7713 4111 1111 1111 1111", "@@a@b-.c.d"])
 def test_personal_formats_match_patterns(text):
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
