@@ -6,6 +6,7 @@ the Luhn test, and international phone numbers. These are the seeds of a bootstr
 * every seed, and every other token with a digit or an ``@``, is an instance; the two words before it are its pattern;
 * patterns and instances form a graph. In each iteration a pattern is as trustworthy as its instances
   are on average, and an instance as its patterns together make it; seeds always count fully;
+* identifiers that are nearly certain become seeds, and patterns are scored again until no more are trusted;
 * identifiers in patterns trusted in the end are personal data too, whatever their format.
 
 Texts are read once. What the iterations join are instances and patterns, and a pattern's instances
@@ -37,6 +38,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 ITERATIONS = 3
 LEAST_SEEDS = 5  # different seeds that a trusted pattern has been seen with
 LEAST_TRUST = 0.6
+LEAST_BELIEF = 0.9  # of a found identifier that counts as a seed for other patterns
 
 _INSTANCE = re.compile(r"(?<!\S)\S*[0-9@]\S*")
 _EDGES = ".,;:!?()[]{}<>\"'|"
@@ -129,26 +131,39 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _doubted() -> F.Column:
+    """The chance that all patterns of a value err."""
+    return F.exp(F.sum(F.log(F.greatest(1 - F.col("trust"), F.lit(1e-6)))))
+
+
 def trusted_patterns(uses: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """``pattern, trust`` of the patterns that mark personal data, from ``pattern, value, seed``.
 
     Each iteration scores patterns by the mean score of their different values, then values that are no
     seeds by the chance that not all their patterns err. Patterns seen with fewer than ``LEAST_SEEDS``
-    different seeds are never trusted.
+    different seeds are not trusted. Values that trusted patterns make nearly certain then are seeds too,
+    and all patterns are scored again, until no more become trusted.
     """
     graph = cut_lineage(uses.groupBy("pattern", "value").agg(F.max("seed").alias("seed")))
-    supported = cut_lineage(
-        graph.groupBy("pattern").agg(F.count_if("seed").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS).select("pattern")
-    )
-    graph = cut_lineage(graph.join(supported, "pattern"))
-    scored = graph.withColumn("score", F.col("seed").cast("double"))
-    for step in range(iterations):
-        patterns = cut_lineage(scored.groupBy("pattern").agg(F.avg("score").alias("trust")))
-        if step + 1 < iterations:
-            doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("trust"), F.lit(1e-6)))))
-            values = graph.join(patterns, "pattern").groupBy("value").agg((1 - doubt).alias("believed"))
-            scored = graph.join(values, "value").withColumn("score", F.when(F.col("seed"), 1.0).otherwise(F.col("believed")))
-    return patterns.where(F.col("trust") >= LEAST_TRUST)
+    before = 0
+    while True:
+        supported = graph.groupBy("pattern").agg(F.count_if("seed").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS).select("pattern")
+        part = cut_lineage(graph.join(supported, "pattern"))
+        scored = part.withColumn("score", F.col("seed").cast("double"))
+        for step in range(iterations):
+            patterns = cut_lineage(scored.groupBy("pattern").agg(F.avg("score").alias("trust")))
+            if step + 1 < iterations:
+                values = part.join(patterns, "pattern").groupBy("value").agg((1 - _doubted()).alias("believed"))
+                scored = part.join(values, "value").withColumn("score", F.when(F.col("seed"), 1.0).otherwise(F.col("believed")))
+        trusted = patterns.where(F.col("trust") >= LEAST_TRUST)
+        count = trusted.count()
+        if count == before:
+            return trusted
+        before = count
+        certain = part.join(trusted, "pattern").groupBy("value").agg((1 - _doubted()).alias("believed")).where(F.col("believed") >= LEAST_BELIEF)
+        graph = cut_lineage(
+            graph.join(certain, "value", "left").select("pattern", "value", (F.col("seed") | F.col("believed").isNotNull()).alias("seed"))
+        )
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:

@@ -209,6 +209,15 @@ def test_identifiers_are_found_by_context(spark):
     assert not found[101].spans and found[3].spans[0].kind == "email"
 
 
+def test_found_identifiers_support_new_contexts(spark):
+    # Made-up people: badges seen after "reach me" among known contacts, and more of them after "badge number".
+    rows = [(i, f"you can reach me u{i}@mail.example.com any time") for i in range(40)]
+    rows += [(100 + i, f"you can reach me badge#{i}x any time") for i in range(8)]
+    rows += [(200 + i, f"with the badge number badge#{i}x today") for i in range(14)]
+    found = by_id(personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")))
+    assert all([s.kind for s in found[i].spans] == ["context"] for i in [*range(100, 108), *range(200, 214)])
+
+
 def test_contexts_are_learned_from_grouped_numbers(spark):
     # Made-up phone numbers, and one identifier of no known format.
     rows = [(i, f"please call me at +1 (555) 010-{1000 + i} today") for i in range(20)] + [(100, "please call me at ext#4711x today")]
