@@ -48,7 +48,7 @@ PLACEHOLDERS = re.compile(r"(?i)^(changeme|example|placeholder|redacted|secret|p
 _NAME = r"[A-Za-z_$][A-Za-z0-9_.$-]*+"
 _PAIR = re.compile(
     rf"(?<![A-Za-z0-9_.$-])(?P<name>{_NAME})[\"']?[ \t]*+(?::[ \t]*+[A-Za-z_][\w.\[\]]*+[ \t]*+(?==[^=])|)(?::=|=>|=(?!=)|:(?!:|//))[ \t]*+"
-    r"(?:(?P<quote>[\"'`])(?P<text>[^\"'`\n]*+)(?P=quote)|(?P<bare>[^\s\"'`,;(){}<>]++))"
+    rf"(?:(?P<quote>[\"'`])(?P<text>[^\"'`\n]*+)(?P=quote)|(?P<bare>\$\{{{_NAME}\}}|[^\s\"'`,;(){{}}<>]++))"
     rf"|<(?P<tag>{_NAME})>(?P<inner>[^<>\n]++)</(?P=tag)>",
     re.ASCII,
 )
@@ -99,9 +99,17 @@ def assigned_literals(text: str) -> list[tuple[int, int, set[str]]]:
         else:
             holds[name] = len(literals)
             literals.append((m.start(group), m.end(group), {name}))
-    for name, source in aliases:  # names used before the line that sets them
-        if source in holds:
+    users: dict[str, list[str]] = {}
+    for name, source in aliases:
+        users.setdefault(source, []).append(name)
+    waiting = list(holds)
+    while waiting:  # names used before the line that sets them, over any number of others
+        source = waiting.pop()
+        for name in users.pop(source, []):
             literals[holds[source]][2].add(name)
+            if name not in holds:
+                holds[name] = holds[source]
+                waiting.append(name)
     return literals
 
 

@@ -194,6 +194,12 @@ def test_literals_are_scored_by_the_names_they_reach():
     assert found == {"Zx81kQpL0aV7", "9fKq2LmX77"}
 
 
+@pytest.mark.parametrize("text", ["SEED=Zx81kQpL0aV7\nDB_PWD=${SEED}\n", "db_pwd=$b\nb=$c\nc=Zx81kQpL0aV7\n", "DB_PWD=${B}\nB=${C}\nC=Zx81kQpL0aV7\n"])
+def test_literals_are_followed_through_references(text):
+    # Made-up settings with an invented value.
+    assert [text[a:b] for a, b, _, _ in secrets.secret_spans(text)] == ["Zx81kQpL0aV7"]
+
+
 def test_secrets_are_masked_once(spark):
     rows = [(1, 'x token = "0123456789abcdef0123456789abcdef" y'), (2, "plain")]  # invented token
     masked = by_id(secrets.without_secrets(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")))
