@@ -108,9 +108,12 @@ def pieces(
             start = end
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words, and ``rows + 1`` offsets into them by document."""
-    inside = IN_WORD[data]
+def word_spans(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words, and ``rows + 1`` offsets into them by document.
+
+    ``in_word`` tells for each byte value whether it belongs to words.
+    """
+    inside = in_word[data]
     begin, end = inside.copy(), inside.copy()
     if len(data):
         begin[1:] &= ~inside[:-1]
