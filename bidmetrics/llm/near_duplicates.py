@@ -205,6 +205,11 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, recall
     ``class_id`` is the smallest id among all that links connect, itself included. Texts without words, null
     ones included, are copies of each other. Repeated rows are documents of their own.
     """
+    return _grouped(documents, similarity, recall).select("doc_id", "class_id", "n_links", "n_copies")
+
+
+def _grouped(documents: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+    """The columns of ``near_duplicates``, with ``key``, a hash of id and text, and ``class``, which no other group has."""
     shuffled = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = documents.select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("doc_id", "text").alias("key"), F.coalesce("text", F.lit("")).alias("text")
@@ -263,21 +268,24 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, recall
         )
     )
     first = known.groupBy("class").agg(F.min("first_id").alias("class_id"))
-    return signed.select("doc_id", "mark").join(known.join(first, "class"), "mark").select(
-        "doc_id", "class_id", (F.col("links") + F.col("copies") - 1).alias("n_links"), (F.col("copies") - 1).alias("n_copies")
+    return signed.select("doc_id", "key", "mark").join(known.join(first, "class"), "mark").select(
+        "doc_id", "key", "class", "class_id", (F.col("links") + F.col("copies") - 1).alias("n_links"), (F.col("copies") - 1).alias("n_copies")
     )
 
 
 def one_of_each_group(documents: DataFrame) -> DataFrame:
     """The documents without near duplicates: of those that links connect, the one with the smallest id stays.
 
-    Of repeated rows with one id, one stays. Columns stay as they are.
+    A document without an id stays only if its group has none with one. Unrelated documents with one id, or
+    without any, all stay; of rows with the same id and text one does. Null, empty and wordless texts are
+    copies of each other. Columns stay as they are.
     """
-    found = near_duplicates(documents.select("doc_id", "text"))
-    kept = cut_lineage(found.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")))
-    chosen = kept.select(F.col("doc_id").alias("kept_id"))
-    rows = documents.join(chosen, documents["doc_id"].eqNullSafe(chosen["kept_id"]), "left_semi")
-    return rows.dropDuplicates(["doc_id"]) if kept.where("rows > 1").head(1) else rows
+    found = _grouped(documents.select("doc_id", "text"))
+    rows = found.groupBy("class", "key").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("rows"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key", "rows")).alias("first")
+    chosen = cut_lineage(rows.groupBy("class").agg(first).select(F.col("first.key").alias("kept_key"), F.col("first.rows").alias("rows")))
+    kept = documents.join(chosen, F.xxhash64(documents["doc_id"], documents["text"]) == chosen["kept_key"], "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"]) if chosen.where("rows > 1").head(1) else kept
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,6 +88,15 @@ def test_one_of_repeated_rows_stays(documents):
     assert kept.count(5) == 1 and {1, 6, 7} <= set(kept)
 
 
+def test_unrelated_documents_with_one_id_or_none_stay(spark):
+    # Made-up texts: two without an id, two with the same id, and a copy of one of these.
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcd"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (None, texts[2])]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    kept = near_duplicates.one_of_each_group(docs.unionByName(docs)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted((r[0] or 0, r[1]) for r in rows[:4])
+
+
 def test_mix_of_odd_rows(documents):
     mix = mixing.mix_sources(documents, mixing.Mixture(repetition=2.0)).collect()
     assert {r.doc_id for r in mix}.isdisjoint({2, 3})

@@ -130,9 +130,10 @@ def test_fuzzy_passage_is_found(spark):
     one = [f"a{i}" for i in range(200)] + shared + [f"b{i}" for i in range(50)]
     two = [f"c{i}" for i in range(30)] + changed + [f"d{i}" for i in range(90)]
     rows = [(1, " ".join(one)), (2, " ".join(two)), (3, " ".join(f"e{i}" for i in range(300)))]
-    (found,) = passages.repeated_passages(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
-    spans = {found.doc_id: (found.start_word, found.end_word), found.other_id: (found.other_start, found.other_end)}
-    assert set(spans) == {1, 2} and abs(spans[1][0] - 201) <= 1 and spans[1][1] == 280 and spans[2][1] == 110
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    spans = {r.doc_id: (r.start_word, r.end_word) for r in found}
+    assert {(r.other_id, r.other_start, r.other_end) for r in found} == {(doc, *span) for doc, span in spans.items()}
+    assert len(found) == 2 and set(spans) == {1, 2} and abs(spans[1][0] - 201) <= 1 and spans[1][1] == 280 and spans[2][1] == 110
 
 
 def passage_pairs(spark, texts):
@@ -172,6 +173,18 @@ def test_passages_with_many_changes_are_found(spark):
     assert len([p for p in found if p < 40]) == 20 and len([p for p in found if p >= 40]) >= 18
 
 
+def test_every_document_with_a_shared_passage_is_listed(spark):
+    docs = {doc: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text.lower()) for doc, text in texts("sf0.01").items()}
+    holders = {}
+    for doc, words in docs.items():
+        for i in range(len(words) - 50):
+            holders.setdefault(hash(tuple(words[i : i + 51])), set()).add(doc)
+    wanted = set().union(*[h for h in holders.values() if len(h) > 1])
+    found = passages.document_passages(spark, data_folder("sf0.01"))
+    listed = {r.doc_id for r in found.select("doc_id").distinct().collect()}
+    assert len(wanted - listed) <= 0.005 * len(wanted)
+
+
 def test_chains_follow_both_orders():
     assert passages.chains([0, 10, 20, 30], [100, 5, 110, 120]) == [[0, 2, 3], [1]]
 
