@@ -29,7 +29,7 @@ from bidmetrics.llm.text import extended, mixed, pieces, read_table, word_hashes
 from bidmetrics.session import cut_lineage
 
 WINDOW_WORDS = 13
-BLOCK_BYTES = 32 << 20  # benchmark text searched in one pass
+BLOCK_BYTES = 8 << 20  # benchmark text searched in one pass; its windows take about five times that
 STRETCH = 512  # word positions that one search pointer covers
 
 _TABLE_BITS = 18
@@ -37,28 +37,31 @@ _TABLE_BITS = 18
 
 @dataclass
 class Windows:
-    """All distinct windows of one length, sorted by hash, with the items each comes from."""
+    """All distinct windows of one length, sorted by hash, with the items each comes from.
+
+    The items' words are held once; a window is the place where it starts among them.
+    """
 
     length: int
-    words: np.ndarray  # (windows, length) word hashes
+    words: np.ndarray  # hashes of all words of the items, one item after the other
+    starts: np.ndarray  # first word of each window
     keys: np.ndarray  # hash of each window, ascending
     first_item: np.ndarray  # offsets into items
     items: np.ndarray
     shifts: np.ndarray
 
     @classmethod
-    def of(cls, words: np.ndarray, items: np.ndarray) -> Windows:
-        length = words.shape[1]
-        keys = _window_hash(words)
+    def of(cls, words: np.ndarray, starts: np.ndarray, items: np.ndarray, length: int) -> Windows:
+        keys = _window_hash(words, starts, length)
         order = np.lexsort((items, keys))
-        keys, words, items = keys[order], words[order], items[order]
+        keys, starts, items = keys[order], starts[order], items[order]
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        words = words[first]
+        starts = starts[first]
         block = min(2, length)
         shifts = np.full(1 << _TABLE_BITS, length - block + 1, np.int32)
         for end in range(block - 1, length):
-            np.minimum.at(shifts, _block_hash(words[:, end - block + 1], words[:, end]), length - 1 - end)
-        return cls(length, words, keys[first], np.append(first, len(items)), items, shifts)
+            np.minimum.at(shifts, _block_hash(words[starts + end - block + 1], words[starts + end]), length - 1 - end)
+        return cls(length, words, starts.astype(np.int32), keys[first], np.append(first, len(items)).astype(np.int32), items.astype(np.int32), shifts)
 
     def find(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where windows end in the documents' words, and which windows."""
@@ -76,10 +79,11 @@ class Windows:
             jump = self.shifts[_block_hash(words[at - before], words[at])]
             hit = at[jump == 0]
             if len(hit):
-                window = words[hit[:, None] + np.arange(1 - self.length, 1)]
-                keys = _window_hash(window)
+                keys = _window_hash(words, hit - self.length + 1, self.length)
                 which = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-                same = (self.words[which] == window).all(axis=1)
+                same = np.ones(len(hit), bool)
+                for k in range(self.length):
+                    same &= self.words[self.starts[which] + k] == words[hit - self.length + 1 + k]
                 ends.append(hit[same])
                 found.append(which[same])
             at = at + np.maximum(jump, 1)
@@ -92,30 +96,33 @@ def _block_hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return ((left * np.uint64(0x9E3779B97F4A7C15) + right) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - _TABLE_BITS)
 
 
-def _window_hash(words: np.ndarray) -> np.ndarray:
-    total = np.zeros(len(words), np.uint64)
-    for k in range(words.shape[1]):
-        total = (total + words[:, k]) * np.uint64(0x9E3779B97F4A7C15)
+def _window_hash(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    total = np.zeros(len(starts), np.uint64)
+    for k in range(length):
+        total = (total + words[starts + k]) * np.uint64(0x9E3779B97F4A7C15)
     return mixed(total)
 
 
 def compile_windows(texts: pa.Array, length: int = WINDOW_WORDS) -> list[Windows]:
     """The windows of all texts, grouped by length; items are numbered by row."""
-    by_length: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
-    row = 0
-    batch = pa.RecordBatch.from_arrays([texts], ["text"])
-    for piece, data, bounds in pieces(iter([batch])):
+    parts, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for _, data, bounds in pieces(iter([pa.RecordBatch.from_arrays([texts], ["text"])])):
         words, offsets = word_hashes(data, bounds)
-        for k in range(piece.num_rows):
-            own = words[offsets[k] : offsets[k + 1]]
-            if size := min(length, len(own)):
-                windows = np.lib.stride_tricks.sliding_window_view(own, size)
-                by_length.setdefault(size, []).append((windows, np.full(len(windows), row + k)))
-        row += piece.num_rows
-    return [
-        Windows.of(np.concatenate([w for w, _ in parts]), np.concatenate([i for _, i in parts]))
-        for _, parts in sorted(by_length.items())
-    ]
+        parts.append(words)
+        counts.append(np.diff(offsets))
+    words, counts = np.concatenate(parts), np.concatenate(counts)
+    first, size = np.cumsum(counts) - counts, np.minimum(counts, length)
+    found = []
+    for own in np.unique(size[size > 0]).tolist():
+        rows = np.flatnonzero(size == own)
+        n = counts[rows] - own + 1
+        starts = np.arange(n.sum()) + np.repeat(first[rows] - np.cumsum(n) + n, n)
+        kept = words
+        if own < length:  # short items are one window each, so only their words are sent
+            kept = words[(starts[:, None] + np.arange(own)).ravel()]
+            starts = np.arange(len(rows)) * own
+        found.append(Windows.of(kept, starts, np.repeat(rows, n), own))
+    return found
 
 
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -213,7 +220,10 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFram
 
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that are not contaminated, with their columns as they were."""
+    """The documents that are not contaminated, with their columns as they were.
+
+    Null, empty and wordless texts stay, and so does every copy of a clean text.
+    """
     kept = [F.col(f"`{c}`").alias(f"own_{i}") for i, c in enumerate(documents.columns)]
     hits = benchmark_hits(documents.select(*kept, F.col("text")), benchmark)
     clean = hits.where(~is_contaminated())

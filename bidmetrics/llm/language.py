@@ -161,7 +161,7 @@ def _calibrate(model: LanguageModel, features: np.ndarray, offsets: np.ndarray,
 
 
 def labelled_sample(documents: DataFrame, most: int = SAMPLE_DOCUMENTS) -> tuple[pa.Array, list[str]]:
-    """Texts and languages of at most about ``most`` labelled documents, as many from each language.
+    """Distinct texts and languages of at most about ``most`` labelled documents, as many from each language.
 
     Which documents is settled by a hash of their text, so equal tables give equal samples.
     """
@@ -172,7 +172,7 @@ def labelled_sample(documents: DataFrame, most: int = SAMPLE_DOCUMENTS) -> tuple
     each = max(1, most // len(counts))
     shares = F.create_map(*[F.lit(x) for row in counts for x in (row["lang"], min(1.0, each / row["count"]))])
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    rows = labelled.where(chance < shares[F.col("lang")]).limit(2 * most).toArrow()
+    rows = labelled.where(chance < shares[F.col("lang")]).distinct().limit(2 * most).toArrow()
     # Row order depends on the tasks; training takes them in a fixed order.
     rows = rows.sort_by([("text", "ascending"), ("lang", "ascending")])
     order = np.random.default_rng(1).permutation(rows.num_rows)
@@ -228,7 +228,10 @@ def _held_out() -> F.Column:
 
 
 def accepted_documents(documents: DataFrame) -> DataFrame:
-    """The documents whose language the model accepts, learned from those that are not held out."""
+    """The documents whose language the model accepts, learned from those that are not held out.
+
+    Null, empty and letterless texts go, as do all documents if none is labelled; copies fare alike.
+    """
     model = fit(documents.where(~_held_out()))
     own = {f"own_{i}": c for i, c in enumerate(documents.columns)}
     rows = documents.select(*[F.col(f"`{c}`").alias(o) for o, c in own.items()], F.col("text"))

@@ -3,7 +3,8 @@
 Three formats are searched everywhere: an assignment to a password-like name, access key ids, and
 long hexadecimal runs. Beyond them, assignments of code and configuration files (``name = "x"``,
 ``"name": "x"``, ``name: x``, ``NAME := x``, ``<name>x</name>``) are read into pairs of a name and a
-literal. Names assigned from other names pass their sensitivity on to the literal these stand for
+literal: a string of any quotes, strings joined by operators, one on the next line, or an unquoted value.
+Unquoted names, calls and indexes are code and no literals. Names assigned from other names pass their sensitivity on to the literal these stand for
 (``key = "x"`` and later ``db_password = key``). A literal is scored by the parts of its target names
 and by how much it looks like a generated value.
 
@@ -17,6 +18,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -46,13 +48,23 @@ LEAST_SCORE = 4.0
 PLACEHOLDERS = re.compile(r"(?i)^(changeme|example|placeholder|redacted|secret|password|none|null|true|false|undefined|your[_-].*|x+|\*+|\.+)$")
 
 _NAME = r"[A-Za-z_$][A-Za-z0-9_.$-]*+"
-_PAIR = re.compile(
+#: What is assigned to: a name or quoted key, perhaps with a type, and the sign; or an element of markup.
+_TARGET = re.compile(
     rf"(?<![A-Za-z0-9_.$-])(?P<name>{_NAME})[\"']?[ \t]*+(?::[ \t]*+[A-Za-z_][\w.\[\]]*+[ \t]*+(?==[^=])|)(?::=|=>|=(?!=)|:(?!:|//))[ \t]*+"
-    rf"(?:(?P<quote>[\"'`])(?P<text>[^\"'`\n]*+)(?P=quote)|(?P<bare>\$\{{{_NAME}\}}|[^\s\"'`,;(){{}}<>]++))"
     rf"|<(?P<tag>{_NAME})>(?P<inner>[^<>\n]++)</(?P=tag)>",
     re.ASCII,
 )
+_NEXT_LINE = re.compile(r"[\\(]?[ \t]*+\r?\n[ \t]*+(?=[rbuf]?[\"'`])", re.IGNORECASE)
+_STRING = re.compile(
+    r"""[rbuf]?(?:\"{3}(?P<a>.*?)\"{3}|'{3}(?P<b>.*?)'{3}|"(?P<c>(?:[^"\\\n]|\\.)*+)"|'(?P<d>(?:[^'\\\n]|\\.)*+)'|`(?P<e>[^`\n]*+)`)""",
+    re.ASCII | re.DOTALL | re.IGNORECASE,
+)
+_JOINED = re.compile(r"[ \t]*+(?:[+.&]|\|\|)?[ \t]*+(?:\\?\r?\n[ \t]*+)?(?:[+.&][ \t]*+)?(?=[rbuf]?[\"'`])", re.IGNORECASE)
+_IS_KEY = re.compile(r"[ \t]*+[:=]")
+_BARE = re.compile(rf"\$\{{{_NAME}\}}|[^\s\"'`,;(){{}}<>]++", re.ASCII)
 _REFERENCE = re.compile(rf"^\$?\{{?({_NAME})\}}?$", re.ASCII)
+_IDENTIFIER = re.compile(r"^[A-Za-z_$][\w$]*(?:(?:\.|::|->)[A-Za-z_$][\w$]*)*$", re.ASCII)
+_LETTERS_OR_DIGITS = re.compile(r"[A-Za-z]+|[0-9]+")
 _PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 
@@ -82,33 +94,86 @@ def literal_score(literal: str) -> float:
     return min(entropy, 4.5) / 2 + 0.5 * (alphabets - 1) + (0.5 if size >= 16 else 0.0)
 
 
-def assigned_literals(text: str) -> list[tuple[int, int, set[str]]]:
-    """Literals of the text with all names they reach, directly or through other names."""
-    literals: list[tuple[int, int, set[str]]] = []
-    holds: dict[str, int] = {}  # the literal a name was last given
-    aliases: list[tuple[str, str]] = []
-    for m in _PAIR.finditer(text):
-        name = m["name"] or m["tag"]
-        group = next(g for g in ("text", "bare", "inner") if m[g] is not None)
-        reference = _REFERENCE.match(m[group]) if group == "bare" or m[group].startswith("${") else None
-        if reference and (reference[1] in holds or m[group].startswith("$")):
-            aliases.append((name, reference[1]))
-            if reference[1] in holds:
-                holds[name] = holds[reference[1]]
-                literals[holds[name]][2].add(name)
+@dataclass
+class Literal:
+    """A value written in the text: where it starts and ends, what it says, and the names that hold it."""
+
+    start: int
+    end: int
+    value: str
+    names: set[str]
+
+
+def _quoted(text: str, at: int) -> tuple[int, int, str, int] | None:
+    """The string at a place or on the next line, joined with those added to it: start, end, value, where to go on."""
+    if line := _NEXT_LINE.match(text, at):
+        at = line.end()
+    parts, start, end, after = [], -1, -1, at
+    while m := _STRING.match(text, at):
+        if _IS_KEY.match(text, m.end()):
+            break  # the next key of a mapping
+        group = m.lastgroup
+        start, end, after = m.start(group) if start < 0 else start, m.end(group), m.end()
+        parts.append(m[group])
+        if not (joined := _JOINED.match(text, after)):
+            break
+        at = joined.end()
+    return (start, end, "".join(parts), after) if parts else None
+
+
+def _is_code(text: str, m: re.Match) -> bool:
+    """Whether an unquoted value is a call, an index or a name; generated values mix letters and digits more."""
+    if text[m.end() : m.end() + 1] == "(" or "[" in m[0]:
+        return True
+    return bool(_IDENTIFIER.match(m[0])) and len(_LETTERS_OR_DIGITS.findall(re.sub(r"[^A-Za-z0-9]", "", m[0]))) < 4
+
+
+def assigned_literals(text: str) -> list[Literal]:
+    """Literals of the text with all names that they reach, directly or through other names.
+
+    A name passes on the value that it has where it is used. One used before the line that sets it, as settings
+    may be, stands for the first value that it gets.
+    """
+    literals: list[Literal] = []
+    holds: dict[str, int | None] = {}  # the literal that a name has at this line, None for code
+    first: dict[str, int] = {}
+    early: dict[str, list[str]] = {}  # names given a name that is not set yet
+
+    def give(name: str, literal: int | None) -> None:
+        holds[name] = literal
+        if literal is not None:
+            literals[literal].names.add(name)
+            first.setdefault(name, literal)
+
+    at = 0
+    while m := _TARGET.search(text, at):
+        at, name, bare = m.end(), m["name"] or m["tag"], None
+        if m["tag"]:
+            found = m.start("inner"), m.end("inner"), m["inner"], m.end()
+        elif not (found := _quoted(text, at)):
+            if not (bare := _BARE.match(text, at)):
+                continue
+            found = bare.start(), bare.end(), bare[0], bare.end()
+        start, end, value, after = found
+        reference = _REFERENCE.match(value) if bare or value.startswith("${") else None
+        if reference and reference[1] in holds:
+            give(name, holds[reference[1]])
+        elif reference and value.startswith("$"):
+            early.setdefault(reference[1], []).append(name)
+        elif bare and _is_code(text, bare):
+            give(name, None)
+            continue  # the code may hold assignments itself
         else:
-            holds[name] = len(literals)
-            literals.append((m.start(group), m.end(group), {name}))
-    users: dict[str, list[str]] = {}
-    for name, source in aliases:
-        users.setdefault(source, []).append(name)
-    waiting = list(holds)
-    while waiting:  # names used before the line that sets them, over any number of others
+            literals.append(Literal(start, end, value, set()))
+            give(name, len(literals) - 1)
+        at = after
+    waiting = list(first)
+    while waiting:
         source = waiting.pop()
-        for name in users.pop(source, []):
-            literals[holds[source]][2].add(name)
-            if name not in holds:
-                holds[name] = holds[source]
+        for name in early.pop(source, []):
+            literals[first[source]].names.add(name)
+            if name not in first:
+                first[name] = first[source]
                 waiting.append(name)
     return literals
 
@@ -118,11 +183,11 @@ def secret_spans(text: str) -> list[tuple[int, int, str, int]]:
     found = format_spans(text)
     if "=" in text or ":" in text or "</" in text:
         covered = [(a, b) for a, b, _, _ in found]
-        for start, end, names in assigned_literals(text):
-            best = max(map(name_score, names))
-            if best > 0 and best + literal_score(text[start:end]) >= LEAST_SCORE:
-                if not any(a <= start and end <= b for a, b in covered):
-                    found.append((start, end, "literal", start))
+        for one in assigned_literals(text):
+            best = max(map(name_score, one.names))
+            if best > 0 and best + literal_score(one.value) >= LEAST_SCORE:
+                if not any(a <= one.start and one.end <= b for a, b in covered):
+                    found.append((one.start, one.end, "literal", one.start))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
@@ -192,7 +257,10 @@ def mask(text: F.Column, spans: F.Column, sign: str = "[secret]") -> F.Column:
 
 
 def without_secrets(documents: DataFrame) -> DataFrame:
-    """The documents with their secrets masked; ``n_chars`` follows the new text."""
+    """The documents with their secrets masked; ``n_chars`` follows the new text.
+
+    Null and empty texts stay as they are, repeated rows each have their row.
+    """
     own = {f"own_{i}": c for i, c in enumerate(documents.columns)}
     found = find_secrets(documents.select(*[F.col(f"`{c}`").alias(o) for o, c in own.items()], F.col("text")))
     masked = mask(F.col("text"), F.col("secrets"))

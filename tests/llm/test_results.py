@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import pickle
 import random
 import re
 from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +57,13 @@ def test_benchmark_in_blocks_gives_the_same(spark):
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, blocks.collect()))
 
 
+def test_size_of_windows_sent_to_tasks():
+    rng = random.Random(3)
+    texts = pa.array([" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(40)) for _ in range(5000)])
+    tables = decontamination.compile_windows(texts)
+    assert len(pickle.dumps(tables)) < 6 * sum(map(len, texts.to_pylist())) + (4 << decontamination._TABLE_BITS)
+
+
 def test_fingerprints_of_edited_texts(spark):
     found, docs = by_id(fingerprints.document_fingerprints(spark, data_folder("sf0.01"))), texts("sf0.01")
     ids = list(docs)
@@ -194,7 +203,11 @@ def test_secret_formats_match_patterns(spark):
     for doc, text in texts("sf0.01").items():
         spans = []
         for rank, (kind, pattern, group, least) in enumerate(
-            [("assign", secrets.ASSIGN, 2, 6), ("access", secrets.ACCESS, 0, 20), ("hex", secrets.HEX, 0, 24)]
+            [
+                ("assign", re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""), 2, 6),
+                ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),
+                ("hex", re.compile("[0-9a-f]+"), 0, 24),
+            ]
         ):
             spans += [(m.start(), rank, f"{kind}:{m.start()}:{m.end()}") for m in pattern.finditer(text) if len(m[group]) >= least]
         assert found[doc].base_sha256 == hashlib.sha256(",".join(s for _, _, s in sorted(spans)).encode()).hexdigest()
@@ -213,6 +226,33 @@ def test_literals_are_followed_through_references(text):
     assert [text[a:b] for a, b, _, _ in secrets.secret_spans(text)] == ["Zx81kQpL0aV7"]
 
 
+V = "Zx81kQpL0aV7"  # an invented value
+
+
+@pytest.mark.parametrize(
+    ("text", "want"),
+    [
+        ('pwd = os.environ.get("DATABASE_PWD_7a1b")', []),
+        ("session_key: user.session.primary2", []),
+        ("private_key = keys[12].value", []),
+        (f'a = "{V}"\ndb_pwd = a\na = "Yq92mRtN1bW8"', [V]),
+        (f'db_pwd = """{V}"""', [V]),
+        (f"db_pwd = '''{V}'''", [V]),
+        (f'db_pwd = "{V[:6]}" + "{V[6:]}"', [f'{V[:6]}" + "{V[6:]}']),
+        (f'db_pwd = "it\'s{V}"', [f"it's{V}"]),
+        (f'db_pwd =\n    "{V}"', [V]),
+        (f'db_pwd = (\n    "{V}")', [V]),
+        (f'{{"auth":\n  "db_pwd": "{V}"}}', [V]),
+        (f"db_pwd: {V}\nother: 1", [V]),
+        (f"<db_pwd>{V}</db_pwd>", [V]),
+        (f'db_pwd: str = "{V}"', [V]),
+    ],
+)
+def test_literals_and_code_are_told_apart(text, want):
+    # Made-up source and settings.
+    assert [text[a:b] for a, b, kind, _ in secrets.secret_spans(text) if kind == "literal"] == want
+
+
 def test_secrets_are_masked_once(spark):
     rows = [(1, 'x token = "0123456789abcdef0123456789abcdef" y'), (2, "plain")]  # invented token
     masked = by_id(secrets.without_secrets(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")))
