@@ -15,27 +15,27 @@ from bidmetrics.session import stored_in_checkpoints
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language is identified with confidence."""
+    """Keep documents whose language is identified with confidence; null, empty and letterless texts go."""
     return language.accepted_documents(docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, and one of rows that have the same id and text."""
     return near_duplicates.one_of_each_group(docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text."""
+    """Drop documents of which a twentieth or more is benchmark text; null and empty texts stay."""
     return decontamination.without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask passwords, keys and tokens in the texts."""
+    """Mask passwords, keys and tokens in the texts; every document stays."""
     return secrets.without_secrets(docs)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mix the sources as evenly as limited repetition allows."""
+    """Mix the sources as evenly as limited repetition allows; documents without words have no part in it."""
     return mixing.mix_sources(docs, mixing.CORPUS_MIXTURE)
 
 
