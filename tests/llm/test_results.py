@@ -153,6 +153,15 @@ def passage_pairs(spark, texts):
     return {tuple(a): tuple(b) for a, b in sides}
 
 
+def test_copies_share_their_whole_text(spark):
+    # Made-up texts: three copies, of which one is a repeated row, and a text that quotes 60 of their words.
+    copy, other = [f"w{i}" for i in range(90)], [f"x{i}" for i in range(30)] + [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join(copy)) for i in (5, 3, 9, 9)] + [(4, " ".join(other)), (6, "short copy"), (7, "short copy")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    spans = sorted((r.doc_id, r.start_word, r.end_word, r.other_id) for r in found)
+    assert spans == [(3, 0, 60, 4), (3, 0, 90, 9), (4, 30, 90, 3), (5, 0, 90, 3), (9, 0, 90, 3)]
+
+
 def test_neighbouring_passages_are_both_found(spark):
     # Made-up texts: two exact passages of 60 words with 60 different words between them.
     one, two = [f"first{i}" for i in range(60)], [f"second{i}" for i in range(60)]
