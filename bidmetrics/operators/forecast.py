@@ -4,8 +4,9 @@ The model is fitted with grouped aggregates only, so it scales with the number o
 
 * The history is the log's *coverage*: the run of days around the request-weighted median day
   whose totals reach ``coverage_share`` of the median day's, with gaps of at most a week; this
-  leaves out stray days produced by clock errors. Only whole weeks ending on the last covered day
-  are used; an app's missing days count as zero requests.
+  leaves out stray days produced by clock errors. It is cut into weeks that end on the last covered
+  day; the oldest may have fewer days and weighs as much less. An app's missing days count as zero
+  requests, and its requests on stray days count evenly over all weeks.
 * Per app, an ordinary least-squares line through its weekly totals (week 0 is the oldest) gives
   the level of the last week; a damped share of its slope carries the level into future weeks. The
   sums over all weeks are closed forms, so absent weeks need no rows.
@@ -72,44 +73,35 @@ def forecast_daily_requests(
     daily: DataFrame,
     horizon_days: int = DEFAULT_HORIZON_DAYS,
     end: dt.date | None = None,
-    weeks: int | None = None,
     coverage_share: float = DEFAULT_COVERAGE_SHARE,
     trend_damping: float = DEFAULT_TREND_DAMPING,
     weekday_smoothing: float = DEFAULT_WEEKDAY_SMOOTHING,
 ) -> DataFrame:
     """``app_id, day, forecast`` for the ``horizon_days`` days after the history.
 
-    ``daily`` holds ``day, app_id, count``. The history ends at ``end`` (default: the last covered
-    day) and spans ``weeks`` whole weeks (default: all whole weeks of the coverage). Apps seen only
-    outside these weeks get a flat forecast of all their requests spread over the weeks.
+    ``daily`` holds ``day, app_id, count``. The history spans the coverage up to ``end`` (default: the last
+    covered day; later days are then left out). Every request of an app changes its forecast.
     """
+    start, end_cov = coverage(daily, coverage_share)
     known = daily if end is None else daily.where(F.col("day") <= F.lit(end))
-    start_cov, end_cov = coverage(daily, coverage_share)
     end = end or end_cov
-    if weeks is None:
-        weeks = max(1, ((end - start_cov).days + 1) // 7)
-    first = end - dt.timedelta(days=7 * weeks - 1)
-    history = daily.where((F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(end))).withColumn(
-        "week", F.floor(F.datediff("day", F.lit(first)) / 7).cast("int")
-    )
+    days = max(1, (end - start).days + 1)
+    weeks = -(-days // 7)
     sum_t, sum_tt = _ols_sums(weeks)
-    n = float(weeks)
+    n = days / 7  # the oldest week, number 0, weighs by its days
+    inside = F.col("day").between(F.lit(start), F.lit(end))
+    week = F.when(inside, weeks - 1 - F.floor(F.datediff(F.lit(end), "day") / 7)).otherwise(F.lit(sum_t / n))
     weekdays = [
         F.sum(F.when(F.dayofweek("day") == d, F.col("count")).otherwise(0)).cast("double").alias(f"dow{d}")
         for d in range(1, 8)
     ]
-    total = F.sum("count").cast("double")
-    in_weeks = history.groupBy("app_id").agg(
-        total.alias("sum_y"), F.sum(F.col("count") * F.col("week")).cast("double").alias("sum_ty"), *weekdays
-    )
-    elsewhere = known.join(in_weeks.select("app_id"), "app_id", "left_anti").groupBy("app_id").agg(
-        total.alias("sum_y"), (total * F.lit((weeks - 1) / 2)).alias("sum_ty"), *weekdays
+    per_app = known.groupBy("app_id").agg(
+        F.sum("count").cast("double").alias("sum_y"), F.sum(F.col("count") * week).cast("double").alias("sum_ty"), *weekdays
     )
-    per_app = in_weeks.unionByName(elsewhere)
     denominator = n * sum_tt - sum_t * sum_t
     slope = (
         (F.lit(n) * F.col("sum_ty") - F.lit(sum_t) * F.col("sum_y")) / F.lit(denominator)
-        if denominator
+        if weeks > 1
         else F.lit(0.0)
     )
     model = per_app.select(

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidmetrics.functions.calendar import DEFAULT_TZ, month_start, week_start
@@ -226,6 +226,39 @@ def daily_device_sketches(
     )
 
 
+# log2 of the devices that an audience sketch holds; smaller audiences are exact.
+AUDIENCE_LG_K = 13
+
+
+def monthly_audience_sketches(log: DataFrame, feed: Feed, tz: str = DEFAULT_TZ) -> DataFrame:
+    """``month, app_id, sketch``: a sketch of each month's devices per app that can be intersected and subtracted."""
+    keep_sketches_hashed(log.sparkSession)
+    rows = device_rows(log, feed, tz).select(month_start("day").alias("month"), "app_id", "device_id")
+    return rows.groupBy("month", "app_id").agg(F.theta_sketch_agg(F.xxhash64("device_id"), AUDIENCE_LG_K).alias("sketch"))
+
+
+def audience_change(sketches: DataFrame) -> DataFrame:
+    """``app_id, month, active, kept, gained, lost`` of each month against the one before, from ``month, app_id, sketch``.
+
+    An app has a row for the month after its last one too, in which it lost all devices.
+    """
+    now = sketches.select("app_id", "month", F.col("sketch").alias("now"))
+    before = sketches.where(F.col("month") < F.lit("9999-12-01").cast("date")).select(
+        "app_id", F.add_months("month", 1).alias("month"), F.col("sketch").alias("before")
+    )
+
+    def size(sketch: Column) -> Column:
+        return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint")
+
+    def left(one: str, other: str) -> Column:
+        return F.when(F.col(other).isNull(), size(F.col(one))).otherwise(size(F.theta_difference(one, other)))
+
+    return now.join(before, ["app_id", "month"], "full_outer").select(
+        "app_id", "month", size(F.col("now")).alias("active"), size(F.theta_intersection("now", "before")).alias("kept"),
+        left("now", "before").alias("gained"), left("before", "now").alias("lost"),
+    )
+
+
 def approx_daily_active_devices(
     log: DataFrame, feed: Feed, tz: str = DEFAULT_TZ, lg_k: int = DEFAULT_LG_K
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bidmetrics.functions.calendar import DEFAULT_TZ, week_start
 from bidmetrics.functions.keys import parse_long, strip_control
 from bidmetrics.operators import reports as R
-from bidmetrics.plans.reports import store_daily_sketches
+from bidmetrics.plans.reports import store_daily_sketches, store_monthly_audiences
 from bidmetrics.session import cut_lineage, job_dir
 from bidmetrics.sources.feeds import AMAX, TANX, Feed, read_log, with_event_time
 from bidmetrics.sources.keyed import CATEGORY_LAYOUT, DAILY_LAYOUT, KEY_SEPARATOR, PERIOD_LAYOUT, KeyLayout, to_keyed
@@ -88,6 +88,20 @@ def approx_period_from_stored_sketches(spark: SparkSession, folder: str, tz: str
     return found[0].unionByName(found[1])
 
 
+def monthly_audience_change(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Estimated devices that each app kept, gained and lost from month to month, in either feed.
+
+    Each log is stored as sketches per app and month first, which later loads add to; the answer comes from these
+    alone.
+    """
+    found = []
+    for feed in (TANX, AMAX):
+        path = table_path(folder, log_table(feed.name))
+        stored = store_monthly_audiences(spark, path, feed, job_dir(spark, f"{feed.name}_monthly_audiences", path), tz)
+        found.append(R.audience_change(stored).select(F.lit(feed.name).alias("feed"), "*"))
+    return found[0].unionByName(found[1])
+
+
 def _disagreements(name: str, report: DataFrame, layout: KeyLayout, stored: DataFrame, tz: str) -> DataFrame:
     for field in layout.text_fields:
         report = report.where(~F.coalesce(F.col(field).contains(KEY_SEPARATOR), F.lit(False)))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidmetrics.plans import audience, identity, reports, tables, views
+from bidmetrics.plans import audience, behaviour, identity, reports, tables, views
 from bidmetrics.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -82,6 +82,10 @@ BATCH_JOBS: dict[str, Job] = {
     "campaign_window_reach": audience.campaign_window_reach,
     "approx_period_from_stored_sketches": audience.approx_period_from_stored_sketches,
     "audit_stored_reports": audience.audit_stored_reports,
+    "monthly_audience_change": audience.monthly_audience_change,
+    "similar_apps_by_audience": behaviour.similar_apps_by_audience,
+    "app_session_report": behaviour.app_session_report,
+    "next_app_transitions": behaviour.next_app_transitions,
 }
 
 STREAMING_JOBS: dict[str, Job] = {

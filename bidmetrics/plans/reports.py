@@ -414,19 +414,35 @@ def all_amax_reports(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------------
 
 
+def store_load(sketches: DataFrame, log: DataFrame, out: str, partition_by: str) -> DataFrame:
+    """Store the sketches of one load of a log beside those of earlier loads, and return all that are stored.
+
+    A load is known by what its rows hold. So storing the same rows again replaces the same files, whatever path
+    they come from, and a load with other rows adds to what is stored.
+    """
+    hashed = F.xxhash64(*log.columns)
+    held = log.agg(F.count(F.lit(1)), F.bit_xor(hashed), F.sum(F.pmod(hashed, F.lit(1 << 32)))).first()
+    load = f"{out}/load={source_tag(*map(str, held))}"
+    sketches.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_by).parquet(load)
+    return sketches.sparkSession.read.schema(sketches.schema).parquet(out)
+
+
 def store_daily_sketches(
     spark: SparkSession, log_path: str, feed: Feed, out: str, tz: str = DEFAULT_TZ
 ) -> DataFrame:
-    """Store one distinct-device sketch per app and local day of a log, and return those of all logs.
+    """Store one distinct-device sketch per app and local day of a log, and return those of all loads.
 
-    Each log path is a load of its own, replaced as a whole when stored again. Sketches of one app and day
-    from several logs are merged on reading, so late rows add to earlier days. Weekly and monthly estimates
-    are merged from the result with ``operators.reports.approx_period_active_devices_from`` without
-    reading requests again.
+    Sketches of one app and day from several loads are merged on reading, so late rows add to earlier days, and
+    a later load at the same path adds too. Weekly and monthly estimates are merged from the result with
+    ``operators.reports.approx_period_active_devices_from`` without reading requests again.
     """
-    sketches = R.daily_device_sketches(read_log(spark, log_path, feed), feed, tz)
-    sketches.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(
-        f"{out}/load={source_tag(log_path)}"
-    )
-    stored = spark.read.schema(sketches.select("day", "app_id", "sketch").schema).parquet(out)
+    log = read_log(spark, log_path, feed)
+    stored = store_load(R.daily_device_sketches(log, feed, tz), log, out, "day")
     return stored.groupBy("day", "app_id").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
+def store_monthly_audiences(spark: SparkSession, log_path: str, feed: Feed, out: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Store one sketch of devices per app and month that can be intersected, and return those of all loads."""
+    log = read_log(spark, log_path, feed)
+    stored = store_load(R.monthly_audience_sketches(log, feed, tz), log, out, "month")
+    return stored.groupBy("month", "app_id").agg(F.theta_union_agg("sketch", R.AUDIENCE_LG_K).alias("sketch"))

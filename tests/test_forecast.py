@@ -71,3 +71,17 @@ def test_every_app_is_forecast(spark):
     daily = spark.createDataFrame(rows, "day DATE, app_id STRING, count BIGINT")
     forecast = forecast_daily_requests(daily, horizon_days=7)
     assert {(r.app_id, r["count"]) for r in forecast.groupBy("app_id").count().collect()} == {("busy", 7), ("early", 7), ("stray", 7)}
+
+
+def test_requests_of_any_day_change_the_forecast(spark):
+    # Made-up counts of 20 days, and one day in turn with a thousand requests more.
+    first = dt.date(2025, 11, 24)
+
+    def total(extra=None):
+        rows = [(first + dt.timedelta(days=i), "app", 1100 if i == extra else 100) for i in range(20)]
+        daily = spark.createDataFrame(rows, "day DATE, app_id STRING, count BIGINT")
+        return forecast_daily_requests(daily).agg(F.sum("forecast")).first()[0]
+
+    usual = total()
+    assert usual == pytest.approx(1400, rel=1e-6)
+    assert all(abs(total(day) - usual) > 1 for day in (0, 3, 12, 19))
