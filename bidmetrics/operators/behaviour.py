@@ -64,23 +64,29 @@ def similar_apps(requests: DataFrame, most: int = 10) -> DataFrame:
     )
 
 
-def device_sessions(timed: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
-    """``feed, device_id, start_ms, end_ms, requests, entry_app, apps``, one row per session.
+def device_stretches(timed: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
+    """Requests of a device in one stretch of ``idle_ms`` on the clock, which are never in different sessions.
 
-    ``timed`` has ``event_ms`` too. A request ``idle_ms`` or more after the device's last one starts a session.
-    Requests of one stretch of ``idle_ms`` on the clock belong together in any case, so they are aggregated
-    first and only these stretches are put in order. The entry app is that of the first request, of those at
-    the same time the one with the smallest key.
+    ``timed`` has ``event_ms`` too. The columns are ``feed, device_id, stretch``, and of its requests
+    ``start_ms, end_ms, requests, entry`` (time, key and app of the first) and ``apps``.
     """
-    stretch = ["feed", "device_id", F.floor(F.col("event_ms") / idle_ms).alias("stretch")]
     app = F.coalesce("app_id", F.lit(""))
-    stretches = timed.groupBy(*stretch).agg(
+    return timed.groupBy("feed", "device_id", F.floor(F.col("event_ms") / idle_ms).alias("stretch")).agg(
         F.min("event_ms").alias("start_ms"),
         F.max("event_ms").alias("end_ms"),
         F.count(F.lit(1)).alias("requests"),
         F.min(F.struct("event_ms", "row_key", app.alias("app"))).alias("entry"),
         F.collect_set(app).alias("apps"),
     )
+
+
+def device_sessions(stretches: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
+    """``feed, device_id, start_ms, end_ms, requests, entry_app, apps``, one row per session.
+
+    A request ``idle_ms`` or more after the device's last one starts a session. Only a device's stretches (see
+    ``device_stretches``) are put in order, not its requests. The entry app is that of the first request, of those
+    at the same time the one with the smallest key.
+    """
     in_time = Window.partitionBy("feed", "device_id").orderBy("stretch")
     starts = F.coalesce(F.col("start_ms") - F.lag("end_ms").over(in_time) >= idle_ms, F.lit(True))
     numbered = stretches.withColumn("starts", starts.cast("int")).withColumn("session", F.sum("starts").over(in_time))

@@ -24,7 +24,7 @@ def similar_apps_by_audience(spark: SparkSession, folder: str) -> DataFrame:
 
 def app_session_report(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Sessions that touch each app per day, how many begin in it and how long they last."""
-    return B.session_report(B.device_sessions(with_event_time(_requests(spark, folder), tz)), tz)
+    return B.session_report(B.device_sessions(B.device_stretches(with_event_time(_requests(spark, folder), tz))), tz)
 
 
 def next_app_transitions(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:

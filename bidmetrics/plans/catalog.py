@@ -98,6 +98,7 @@ STREAMING_JOBS: dict[str, Job] = {
     "stream_purge_junk_keys": streams.stream_purge_junk_keys,
     "stream_unified_requests": streams.stream_unified_requests,
     "stream_refresh_daily_report_rows": streams.stream_refresh_daily_report_rows,
+    "stream_device_sessions": streams.stream_device_sessions,
 }
 
 JOBS: dict[str, Job] = {**BATCH_JOBS, **STREAMING_JOBS}

@@ -72,13 +72,9 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{output_root(spark)}/{job}/{source_tag(*inputs)}"
 
 
-def stream_checkpoint(spark: SparkSession, job: str, *paths: str) -> str:
-    """Progress folder of a streaming job for the given input and output paths.
-
-    The output path is part of the name, so progress recorded for one sink is never applied to
-    another (which would skip rows the new sink never received).
-    """
-    return f"{checkpoint_root(spark)}/streams/{job}/{source_tag(*paths)}"
+def stream_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """Folder of a streaming job for the given inputs, which holds its progress and its sink."""
+    return f"{checkpoint_root(spark)}/streams/{job}/{source_tag(*inputs)}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

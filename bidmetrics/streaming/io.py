@@ -1,26 +1,24 @@
 """Stream sources and exactly-once sinks.
 
-``read_stream`` reads a folder of Parquet files (or one file) as a stream. ``ChangelogTable`` is a
-sink for update-mode aggregations: each micro-batch's changed rows are written to the partition
-``batch_id=<id>`` with dynamic partition overwrite, so re-running a batch after a restart replaces
-exactly what it wrote before; the current table is, per key, the row of the latest batch, and
-periodic snapshots keep reading it cheap.
+``read_stream`` reads a folder of Parquet files (or one file) as a stream. Each micro-batch is written to the
+partition ``batch_id=<id>``, so re-running a batch after a restart replaces exactly what it wrote before. The
+current table of an update-mode aggregation is, per key, the row of the latest batch.
+
+A job keeps its progress and its sink in one folder of the checkpoint storage, so neither is lost without the
+other. Both grow with what streams in; where the cluster has a table format, its maintenance can replace this sink.
 """
 
 from __future__ import annotations
 
 import posixpath
-import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
-from bidmetrics.session import job_dir, keep_state_on_disk, stream_checkpoint
+from bidmetrics.session import keep_state_on_disk
 
 
 def _is_single_file(spark: SparkSession, path: str) -> bool:
@@ -35,74 +33,6 @@ def _is_single_file(spark: SparkSession, path: str) -> bool:
     return fs.isFile(hadoop_path)
 
 
-def _file_system(spark: SparkSession, path: str):
-    jvm = getattr(spark.sparkContext, "_jvm", None)
-    if jvm is None:
-        return None, None
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _file_system(spark, path)
-    return True if fs is None else bool(fs.exists(hadoop_path))
-
-
-def _has_partitions(spark: SparkSession, path: str, column: str) -> bool:
-    """True when the table at ``path`` has a folder for some value of its partition column."""
-    fs, pattern = _file_system(spark, f"{path.rstrip('/')}/{column}=*")
-    return True if fs is None else len(fs.globStatus(pattern) or []) > 0
-
-
-def _read_marker(spark: SparkSession, path: str) -> str | None:
-    fs, hadoop_path = _file_system(spark, path)
-    if fs is None:
-        try:
-            row = spark.read.text(path).first()
-        except AnalysisException:
-            return None
-        return row[0] if row else None
-    if not fs.exists(hadoop_path):
-        return None
-    stream = fs.open(hadoop_path)
-    try:
-        jvm = spark.sparkContext._jvm
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip() or None
-    finally:
-        stream.close()
-
-
-def _write_marker(spark: SparkSession, path: str, text: str) -> None:
-    fs, hadoop_path = _file_system(spark, path)
-    if fs is None:
-        spark.createDataFrame([(text,)], "value STRING").coalesce(1).write.mode("overwrite").text(path)
-        return
-    stream = fs.create(hadoop_path, True)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
-
-
-def stream_locations(spark: SparkSession, job: str, *inputs: str) -> tuple[str, str]:
-    """``(output folder, progress folder)`` of a streaming job, always of one generation.
-
-    Outputs and progress live in different places (the output root and ``spark.checkpoint.dir``),
-    so one can be lost without the other; resuming a stream whose sink was removed would skip rows
-    the sink never kept, and restarting one whose progress was lost would mix two runs in one sink.
-    The job's output folder therefore names its current generation in ``_generation``, and both
-    folders are per generation; when either is missing a new generation starts from the beginning.
-    """
-    root = job_dir(spark, job, *inputs)
-    progress_root = stream_checkpoint(spark, job, *inputs)
-    marker = f"{root}/_generation"
-    generation = _read_marker(spark, marker)
-    if generation is None or not _path_exists(spark, f"{progress_root}/{generation}"):
-        generation = uuid.uuid4().hex[:12]
-        _write_marker(spark, marker, generation)
-    return f"{root}/{generation}", f"{progress_root}/{generation}"
-
-
 def read_stream(
     spark: SparkSession, path: str, schema: StructType | str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -120,92 +50,42 @@ def read_stream(
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-@dataclass(frozen=True)
-class ChangelogTable:
-    """A keyed table kept as per-batch changes; the latest batch's row wins per key.
+def write_batch(batch: DataFrame, batch_id: int, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a micro-batch to its own partition of a table; written again, it replaces itself."""
+    (
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id", *partition_by)
+        .parquet(path)
+    )
+
 
-    Changes live in ``<path>/batch_id=<id>``. ``compact`` writes the current table as a snapshot in
-    ``<path>_snapshots/upto=<id>``; readers then take the latest snapshot plus the batches after it,
-    both found by partition pruning, so reading stays proportional to recent changes. Snapshots are
-    idempotent: compacting again up to the same batch rewrites the same rows.
-    """
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows written to a table of micro-batches, with ``batch_id``; none if no batch was written yet."""
+    known = StructType([*schema.fields]).add("batch_id", LongType())
+    spark.createDataFrame([], known).write.mode("append").partitionBy("batch_id").parquet(path)  # the folder exists from now on
+    return spark.read.schema(known).parquet(path)
+
+
+def newest_rows(batches: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each key the row of the latest batch."""
+    values = [c for c in batches.columns if c not in key and c != "batch_id"]
+    latest = batches.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+    return latest.select(*[F.col(c) if c in key else F.col(f"v.{c}").alias(c) for c in batches.columns if c != "batch_id"])
 
-    path: str
-    key: tuple[str, ...]
-
-    @property
-    def snapshots_path(self) -> str:
-        return self.path.rstrip("/") + "_snapshots"
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path)
-        )
-
-    def exists(self, spark: SparkSession) -> bool:
-        """True once at least one batch has been written."""
-        return _has_partitions(spark, self.path, "batch_id")
-
-    def _latest_snapshot(self, spark: SparkSession) -> tuple[DataFrame | None, int | None]:
-        if not _has_partitions(spark, self.snapshots_path, "upto"):
-            return None, None
-        snapshots = spark.read.parquet(self.snapshots_path)
-        upto = snapshots.agg(F.max("upto")).first()[0]
-        if upto is None:
-            return None, None
-        return snapshots.where(F.col("upto") == F.lit(upto)).drop("upto"), upto
-
-    def current(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
-        """The table now: for each key, the values written by the latest batch."""
-        values = [c for c in columns if c not in self.key]
-        changes = spark.read.parquet(self.path)
-        snapshot, upto = self._latest_snapshot(spark)
-        if snapshot is not None:
-            recent = changes.where(F.col("batch_id") > F.lit(upto)).select(*columns, "batch_id")
-            changes = snapshot.select(*columns, F.lit(upto).cast("bigint").alias("batch_id")).unionByName(recent)
-        latest = changes.groupBy(*self.key).agg(
-            F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
-        )
-        return latest.select(*self.key, *[F.col(f"v.{c}").alias(c) for c in values]).select(*columns)
-
-    def batches_since_snapshot(self, spark: SparkSession) -> int:
-        """Number of batches written after the latest snapshot."""
-        _, upto = self._latest_snapshot(spark)
-        changes = spark.read.parquet(self.path)
-        if upto is not None:
-            changes = changes.where(F.col("batch_id") > F.lit(upto))
-        return changes.select("batch_id").distinct().count()
-
-    def compact(self, spark: SparkSession, columns: Sequence[str]) -> None:
-        """Write the current table as a snapshot up to the latest batch."""
-        upto = spark.read.parquet(self.path).agg(F.max("batch_id")).first()[0]
-        if upto is None:
-            return
-        (
-            self.current(spark, columns)
-            .withColumn("upto", F.lit(upto).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("upto")
-            .parquet(self.snapshots_path)
-        )
-
-
-def run_update_stream(
-    aggregated: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str
+
+def run_stream(
+    rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "update"
 ) -> StreamingQuery:
-    """Run an update-mode aggregation until the available input is consumed, handing on each batch's changes.
+    """Run a stream until the available input is consumed, handing each micro-batch to ``write``.
 
     State is kept on disk unless the session names a state store.
     """
-    keep_state_on_disk(aggregated.sparkSession)
+    keep_state_on_disk(rows.sparkSession)
     query = (
-        aggregated.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        rows.writeStream.outputMode(mode)
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -214,19 +94,15 @@ def run_update_stream(
     return query
 
 
-def run_append_stream(
-    rows: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = ()
-) -> StreamingQuery:
+def run_append_stream(rows: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     """Append a stateless stream to a Parquet folder; the file sink's log makes each row land once."""
-    writer = (
+    query = (
         rows.writeStream.outputMode("append")
         .format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
+        .start()
     )
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    query = writer.start()
     query.awaitTermination()
     return query

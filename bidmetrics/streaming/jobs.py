@@ -1,10 +1,9 @@
 """Streaming jobs: reports, cell merges, purges and request tables kept current as logs stream in.
 
 Each job takes ``(spark, folder)``, streams the folder's log with ``availableNow`` so that all files
-present are consumed, and returns the current table as a batch DataFrame. Progress and state live in
-``spark.checkpoint.dir``; outputs live in the output root, both under a folder named for the job, its
-inputs and a generation (see ``stream_locations``), so a later run resumes where the previous one
-stopped.
+present are consumed, and returns the current table as a batch DataFrame. Progress, state and output live
+under ``spark.checkpoint.dir`` in one folder named for the job and its inputs, so a later run resumes where the
+previous one stopped.
 """
 
 from __future__ import annotations
@@ -14,31 +13,21 @@ from pyspark.sql import functions as F
 
 from bidmetrics.functions.calendar import DEFAULT_TZ
 from bidmetrics.functions.keys import JUNK_PREFIX
+from bidmetrics.operators import behaviour as B
 from bidmetrics.operators import maintenance as M
 from bidmetrics.operators import reports as R
+from bidmetrics.session import cut_lineage, stream_dir
 from bidmetrics.sources.cells import LOG_FAMILY
 from bidmetrics.sources.feeds import AMAX, TANX, Feed, normalize, with_event_time
 from bidmetrics.sources.keyed import DAILY_LAYOUT, to_keyed
 from bidmetrics.sources.tables import log_table, read_table, schema_of, table_path
-from bidmetrics.streaming.io import (
-    ChangelogTable,
-    read_stream,
-    run_append_stream,
-    run_update_stream,
-    stream_locations,
-)
+from bidmetrics.streaming.io import newest_rows, read_batches, read_stream, run_append_stream, run_stream, write_batch
 
 LOG_COLUMNS = TANX.stored_columns
 
 # Files per micro-batch: a large backlog is worked off in bounded batches.
 MAX_FILES_PER_TRIGGER = 1000
 
-# Tasks that a micro-batch's rows of one day are dealt to, which is also how many files they make.
-TASKS_PER_DAY = 16
-
-# A changelog sink is compacted into a snapshot once this many batches follow the last one.
-COMPACT_AFTER_BATCHES = 32
-
 
 def _stream_log(spark: SparkSession, folder: str, feed: Feed) -> tuple[str, DataFrame]:
     path = table_path(folder, log_table(feed.name))
@@ -48,14 +37,9 @@ def _stream_log(spark: SparkSession, folder: str, feed: Feed) -> tuple[str, Data
 def _run_report_stream(
     spark: SparkSession, job: str, inputs: tuple[str, ...], aggregated: DataFrame, key: tuple[str, ...]
 ) -> DataFrame:
-    out, progress = stream_locations(spark, job, *inputs)
-    sink = ChangelogTable(out + "/changes", key)
-    run_update_stream(aggregated, sink.write_batch, progress)
-    if not sink.exists(spark):
-        return spark.createDataFrame([], aggregated.schema)
-    if sink.batches_since_snapshot(spark) >= COMPACT_AFTER_BATCHES:
-        sink.compact(spark, aggregated.columns)
-    return sink.current(spark, aggregated.columns)
+    out = stream_dir(spark, job, *inputs)
+    run_stream(aggregated, lambda batch, batch_id: write_batch(batch, batch_id, out + "/changes"), out + "/progress")
+    return newest_rows(read_batches(spark, out + "/changes", aggregated.schema), key)
 
 
 # ---------------------------------------------------------------------------------------------------
@@ -103,23 +87,16 @@ def stream_tanx_daily_requests(spark: SparkSession, folder: str, tz: str = DEFAU
     job = "stream_tanx_daily_requests"
     path, stream = _stream_log(spark, folder, TANX)
     aggregated = R.daily_app_requests(stream, TANX, tz)
-    base, progress = stream_locations(spark, job, path)
-    typed = ChangelogTable(base + "/changes", R.DAY_KEY)
-    keyed = ChangelogTable(base + "/keyed_changes", ("row_key",))
+    out = stream_dir(spark, job, path)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        typed.write_batch(batch, batch_id)
-        keyed.write_batch(to_keyed(batch, DAILY_LAYOUT, tz), batch_id)
+        write_batch(batch, batch_id, out + "/changes")
+        write_batch(to_keyed(batch, DAILY_LAYOUT, tz), batch_id, out + "/keyed_changes")
         batch.unpersist()
 
-    run_update_stream(aggregated, write_batch, progress)
-    if not typed.exists(spark):
-        return spark.createDataFrame([], aggregated.schema)
-    if typed.batches_since_snapshot(spark) >= COMPACT_AFTER_BATCHES:
-        typed.compact(spark, aggregated.columns)
-        keyed.compact(spark, ["row_key", "count"])
-    return typed.current(spark, aggregated.columns)
+    run_stream(aggregated, write, out + "/progress")
+    return newest_rows(read_batches(spark, out + "/changes", aggregated.schema), R.DAY_KEY)
 
 
 def stream_tanx_daily_active_devices(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -173,8 +150,8 @@ def stream_amax_app_category_counts(spark: SparkSession, folder: str) -> DataFra
 def stream_cell_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed cell writes applied to the wide Tanx log, newest version per cell winning.
 
-    The newest version of each cell is kept in streaming state; the stored wide table is the
-    starting log upserted with the current winners.
+    The newest version of each cell is kept in streaming state and stored beside the log. The two are merged on
+    reading, so new writes never rewrite the log.
     """
     job = "stream_cell_merge"
     log_path = table_path(folder, log_table(TANX.name))
@@ -187,21 +164,16 @@ def stream_cell_merge(spark: SparkSession, folder: str) -> DataFrame:
         *[F.max(F.when(F.col("qualifier") == F.lit(q), F.col("value"))).alias(q) for q in LOG_COLUMNS]
     )
     base = spark.read.schema(TANX.schema).parquet(log_path)
-    out = stream_locations(spark, job, log_path, cells_path)[0]
-    wide.write.mode("overwrite").parquet(out + "/newest_cells")
-    newest = spark.read.parquet(out + "/newest_cells")
-    M.upsert_rows(base, newest).write.mode("overwrite").parquet(out + "/log")
-    return spark.read.parquet(out + "/log")
+    return M.upsert_rows(base, cut_lineage(wide))
 
 
 def stream_purge_junk_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The streamed Tanx log copied to a clean table without rows whose key starts with U+0002."""
     job = "stream_purge_junk_keys"
     path, stream = _stream_log(spark, folder, TANX)
-    root, progress = stream_locations(spark, job, path)
-    out = root + "/log"
-    run_append_stream(M.delete_by_prefix(stream, JUNK_PREFIX), out, progress)
-    return spark.read.schema(TANX.schema).parquet(out)
+    out = stream_dir(spark, job, path)
+    run_append_stream(M.delete_by_prefix(stream, JUNK_PREFIX), out + "/log", out + "/progress")
+    return spark.read.schema(TANX.schema).parquet(out + "/log")
 
 
 UNIFIED_STREAM_COLUMNS = (
@@ -218,12 +190,15 @@ def stream_unified_requests(spark: SparkSession, folder: str, tz: str = DEFAULT_
         paths.append(path)
         timed = with_event_time(normalize(stream, feed), tz)
         parts.append(timed.select(F.lit(feed.name).alias("feed"), *UNIFIED_STREAM_COLUMNS[1:]))
-    root, progress = stream_locations(spark, job, *paths)
-    out = root + "/requests"
-    # Rows of a day meet in a few tasks, so files follow days and not tasks times days.
-    unified = parts[0].unionByName(parts[1]).repartition("day", F.pmod(F.xxhash64("row_key"), F.lit(TASKS_PER_DAY)))
-    run_append_stream(unified, out, progress, ("day",))
-    return spark.read.schema(unified.schema).parquet(out).select(*UNIFIED_STREAM_COLUMNS)
+    out = stream_dir(spark, job, *paths)
+    unified = parts[0].unionByName(parts[1])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Rows of a day meet in as many tasks as their size asks for, so files follow days and not tasks times days.
+        write_batch(batch.hint("rebalance", "day"), batch_id, out + "/requests", ("day",))
+
+    run_stream(unified, write, out + "/progress", "append")
+    return read_batches(spark, out + "/requests", unified.schema).select(*UNIFIED_STREAM_COLUMNS)
 
 
 def stream_refresh_daily_report_rows(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -237,9 +212,21 @@ def stream_refresh_daily_report_rows(spark: SparkSession, folder: str, tz: str =
     keyed = to_keyed(R.daily_app_requests(stream, TANX, tz), DAILY_LAYOUT, tz)
     current = _run_report_stream(spark, job, (path, stored_path), keyed, ("row_key",))
     stored = read_table(spark, folder, "daily_report_rows")
-    out = stream_locations(spark, job, path, stored_path)[0]
-    # The streamed counts are read twice by the merge; store them once.
-    current.write.mode("overwrite").parquet(out + "/streamed")
-    streamed = spark.read.parquet(out + "/streamed")
-    M.replace_rows(stored, streamed).write.mode("overwrite").parquet(out + "/keyed")
-    return spark.read.parquet(out + "/keyed")
+    return M.replace_rows(stored, cut_lineage(current))  # the counts are read twice
+
+
+def stream_device_sessions(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Sessions of each device in either feed, split after 30 idle minutes, kept current.
+
+    The state holds a device's half-hours, which requests join in any order. Sessions are put together from
+    these on reading, so a late request may extend one or join two.
+    """
+    parts, paths = [], []
+    for feed in (TANX, AMAX):
+        path, stream = _stream_log(spark, folder, feed)
+        paths.append(path)
+        parts.append(with_event_time(B.requests_of_devices(stream, feed), tz))
+    stretches = B.device_stretches(parts[0].unionByName(parts[1]))
+    current = _run_report_stream(spark, "stream_device_sessions", tuple(paths), stretches, ("feed", "device_id", "stretch"))
+    columns = ["feed", "device_id", "start_ms", "end_ms", "requests"]
+    return B.device_sessions(current).select(*columns, F.size("apps").cast("bigint").alias("apps"))

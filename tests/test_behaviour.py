@@ -83,7 +83,7 @@ def test_sessions_over_half_hours(spark):
     times = [(1_799_999, "x"), (3_599_998, "y"), (5_399_998, "z"), (5_399_998, None), (5_400_000, "x")]
     rows = [("tanx", app, "d", f"k{i}", ms) for i, (ms, app) in enumerate(times)]
     timed = spark.createDataFrame(rows, "feed STRING, app_id STRING, device_id STRING, row_key STRING, event_ms BIGINT")
-    found = sorted((r.start_ms, r.end_ms, r.requests, r.entry_app, *sorted(r.apps)) for r in B.device_sessions(timed).collect())
+    found = sorted((r.start_ms, r.end_ms, r.requests, r.entry_app, *sorted(r.apps)) for r in B.device_sessions(B.device_stretches(timed)).collect())
     assert found == [(1_799_999, 3_599_998, 2, "x", "x", "y"), (5_399_998, 5_400_000, 3, "z", "", "x", "z")]
     moves = B.app_transitions(timed).select("app_id", "next_app_id", F.col("share")).collect()
     assert sorted(map(tuple, moves)) == [("x", "y", 1.0), ("y", "z", 1.0), ("z", "x", 1.0)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bidmetrics.operators import reports as R
 from bidmetrics.sources.feeds import TANX, read_log
 from bidmetrics.streaming import jobs as S
-from bidmetrics.streaming.io import ChangelogTable, read_stream, run_update_stream
+from bidmetrics.streaming.io import newest_rows, read_batches, read_stream, run_stream, write_batch
 from tests.conftest import data_folder
 
 
@@ -18,6 +18,10 @@ def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def writer(path):
+    return lambda batch, batch_id: write_batch(batch, batch_id, path)
+
+
 def test_restart_neither_loses_nor_double_counts(spark):
     path = data_folder("sf0.01")
     first = rows(S.stream_tanx_daily_active_devices(spark, path))
@@ -32,13 +36,14 @@ def test_files_arriving_in_turn_with_late_rows(spark, tmp_path):
     # Later event times land first; earlier ones arrive in a later file.
     late = log.where(F.col("row_key").substr(33, 13) < "1765000000000")
     early = log.where(~(F.col("row_key").substr(33, 13) < "1765000000000"))
-    sink = ChangelogTable(os.path.join(tmp_path, "sink"), R.PERIOD_KEY)
+    sink = os.path.join(tmp_path, "sink")
     checkpoint = os.path.join(tmp_path, "checkpoint")
     for i, part in enumerate([early, late]):
         part.coalesce(1).write.parquet(os.path.join(landing, f"part-{i}"))
         stream = read_stream(spark, landing + "/*", TANX.schema)
-        run_update_stream(S.streaming_period_device_days(stream, TANX), sink.write_batch, checkpoint)
-    got = rows(sink.current(spark, ["period_start", "grain", "app_id", "count"]))
+        counted = S.streaming_period_device_days(stream, TANX)
+        run_stream(counted, writer(sink), checkpoint)
+    got = rows(newest_rows(read_batches(spark, sink, counted.schema), R.PERIOD_KEY))
     assert got == rows(R.period_device_days(log, TANX))
 
 
@@ -61,12 +66,11 @@ def test_crash_after_writing_a_batch_is_repaired_on_restart(spark, tmp_path):
     sink_path = os.path.join(tmp_path, "sink")
     checkpoint = os.path.join(tmp_path, "checkpoint")
 
-    class CrashAfterSecondBatch(ChangelogTable):
+    def crash_after_second_batch(batch, batch_id):
         # Made-up failure: the process dies after writing batch 1 but before it is committed.
-        def write_batch(self, batch, batch_id):
-            super().write_batch(batch, batch_id)
-            if batch_id == 1:
-                raise RuntimeError("simulated crash")
+        write_batch(batch, batch_id, sink_path)
+        if batch_id == 1:
+            raise RuntimeError("simulated crash")
 
     def stream():
         return S.streaming_daily_active_devices(
@@ -74,28 +78,32 @@ def test_crash_after_writing_a_batch_is_repaired_on_restart(spark, tmp_path):
         )
 
     with pytest.raises(Exception):
-        run_update_stream(stream(), CrashAfterSecondBatch(sink_path, R.DAY_KEY).write_batch, checkpoint)
-    sink = ChangelogTable(sink_path, R.DAY_KEY)
-    run_update_stream(stream(), sink.write_batch, checkpoint)
-    got = rows(sink.current(spark, ["day", "app_id", "count"]))
+        run_stream(stream(), crash_after_second_batch, checkpoint)
+    run_stream(stream(), writer(sink_path), checkpoint)
+    got = rows(newest_rows(read_batches(spark, sink_path, stream().schema), R.DAY_KEY))
     assert got == rows(R.daily_active_devices(log, TANX))
 
 
-def test_compacted_changelog_reads_the_same(spark, tmp_path):
-    schema = "k STRING, v BIGINT"
-    sink = ChangelogTable(os.path.join(tmp_path, "changes"), ("k",))
-    sink.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
-    sink.write_batch(spark.createDataFrame([("a", 2)], schema), 1)
-    before = rows(sink.current(spark, ["k", "v"]))
-    sink.compact(spark, ["k", "v"])
-    assert rows(sink.current(spark, ["k", "v"])) == before == [("a", 2), ("b", 1)]
-    assert sink.batches_since_snapshot(spark) == 0
-    sink.write_batch(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
-    assert rows(sink.current(spark, ["k", "v"])) == [("a", 2), ("b", 5), ("c", 1)]
-    assert sink.batches_since_snapshot(spark) == 1
-    sink.compact(spark, ["k", "v"])
-    sink.compact(spark, ["k", "v"])
-    assert rows(sink.current(spark, ["k", "v"])) == [("a", 2), ("b", 5), ("c", 1)]
+def test_latest_batch_wins_and_a_repeated_one_replaces_itself(spark, tmp_path):
+    schema, path = "k STRING, v BIGINT", os.path.join(tmp_path, "changes")
+    for batch_id, written in ((0, [("a", 1), ("b", 1)]), (1, [("a", 9), ("d", 9)]), (1, [("a", 2)]), (2, [("b", 5), ("c", 1)])):
+        batch = spark.createDataFrame(written, schema)
+        write_batch(batch, batch_id, path)
+    assert rows(newest_rows(read_batches(spark, path, batch.schema), ["k"])) == [("a", 2), ("b", 5), ("c", 1)]
+
+
+def test_a_late_request_joins_two_sessions(spark, tmp_path):
+    # Made-up requests of one device, 40 minutes apart, and later one between them.
+    folder = str(tmp_path)
+
+    def land(minutes, name):
+        log = [(f"{name:>032}{1764000000000 + 60_000 * m}", "app", None, None, "device") for m in minutes]
+        spark.createDataFrame(log, TANX.schema).coalesce(1).write.mode("append").parquet(f"{folder}/tanx_log.parquet")
+        return rows(S.stream_device_sessions(spark, folder).select("requests"))
+
+    os.makedirs(f"{folder}/amax_log.parquet")
+    assert land([0, 40], "a") == [(1,), (1,)]
+    assert land([20], "b") == [(3,)]
 
 
 def test_streaming_jobs_on_an_empty_folder(spark, tmp_path):
