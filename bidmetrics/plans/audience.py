@@ -3,7 +3,7 @@ campaign windows, period estimates from stored sketches, and an audit of the key
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidmetrics.functions.calendar import DEFAULT_TZ, week_start
@@ -49,8 +49,8 @@ def _date(text: str) -> Column:
 def campaign_window_reach(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Requests and distinct devices that each campaign window could reach in either feed.
 
-    The logs are reduced to devices per day first. Windows become the days that they cover within the logs,
-    so the two meet by equal days.
+    The logs are reduced to devices per day first. The calendar is then cut where windows begin or end. A device
+    counts once for each piece between two cuts, and windows are put together from whole pieces.
     """
     parts = [
         with_event_time(_log(spark, folder, f).select("row_key", f.device().alias("device_id")), tz)
@@ -63,8 +63,13 @@ def campaign_window_reach(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ
     valid = windows.where("start IS NOT NULL AND end IS NOT NULL")
     inside = valid.withColumn("start", F.greatest("start", F.lit(first))).withColumn("end", F.least("end", F.lit(last)))
     covered = inside.where("start <= end").select("row_key", F.explode(F.sequence("start", "end")).alias("day"))
+    cuts = inside.where("start <= end").select(F.explode(F.array("start", F.date_add("end", 1))).alias("day")).distinct().withColumn("cut", F.lit(1))
+    calendar = days.select("day").distinct().withColumn("logged", F.lit(True)).join(cuts, "day", "full_outer")
+    numbered = calendar.withColumn("piece", F.sum(F.coalesce("cut", F.lit(0))).over(Window.orderBy("day")))
+    pieces = cut_lineage(numbered.where("logged").select("day", "piece"))
+    devices = days.join(pieces, "day").groupBy("feed", "piece", "device_id").agg(F.sum("n").alias("n"))
     reached = (
-        days.join(covered, "day")
+        devices.join(covered.join(pieces, "day").select("row_key", "piece").distinct(), "piece")
         .groupBy("row_key", "feed", "device_id").agg(F.sum("n").alias("n"))
         .groupBy("row_key", "feed").agg(F.sum("n").alias("requests"), F.count(F.lit(1)).alias("devices"))
     )
