@@ -9,11 +9,14 @@ from bidmetrics.llm import (
     decontamination,
     fingerprints,
     language,
+    line_quality,
     mixing,
     near_duplicates,
     passages,
     personal_data,
+    ranked_search,
     secrets,
+    spelling,
     suffixes,
     toxicity,
 )
@@ -53,6 +56,7 @@ OPERATORS = {
     "secrets": lambda d: secrets.find_secrets(d),
     "near duplicates": lambda d: near_duplicates.near_duplicates(d),
     "personal data": lambda d: personal_data.find_personal_data(d),
+    "quality rules": lambda d: line_quality.quality_report(d),
 }
 
 
@@ -72,6 +76,13 @@ def test_passages_of_odd_rows(documents):
     assert passages.repeated_passages(documents.limit(0)).count() == 0
 
 
+def test_search_and_spelling_of_odd_rows(spark, documents):
+    found = {r.doc_id for r in ranked_search.ranked_documents(documents, benchmark(spark)).collect()}
+    assert found == {5}
+    words = {r.word: r.n for r in spelling.vocabulary(spelling.words_with_typos(documents, typo_share=1 << 40), least_letters=5).collect()}
+    assert words == {"again": 32, "words": 16}
+
+
 def test_filters_keep_columns(spark, documents):
     for kept in (
         language.accepted_documents(documents),
