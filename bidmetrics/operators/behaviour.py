@@ -1,4 +1,4 @@
-"""What devices do across apps: shared audiences, sessions, and which app follows which.
+"""What devices do across apps: shared audiences, joint reach, interests, sessions, and which app follows which.
 
 All functions take requests as ``requests_of_devices`` gives them. One device may send a third of all
 requests, or use thousands of apps. Requests are therefore reduced to half-hours before a device's history is
@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidmetrics.functions.calendar import DEFAULT_TZ, local_day
+from bidmetrics.functions.keys import strip_control
+from bidmetrics.operators.reports import CATEGORY_SEPARATOR
+from bidmetrics.session import cut_lineage
 from bidmetrics.sources.feeds import Feed
 
 #: Values that stand for no single device.
@@ -20,12 +23,22 @@ BLOCK_APPS = 256  # apps of one device on either side of a block of pairs
 
 
 def requests_of_devices(log: DataFrame, feed: Feed) -> DataFrame:
-    """``feed, app_id, device_id, row_key`` of the requests whose device names a single one; ``app_id`` may be NULL."""
+    """``feed, app_id, categories, device_id, row_key`` of the requests whose device names a single one.
+
+    ``app_id`` and ``categories`` may be NULL.
+    """
     device = F.coalesce(*[F.col(d) for d in feed.devices])
-    rows = log.select(F.lit(feed.name).alias("feed"), F.col(feed.app).alias("app_id"), device.alias("device_id"), "row_key")
+    own = [F.col(feed.app).alias("app_id"), F.col(feed.categories).alias("categories"), device.alias("device_id")]
+    rows = log.select(F.lit(feed.name).alias("feed"), *own, "row_key")
     return rows.where(F.col("device_id").isNotNull() & ~F.col("device_id").isin(PLACEHOLDER_DEVICES))
 
 
+def sets_of_apps(used: DataFrame) -> DataFrame:
+    """``feed, apps, devices``: how many devices use exactly these apps, from distinct ``feed, app_id, device_id``."""
+    own = used.groupBy("feed", "device_id").agg(F.sort_array(F.collect_list("app_id")).alias("apps"))
+    return own.groupBy("feed", "apps").agg(F.count(F.lit(1)).alias("devices"))
+
+
 def shared_audiences(requests: DataFrame) -> DataFrame:
     """``feed, app_id, other_id, shared, either`` for every two apps with a device in common, in both orders.
 
@@ -34,10 +47,7 @@ def shared_audiences(requests: DataFrame) -> DataFrame:
     """
     used = requests.where("app_id != ''").select("feed", "app_id", "device_id").distinct()
     sizes = used.groupBy("feed", "app_id").agg(F.count(F.lit(1)).alias("size"))
-    sets = (
-        used.groupBy("feed", "device_id").agg(F.sort_array(F.collect_list("app_id")).alias("apps"))
-        .where(F.size("apps") > 1).groupBy("feed", "apps").agg(F.count(F.lit(1)).alias("devices"))
-    )
+    sets = sets_of_apps(used).where(F.size("apps") > 1)
     last = F.floor((F.size("apps") - 1) / BLOCK_APPS).cast("int")
     blocks = sets.withColumn("i", F.explode(F.sequence(F.lit(0), last))).withColumn("j", F.explode(F.sequence("i", last)))
 
@@ -64,6 +74,44 @@ def similar_apps(requests: DataFrame, most: int = 10) -> DataFrame:
     )
 
 
+def widest_reach(requests: DataFrame, most: int = 20) -> DataFrame:
+    """``feed, step, app_id, new_devices, total_devices, reach`` of up to ``most`` apps that reach many devices together.
+
+    Each step takes the app with the most devices that no app before it has, the smallest id of equal ones. Steps
+    read the stored sets of apps that devices use, never the requests, and only the chosen app returns to the driver.
+    """
+    sets = cut_lineage(sets_of_apps(requests.where("app_id != ''").select("feed", "app_id", "device_id").distinct()))
+    everyone = {r.feed: r.n for r in sets.groupBy("feed").agg(F.sum("devices").alias("n")).collect()}
+    reached, steps, left = dict.fromkeys(everyone, 0), [], sets
+    for step in range(1, most + 1):
+        gains = left.select("feed", "devices", F.explode("apps").alias("app_id")).groupBy("feed", "app_id").agg(F.sum("devices").alias("n"))
+        for feed, (lost, app) in gains.groupBy("feed").agg(F.min(F.struct(-F.col("n"), "app_id"))).collect():
+            reached[feed] -= lost
+            steps.append((feed, step, app, -lost, reached[feed], reached[feed] / everyone[feed]))
+            left = left.where(~((F.col("feed") == feed) & F.array_contains("apps", app)))
+    columns = "feed STRING, step INT, app_id STRING, new_devices BIGINT, total_devices BIGINT, reach DOUBLE"
+    return requests.sparkSession.createDataFrame(steps, columns)
+
+
+def interest_profiles(requests: DataFrame) -> DataFrame:
+    """``feed, device_id, category, requests, share, lift`` from requests with ``feed, device_id, categories``.
+
+    ``share`` is the part of a device's requests that have the category, ``lift`` how many times the whole feed's
+    share that is. Only requests with a category count.
+    """
+    items = F.filter(F.array_distinct(F.split("categories", CATEGORY_SEPARATOR, -1)), lambda item: strip_control(item) != "")
+    known = requests.select("feed", "device_id", items.alias("items")).where(F.size("items") > 0)
+    # The NULL beside a request's categories counts the request itself.
+    rows = known.select("feed", "device_id", F.explode(F.concat("items", F.array(F.lit(None).cast("string")))).alias("category"))
+    counts = cut_lineage(rows.groupBy("feed", "device_id", "category").agg(F.count(F.lit(1)).alias("requests")))
+    usual = counts.groupBy("feed", "category").agg(F.sum("requests").alias("usual"))
+    totals = usual.where("category IS NULL").select("feed", F.col("usual").alias("total"))
+    usual = usual.join(F.broadcast(totals), "feed").select("feed", "category", (F.col("usual") / F.col("total")).alias("usual"))
+    all_requests = F.max(F.when(F.col("category").isNull(), F.col("requests"))).over(Window.partitionBy("feed", "device_id"))
+    shares = counts.withColumn("share", F.col("requests") / all_requests)
+    return shares.join(usual, ["feed", "category"]).select("feed", "device_id", "category", "requests", "share", (F.col("share") / F.col("usual")).alias("lift"))
+
+
 def device_stretches(timed: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
     """Requests of a device in one stretch of ``idle_ms`` on the clock, which are never in different sessions.
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidmetrics.plans import audience, behaviour, identity, reports, tables, views
+from bidmetrics.plans import audience, behaviour, identity, reports, tables, traffic, views
 from bidmetrics.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -86,6 +86,12 @@ BATCH_JOBS: dict[str, Job] = {
     "similar_apps_by_audience": behaviour.similar_apps_by_audience,
     "app_session_report": behaviour.app_session_report,
     "next_app_transitions": behaviour.next_app_transitions,
+    "widest_reach_apps": behaviour.widest_reach_apps,
+    "device_interest_profiles": behaviour.device_interest_profiles,
+    "app_lifetime_curves": behaviour.app_lifetime_curves,
+    "app_traffic_changes": traffic.app_traffic_changes,
+    "frequent_packages": traffic.frequent_packages,
+    "tanx_reports_after_corrections": tables.tanx_reports_after_corrections,
 }
 
 STREAMING_JOBS: dict[str, Job] = {
@@ -99,6 +105,7 @@ STREAMING_JOBS: dict[str, Job] = {
     "stream_unified_requests": streams.stream_unified_requests,
     "stream_refresh_daily_report_rows": streams.stream_refresh_daily_report_rows,
     "stream_device_sessions": streams.stream_device_sessions,
+    "stream_suspicious_devices": streams.stream_suspicious_devices,
 }
 
 JOBS: dict[str, Job] = {**BATCH_JOBS, **STREAMING_JOBS}

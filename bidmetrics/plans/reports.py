@@ -21,6 +21,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -253,6 +254,11 @@ def as_all_reports_rows(name: str, report: DataFrame) -> DataFrame:
     )
 
 
+def all_reports_rows(counts: DataFrame) -> DataFrame:
+    """The five reports in their common layout, from the stored rows of ``request_counts``."""
+    return reduce(DataFrame.unionByName, [as_all_reports_rows(*named) for named in reports_from_counts(counts).items()])
+
+
 def report_view(stored: DataFrame, spec: ReportSpec) -> DataFrame:
     """One report's rows of a stored all-reports table, in the report's own columns."""
     rows = stored.where(F.col("report") == F.lit(spec.name))
@@ -296,11 +302,7 @@ def run_all_reports(
     )
     if check.get["bad"]:
         raise KeyFieldError(f"{check.get['bad']} counted rows have a key field containing ';'")
-    computed = reports_from_counts(stored_counts)
-    rows = as_all_reports_rows(REPORTS[0].name, computed[REPORTS[0].name])
-    for spec in REPORTS[1:]:
-        rows = rows.unionByName(as_all_reports_rows(spec.name, computed[spec.name]))
-    rows.write.mode(mode).partitionBy("report").parquet(f"{out}/reports")
+    all_reports_rows(stored_counts).write.mode(mode).partitionBy("report").parquet(f"{out}/reports")
     stored = spark.read.parquet(f"{out}/reports").select(*ALL_REPORTS_COLUMNS)
 
     keyed = None

@@ -16,6 +16,7 @@ from bidmetrics.functions.keys import JUNK_PREFIX, event_ms, key_id
 from bidmetrics.operators import filters as FL
 from bidmetrics.operators import maintenance as M
 from bidmetrics.operators import reports as R
+from bidmetrics.plans.reports import ALL_REPORTS_COLUMNS, all_reports_rows, request_counts, run_all_reports
 from bidmetrics.sources.cells import cells_to_rows, rows_to_cells
 from bidmetrics.sources.feeds import AMAX, TANX, Feed, normalize, read_log, with_event_time
 from bidmetrics.sources.keyed import (
@@ -35,7 +36,7 @@ from bidmetrics.sources.serving import (
     write_serving_by_grain,
 )
 from bidmetrics.sources.tables import log_table, read_table, table_path
-from bidmetrics.session import job_dir, source_tag
+from bidmetrics.session import job_dir, source_tag, stored_in_checkpoints
 
 LOG_COLUMNS = TANX.stored_columns
 
@@ -122,6 +123,30 @@ def merge_cell_writes(spark: SparkSession, folder: str) -> DataFrame:
     return _store(M.upsert_rows(log, winners), out + "/log")
 
 
+def tanx_reports_after_corrections(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Every count of the five Tanx reports that changes once all waiting corrections are applied to the log.
+
+    Cell writes are merged first, then picked rows are deleted, then junk rows. The updated log is stored, and its
+    reports are stored and exported as ``plans.reports.run_all_reports`` does. A count that exists on one side only
+    is NULL on the other.
+    """
+    path, log = _log(spark, folder, TANX)
+    picks = read_table(spark, folder, "row_picks")
+    out = job_dir(spark, "tanx_reports_after_corrections", path, table_path(folder, "log_cells"), table_path(folder, "row_picks"))
+    winners = _store(cells_to_rows(read_table(spark, folder, "log_cells"), LOG_COLUMNS), out + "/newest_cells")
+    kept = M.delete_by_keys(M.upsert_rows(log, winners), FL.picked_keys(picks, "delete"))
+    _store(M.delete_by_prefix(kept, JUNK_PREFIX), out + "/log")
+    after = run_all_reports(spark, out + "/log", TANX, out + "/reports", tz=tz)
+    before = all_reports_rows(stored_in_checkpoints(request_counts(log, TANX, tz), "tanx-counts-before", ("part",)))
+    none = F.lit(None).cast("bigint")
+    both = before.withColumnRenamed("count", "old_count").withColumn("new_count", none).unionByName(
+        after.withColumnRenamed("count", "new_count").withColumn("old_count", none)
+    )
+    group = [c for c in ALL_REPORTS_COLUMNS if c != "count"]
+    counts = both.groupBy(*group).agg(F.max("old_count").alias("old_count"), F.max("new_count").alias("new_count"))
+    return counts.where(~F.col("old_count").eqNullSafe(F.col("new_count")))
+
+
 # ---------------------------------------------------------------------------------------------------
 # Keyed reports: refresh, read back, export
 # ---------------------------------------------------------------------------------------------------

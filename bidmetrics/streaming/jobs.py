@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bidmetrics.functions.calendar import DEFAULT_TZ
 from bidmetrics.functions.keys import JUNK_PREFIX
 from bidmetrics.operators import behaviour as B
+from bidmetrics.operators import bursts as BU
 from bidmetrics.operators import maintenance as M
 from bidmetrics.operators import reports as R
 from bidmetrics.session import cut_lineage, stream_dir
@@ -230,3 +231,20 @@ def stream_device_sessions(spark: SparkSession, folder: str, tz: str = DEFAULT_T
     current = _run_report_stream(spark, "stream_device_sessions", tuple(paths), stretches, ("feed", "device_id", "stretch"))
     columns = ["feed", "device_id", "start_ms", "end_ms", "requests"]
     return B.device_sessions(current).select(*columns, F.size("apps").cast("bigint").alias("apps"))
+
+
+def stream_suspicious_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts of requests from one device in either feed, each once, kept current.
+
+    Each micro-batch is thinned to the few points of a device's hours that bursts depend on. Bursts are put
+    together from these on reading, so a late request may complete one, extend it or join two.
+    """
+    parts, paths = [], []
+    for feed in (TANX, AMAX):
+        path, stream = _stream_log(spark, folder, feed)
+        paths.append(path)
+        parts.append(with_event_time(B.requests_of_devices(stream, feed)).select("feed", "device_id", "event_ms"))
+    points = parts[0].unionByName(parts[1]).withColumn("requests", F.lit(1).cast("bigint"))
+    out = stream_dir(spark, "stream_suspicious_devices", *paths)
+    run_stream(points, lambda batch, batch_id: write_batch(BU.thinned(batch), batch_id, out + "/points"), out + "/progress", "append")
+    return BU.bursts(read_batches(spark, out + "/points", points.schema))
