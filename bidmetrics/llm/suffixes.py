@@ -34,6 +34,7 @@ from bidmetrics.session import cut_lineage
 LENGTH = 200
 ANCHOR = 32
 CROWD = 20_000  # ambiguous anchors of one rank that a task compares; more are dealt out by window
+PARTS = 64  # parts of a rank's anchors that are told apart from crowds by tasks of their own
 
 _PLACE_BITS = np.uint64(31)
 
@@ -177,9 +178,11 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     judged = cut_lineage(by_rank.mapInArrow(_sorted_out, "key bigint, low bigint, high bigint, weight int, short bigint"))
 
     ambiguous = judged.where("weight > 0")
+    # A rank may hold a third of all anchors. They are dealt into parts, and the few crowded ranks are repeated for each.
     crowds = ambiguous.groupBy("short").count().where(F.col("count") > CROWD).select("short", F.lit(True).alias("crowded"))
     wanted = (
-        ambiguous.join(crowds, "short", "left")
+        ambiguous.withColumn("part", F.pmod(F.xxhash64("key", "low"), F.lit(PARTS)).cast("int"))
+        .join(crowds.select("*", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")), ["short", "part"], "left")
         .withColumn("crowded", F.coalesce("crowded", F.lit(False)))
         .groupBy("key")
         .agg(F.collect_set(F.struct("short", "weight", "low", "high", "crowded")).alias("wanted"))
