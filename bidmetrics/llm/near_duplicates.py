@@ -12,6 +12,11 @@ trees is still found when both texts belong to the family. Big families are cut
 pair of blocks is a task's work; tasks give the number of links of each text and a few links that hold
 groups together, never all pairs.
 
+Texts from one template can form a very large family without any link in it. Families of many blocks are
+therefore parted first. Of two linked texts, each has one of its rarest shingles in common with the other:
+at a similarity of 0.8, all but the rarest fifth of a set, and one more, can't hold four fifths of it. Only
+texts that such shingles connect are compared. This loses no link.
+
 Texts with the same words are one node with a count, whatever their number.
 """
 
@@ -49,6 +54,8 @@ LABEL = 10  # minhashes in a full label
 FAMILY_LIKENESS = 0.5  # share of equal minhashes that joins neighbours into a family
 BLOCK_WORDS = 600_000  # words of a family that one side of a comparison holds
 BLOCK_TEXTS = 2_000  # texts of a family that one side holds, as two sides make a table of all with all
+WHOLE_BLOCKS = 2  # families of more blocks are parted by their rare shingles before texts are compared
+COUNTERS = 1 << 20  # counters that tell rare shingles from common ones; shingles can share one
 
 _FACTORS = mixed(np.arange(1001, 1001 + HASHES, dtype=np.uint64)) | np.uint64(1)
 _TREE_HASHES = np.stack([np.random.default_rng(tree).permutation(HASHES)[:LABEL] for tree in range(TREES)])
@@ -136,6 +143,52 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(near))
 
 
+def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Packed texts in pieces, with the row and the hash of every distinct shingle."""
+
+    def opened() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 64):
+                few = batch.slice(start, 64)
+                texts = pa.array([text for _, text in unpacked(iter([few]))], pa.binary())
+                yield pa.RecordBatch.from_arrays([few.column("mark"), few.column("family"), texts], ["mark", "family", "text"])
+
+    for piece, data, bounds in pieces(opened()):
+        shingles, _, starts = shingle_hashes(*word_hashes(data, bounds), SHINGLE_WORDS)
+        row = np.repeat(np.arange(piece.num_rows), np.diff(starts))
+        order = np.lexsort((shingles, row))
+        shingles, row = shingles[order], row[order]
+        once = np.append(True, (shingles[1:] != shingles[:-1]) | (row[1:] != row[:-1]))[: len(row)]
+        yield piece, row[once], shingles[once]
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of a task have the shingles of each counter."""
+    total = np.zeros(COUNTERS, np.int64)
+    for _, _, shingles in _shingle_sets(batches):
+        total += np.bincount((shingles % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "texts"])
+
+
+def _rarest(texts: np.ndarray, similarity: float):
+    """The rarest shingles of each text, one of which any linked text has among its own; ``texts`` has the counters."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece, row, shingles in _shingle_sets(batches):
+            common = texts[(shingles % np.uint64(COUNTERS)).astype(np.int64)]
+            order = np.lexsort((shingles, common, row))
+            row, shingles, common = row[order], shingles[order], common[order]
+            sizes = np.bincount(row, minlength=piece.num_rows)
+            place = np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
+            needed = sizes - np.ceil(similarity * sizes - 1e-6) + 1
+            kept = (place < needed[row]) & (common > 1)  # a shingle of one text connects nothing
+            taken = piece.select(["mark", "family"]).take(pa.array(row[kept]))
+            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(shingles[kept].view(np.int64))], ["mark", "family", "shingle"])
+
+    return run
+
+
 def _overlaps(shingles: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
     """How many distinct shingles each two rows share; the diagonal has the rows' sizes."""
     order = np.lexsort((row, shingles))
@@ -196,6 +249,27 @@ def _linked(similarity: float):
     return run
 
 
+def _blocks(members: DataFrame) -> DataFrame:
+    """``family, blocks``: into how many blocks each family is cut; a text alone is no family."""
+    sides = F.greatest(F.sum("n_words") / BLOCK_WORDS, F.count(F.lit(1)) / BLOCK_TEXTS)
+    sized = members.groupBy("family").agg(F.ceil(sides).cast("int").alias("blocks"), F.count(F.lit(1)).alias("texts"))
+    return cut_lineage(sized.where("texts > 1").select("family", "blocks"))
+
+
+def _parted(members: DataFrame, crowded: DataFrame, travelling: DataFrame, similarity: float) -> DataFrame:
+    """The members with the ``crowded`` families replaced by smaller ones that hold all of their links."""
+    inside = members.join(crowded, "family", "left_semi")
+    texts = cut_lineage(travelling.join(inside.select("key", "mark", "family"), "key").select("mark", "family", "size", "packed"))
+    counted = texts.mapInArrow(_counted, "counter bigint, texts bigint").groupBy("counter").agg(F.sum("texts").alias("texts")).toArrow()
+    counters = np.zeros(COUNTERS, np.int64)
+    counters[counted.column("counter").to_numpy()] = counted.column("texts").to_numpy()
+    rarest = texts.mapInArrow(_rarest(counters, similarity), "mark bigint, family bigint, shingle bigint")
+    # Texts and shingles are the nodes of one graph, so a frequent shingle makes no pairs.
+    parts = component_labels(rarest.select("mark", F.xxhash64("family", "shingle").alias("shared"))).toDF("mark", "part")
+    smaller = inside.join(parts, "mark").withColumn("family", F.col("part")).drop("part")
+    return cut_lineage(members.join(crowded, "family", "left_anti").unionByName(smaller))
+
+
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """``doc_id, class_id, n_links, n_copies`` for every document.
 
@@ -240,9 +314,13 @@ def _grouped(documents: DataFrame, similarity: float = SIMILARITY, recall: float
     )
     families = cut_lineage(component_labels(close).toDF("mark", "family"))
 
+    travelling = keyed.select("key", "text").mapInArrow(packed, "key bigint, size bigint, packed binary")
     members = families.join(nodes, "mark")
-    sides = F.greatest(F.sum("n_words") / BLOCK_WORDS, F.count(F.lit(1)) / BLOCK_TEXTS)
-    blocks = members.groupBy("family").agg(F.ceil(sides).cast("int").alias("blocks"))
+    blocks = _blocks(members)
+    crowded = blocks.where(F.col("blocks") > WHOLE_BLOCKS).select("family")
+    if crowded.head(1):
+        members = _parted(members, crowded, travelling, similarity)
+        blocks = _blocks(members)
     block = F.pmod(F.xxhash64("mark"), F.col("blocks")).cast("int")
     dealt = (
         members.join(blocks, "family")
@@ -252,7 +330,6 @@ def _grouped(documents: DataFrame, similarity: float = SIMILARITY, recall: float
         .groupBy("key", "mark", "copies")
         .agg(F.collect_set(F.struct("family", "left", "right", "block")).alias("work"))
     )
-    travelling = keyed.select("key", "text").mapInArrow(packed, "key bigint, size bigint, packed binary")
     work = (
         travelling.join(dealt, "key").select("mark", "copies", "size", "packed", F.inline("work"))
         .dropDuplicates(["mark", "family", "left", "right"])

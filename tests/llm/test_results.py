@@ -121,6 +121,30 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, limit, value):
         assert found[i].n_links == near
 
 
+def test_texts_of_a_template_are_not_all_compared(spark, monkeypatch):
+    # Made-up texts: 200 share three quarters of their words and have no link; every tenth has a near copy.
+    template = [f"t{i}" for i in range(90)]
+    rows = []
+    for i in range(200):
+        own = [f"own{i}x{k}" for k in range(30)]
+        rows.append((i, " ".join(template + own)))
+        if i % 10 == 0:
+            rows.append((1000 + i, " ".join(template + own[:-3])))
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 20)
+    sizes = []
+    blocks = near_duplicates._blocks
+
+    def seen(members):
+        sizes.append(max((r["count"] for r in members.groupBy("family").count().collect()), default=0))
+        return blocks(members)
+
+    monkeypatch.setattr(near_duplicates, "_blocks", seen)
+    found = by_id(near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")))
+    assert sizes[0] > 100 and sizes[1:] == [2]
+    assert {i for i, r in found.items() if r.n_links} == {i for i, _ in rows if i % 10 == 0}
+    assert all(found[1000 + i].class_id == i for i in range(0, 200, 10))
+
+
 def test_leaves_of_a_tree_meet_across_ranges(spark):
     # Six leaves that share a beginning, sorted into ranges of one or two leaves each.
     leaves = spark.createDataFrame([(i, 100 + i) for i in range(6)], "label BIGINT, mark BIGINT")
