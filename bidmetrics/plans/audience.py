@@ -3,6 +3,8 @@ campaign windows, period estimates from stored sketches, and an audit of the key
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from bidmetrics.functions.calendar import DEFAULT_TZ, week_start
 from bidmetrics.functions.keys import parse_long, strip_control
 from bidmetrics.operators import reports as R
 from bidmetrics.plans.reports import store_daily_sketches, store_monthly_audiences
-from bidmetrics.session import cut_lineage, job_dir
+from bidmetrics.session import cut_lineage, job_dir, keep_sketches_hashed
 from bidmetrics.sources.feeds import AMAX, TANX, Feed, read_log, with_event_time
 from bidmetrics.sources.keyed import CATEGORY_LAYOUT, DAILY_LAYOUT, KEY_SEPARATOR, PERIOD_LAYOUT, KeyLayout, to_keyed
 from bidmetrics.sources.tables import log_table, read_table, table_path
@@ -49,33 +51,41 @@ def _date(text: str) -> Column:
 def campaign_window_reach(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Requests and distinct devices that each campaign window could reach in either feed.
 
-    The logs are reduced to devices per day first. The calendar is then cut where windows begin or end. A device
-    counts once for each piece between two cuts, and windows are put together from whole pieces.
+    The calendar is cut where windows begin or end. A window reaches a device once, in the first of its pieces that
+    has the device, so devices are counted by the piece they are in and the last one before it that had them. Sums
+    over these counts answer every window, and no device is repeated for the windows that it falls in. What
+    is summed has a row for every two pieces, however many windows and devices there are.
     """
-    parts = [
+    log = reduce(DataFrame.unionByName, [
         with_event_time(_log(spark, folder, f).select("row_key", f.device().alias("device_id")), tz)
-        .groupBy("day", "device_id").agg(F.count(F.lit(1)).alias("n")).withColumn("feed", F.lit(f.name))
+        .select(F.lit(f.name).alias("feed"), "day", "device_id")
         for f in (TANX, AMAX)
-    ]
-    days = cut_lineage(parts[0].unionByName(parts[1]))
-    first, last = days.agg(F.min("day"), F.max("day")).first()
+    ])
+    daily = cut_lineage(log.groupBy("feed", "day").agg(F.count(F.lit(1)).alias("n")))
     windows = read_table(spark, folder, "campaign_windows").select("row_key", "name", _date("start").alias("start"), _date("end").alias("end"))
-    valid = windows.where("start IS NOT NULL AND end IS NOT NULL")
-    inside = valid.withColumn("start", F.greatest("start", F.lit(first))).withColumn("end", F.least("end", F.lit(last)))
-    covered = inside.where("start <= end").select("row_key", F.explode(F.sequence("start", "end")).alias("day"))
-    cuts = inside.where("start <= end").select(F.explode(F.array("start", F.date_add("end", 1))).alias("day")).distinct().withColumn("cut", F.lit(1))
-    calendar = days.select("day").distinct().withColumn("logged", F.lit(True)).join(cuts, "day", "full_outer")
-    numbered = calendar.withColumn("piece", F.sum(F.coalesce("cut", F.lit(0))).over(Window.orderBy("day")))
-    pieces = cut_lineage(numbered.where("logged").select("day", "piece"))
-    devices = days.join(pieces, "day").groupBy("feed", "piece", "device_id").agg(F.sum("n").alias("n"))
-    reached = (
-        devices.join(covered.join(pieces, "day").select("row_key", "piece").distinct(), "piece")
-        .groupBy("row_key", "feed", "device_id").agg(F.sum("n").alias("n"))
-        .groupBy("row_key", "feed").agg(F.sum("n").alias("requests"), F.count(F.lit(1)).alias("devices"))
-    )
-    by_feed = windows.withColumn("feed", F.explode(F.array(F.lit(TANX.name), F.lit(AMAX.name))))
+    cuts = windows.where("start <= end").select(F.explode(F.array("start", F.date_add("end", 1))).alias("day")).distinct().withColumn("cut", F.lit(1))
+    calendar = daily.select("day").distinct().join(cuts, "day", "full_outer")
+    pieces = cut_lineage(calendar.select("day", "cut", F.sum(F.coalesce("cut", F.lit(0))).over(Window.orderBy("day")).cast("int").alias("piece")))
+    inside = F.broadcast(pieces.where("piece > 0").select("day", "piece"))  # days alone, however long the log is
+
+    keep_sketches_hashed(spark)
+    seen = log.join(inside, "day").groupBy("feed", "device_id").agg(F.sort_array(F.collect_set("piece")).alias("last"))
+    after = F.transform("last", lambda piece, i: F.when(i > 0, F.get("last", i - 1)).otherwise(0) + 1)
+    first = seen.select("feed", F.explode(F.arrays_zip(after.alias("first"), "last")).alias("p")).groupBy("feed", "p.first", "p.last").agg(F.count(F.lit(1)).alias("devices"))
+    # A row for every two pieces: a window may begin at ``first`` and go on past ``last``.
+    feeds = F.explode(F.array(F.lit(TANX.name), F.lit(AMAX.name))).alias("feed")
+    every = pieces.where("cut = 1").select(feeds, F.col("piece").alias("last")).select("*", F.explode(F.sequence(F.lit(1), "last")).alias("first"))
+    requests = daily.join(inside, "day").groupBy("feed", F.col("piece").alias("last")).agg(F.sum("n").alias("requests"))
+    both = every.join(first, ["feed", "first", "last"], "left").join(requests, ["feed", "last"], "left").na.fill(0)
+    new = both.withColumn("devices", F.sum("devices").over(Window.partitionBy("feed", "last").orderBy("first")))
+    onward = Window.partitionBy("feed", "first").orderBy("last")
+    reached = new.select("feed", "first", "last", *[F.sum(c).over(onward).alias(c) for c in ("requests", "devices")])
+
+    begins = pieces.where("cut = 1").select(F.col("day").alias("start"), F.col("piece").alias("first"))
+    ends = pieces.where("cut = 1").select(F.date_sub("day", 1).alias("end"), (F.col("piece") - 1).alias("last"))
+    by_feed = windows.join(begins, "start", "left").join(ends, "end", "left").select("*", feeds)
     known = F.col("start").isNotNull() & F.col("end").isNotNull()
-    return by_feed.join(reached, ["row_key", "feed"], "left").select(
+    return by_feed.join(reached, ["feed", "first", "last"], "left").select(
         "row_key", "feed", "name", *[F.when(known, F.coalesce(c, F.lit(0))).alias(c) for c in ("requests", "devices")]
     )
 

@@ -64,3 +64,18 @@ def assert_same_rows(got: pd.DataFrame, expected: pd.DataFrame) -> None:
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} rows extra, e.g. {list(extra)[:3]}"
     )
+
+
+def _rows_made(plan) -> list[int]:
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return _rows_made(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return _rows_made(plan.plan())
+    own = plan.metrics().get("numOutputRows")
+    below = plan.children()
+    return [own.get().value() if own.isDefined() else 0] + [n for i in range(below.size()) for n in _rows_made(below.apply(i))]
+
+
+def most_rows_of_a_step(df) -> int:
+    """The most rows that any step of a DataFrame makes, once its rows have been collected."""
+    return max(_rows_made(df._jdf.queryExecution().executedPlan()))
