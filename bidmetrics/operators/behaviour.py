@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bidmetrics.functions.calendar import DEFAULT_TZ, local_day
 from bidmetrics.functions.keys import strip_control
 from bidmetrics.operators.reports import CATEGORY_SEPARATOR
-from bidmetrics.session import cut_lineage
+from bidmetrics.session import cut_lineage, keep_sketches_hashed
 from bidmetrics.sources.feeds import Feed
 
 #: Values that stand for no single device.
@@ -34,43 +34,57 @@ def requests_of_devices(log: DataFrame, feed: Feed) -> DataFrame:
 
 
 def sets_of_apps(used: DataFrame) -> DataFrame:
-    """``feed, apps, devices``: how many devices use exactly these apps, from distinct ``feed, app_id, device_id``."""
-    own = used.groupBy("feed", "device_id").agg(F.sort_array(F.collect_list("app_id")).alias("apps"))
+    """``feed, apps, devices``: how many devices use exactly these apps, from ``feed, app_id, device_id``; rows may repeat."""
+    keep_sketches_hashed(used.sparkSession)
+    own = used.groupBy("feed", "device_id").agg(F.sort_array(F.collect_set("app_id")).alias("apps"))
     return own.groupBy("feed", "apps").agg(F.count(F.lit(1)).alias("devices"))
 
 
-def shared_audiences(requests: DataFrame) -> DataFrame:
-    """``feed, app_id, other_id, shared, either`` for every two apps with a device in common, in both orders.
+def numbered_audiences(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``app, other, shared, either`` for every two apps with a device in common, in both orders, and the
+    ``feed, app_id, size, app`` that the numbers stand for.
 
     ``shared`` is the number of devices that use both apps, ``either`` of those that use one at least. Devices
-    with the same set of apps are counted together, so most work is done once for each set.
+    with the same set of apps are counted together, so most work is done once for each set. There are far more
+    pairs than apps, so pairs hold numbers, which follow the code point order of ``app_id``.
     """
-    used = requests.where("app_id != ''").select("feed", "app_id", "device_id").distinct()
-    sizes = used.groupBy("feed", "app_id").agg(F.count(F.lit(1)).alias("size"))
-    sets = sets_of_apps(used).where(F.size("apps") > 1)
+    sets = cut_lineage(sets_of_apps(requests.where("app_id != ''").select("feed", "app_id", "device_id")).withColumn("set", F.monotonically_increasing_id()))
+    members = sets.select("feed", "set", "devices", F.explode("apps").alias("app_id"))
+    sizes = members.groupBy("feed", "app_id").agg(F.sum("devices").alias("size"))
+    apps = cut_lineage(sizes.orderBy("app_id", "feed").withColumn("app", F.monotonically_increasing_id()))
+    several = sets.where(F.size("apps") > 1).select("feed", "set", "devices", F.explode("apps").alias("app_id"))
+    numbered = several.join(apps.drop("size"), ["feed", "app_id"]).groupBy("set", "devices").agg(F.sort_array(F.collect_list("app")).alias("apps"))
     last = F.floor((F.size("apps") - 1) / BLOCK_APPS).cast("int")
-    blocks = sets.withColumn("i", F.explode(F.sequence(F.lit(0), last))).withColumn("j", F.explode(F.sequence("i", last)))
+    blocks = numbered.withColumn("i", F.explode(F.sequence(F.lit(0), last))).withColumn("j", F.explode(F.sequence("i", last)))
 
     def block(number: str) -> F.Column:
         return F.slice("apps", F.col(number) * BLOCK_APPS + 1, F.lit(BLOCK_APPS))
 
-    dealt = blocks.select("feed", "devices", block("i").alias("left"), block("j").alias("right")).repartition("feed", "left", "right")
-    pairs = dealt.select("feed", "devices", F.explode("left").alias("a"), "right").select("feed", "devices", "a", F.explode("right").alias("b"))
-    shared = pairs.where("a < b").groupBy("feed", "a", "b").agg(F.sum("devices").alias("shared"))
+    dealt = blocks.select("devices", block("i").alias("left"), block("j").alias("right")).repartition("left", "right")
+    pairs = dealt.select("devices", F.explode("left").alias("a"), "right").select("devices", "a", F.explode("right").alias("b"))
+    shared = pairs.where("a < b").groupBy("a", "b").agg(F.sum("devices").alias("shared"))
     for side in ("a", "b"):
-        shared = shared.join(sizes.select("feed", F.col("app_id").alias(side), F.col("size").alias(f"size_{side}")), ["feed", side])
+        shared = shared.join(apps.select(F.col("app").alias(side), F.col("size").alias(f"size_{side}")), side)
     either = F.col("size_a") + F.col("size_b") - F.col("shared")
-    order = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
-    both = shared.select("feed", order.alias("p"), "shared", either.alias("either"))
-    return both.select("feed", F.col("p.a").alias("app_id"), F.col("p.b").alias("other_id"), "shared", "either")
+    order = F.inline(F.array(F.struct(F.col("a").alias("app"), F.col("b").alias("other")), F.struct(F.col("b").alias("app"), F.col("a").alias("other"))))
+    return shared.select(order, "shared", either.alias("either")), apps
+
+
+def shared_audiences(requests: DataFrame) -> DataFrame:
+    """``feed, app_id, other_id, shared, either`` for every two apps with a device in common, in both orders."""
+    pairs, apps = numbered_audiences(requests)
+    others = apps.select(F.col("app").alias("other"), F.col("app_id").alias("other_id"))
+    return pairs.join(apps, "app").join(others, "other").select("feed", "app_id", "other_id", "shared", "either")
 
 
 def similar_apps(requests: DataFrame, most: int = 10) -> DataFrame:
     """The ``most`` apps whose audiences are most like each app's own, by shared devices of all that use either."""
-    found = shared_audiences(requests).withColumn("similarity", F.col("shared") / F.col("either"))
-    order = Window.partitionBy("feed", "app_id").orderBy(F.desc("similarity"), "other_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select(
-        "feed", "app_id", "rank", F.col("other_id").alias("similar_app_id"), F.col("shared").alias("shared_devices"), "similarity"
+    pairs, apps = numbered_audiences(requests)
+    order = Window.partitionBy("app").orderBy(F.desc("similarity"), "other")
+    found = pairs.withColumn("similarity", F.col("shared") / F.col("either")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    others = apps.select(F.col("app").alias("other"), F.col("app_id").alias("similar_app_id"))
+    return found.join(apps, "app").join(others, "other").select(
+        "feed", "app_id", "rank", "similar_app_id", F.col("shared").alias("shared_devices"), "similarity"
     )
 
 

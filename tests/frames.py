@@ -66,16 +66,21 @@ def assert_same_rows(got: pd.DataFrame, expected: pd.DataFrame) -> None:
     )
 
 
-def _rows_made(plan) -> list[int]:
+def _measured(plan, metric: str, step: str = "") -> list[int]:
     if plan.nodeName() == "AdaptiveSparkPlan":
-        return _rows_made(plan.executedPlan())
+        return _measured(plan.executedPlan(), metric, step)
     if plan.nodeName().endswith("QueryStage"):
-        return _rows_made(plan.plan())
-    own = plan.metrics().get("numOutputRows")
-    below = plan.children()
-    return [own.get().value() if own.isDefined() else 0] + [n for i in range(below.size()) for n in _rows_made(below.apply(i))]
+        return _measured(plan.plan(), metric, step)
+    own, below = plan.metrics().get(metric), plan.children()
+    found = own.get().value() if own.isDefined() and plan.nodeName().startswith(step) else 0
+    return [found] + [n for i in range(below.size()) for n in _measured(below.apply(i), metric, step)]
 
 
 def most_rows_of_a_step(df) -> int:
     """The most rows that any step of a DataFrame makes, once its rows have been collected."""
-    return max(_rows_made(df._jdf.queryExecution().executedPlan()))
+    return max(_measured(df._jdf.queryExecution().executedPlan(), "numOutputRows"))
+
+
+def bytes_shuffled(df) -> int:
+    """The bytes, before compression, that the shuffles of a DataFrame move, once its rows have been collected."""
+    return sum(_measured(df._jdf.queryExecution().executedPlan(), "dataSize", "Exchange"))

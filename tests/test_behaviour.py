@@ -8,7 +8,7 @@ from bidmetrics.operators import behaviour as B
 from bidmetrics.plans import audience
 from bidmetrics.sources.feeds import AMAX, TANX
 from tests.conftest import data_folder
-from tests.frames import duckdb_result
+from tests.frames import bytes_shuffled, duckdb_result
 
 MONDAY = 1764000000000
 
@@ -78,6 +78,16 @@ def test_a_device_with_many_apps_is_dealt_in_blocks(spark, monkeypatch):
     assert found == {(a, b): (len(users[a] & users[b]), len(users[a] | users[b])) for a in users for b in users if a != b}
 
 
+def test_pairs_of_apps_are_compared_without_their_names(spark):
+    # Made-up apps with very long ids, all used by the same devices.
+    apps = [f"{i:03d}" + "x" * 2000 for i in range(60)]
+    requests = spark.createDataFrame([("tanx", a, f"d{d}", "k") for a in apps for d in range(2)], "feed STRING, app_id STRING, device_id STRING, row_key STRING")
+    similar = B.similar_apps(requests)
+    found = {(r.app_id, r["rank"]): (r.similar_app_id, r.shared_devices, r.similarity) for r in similar.collect()}
+    assert found == {(a, i + 1): (b, 2, 1.0) for a in apps for i, b in enumerate([b for b in apps if b != a][:10])}
+    assert bytes_shuffled(similar) < 2000 * 60 * 59 / 2
+
+
 def test_sessions_over_half_hours(spark):
     # Made-up requests of one device: gaps just under and exactly at the idle time, and two requests at one time.
     times = [(1_799_999, "x"), (3_599_998, "y"), (5_399_998, "z"), (5_399_998, None), (5_400_000, "x")]
