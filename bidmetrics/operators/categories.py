@@ -26,6 +26,7 @@ from bidmetrics.sources.feeds import Feed
 
 DEFAULT_MAX_DF = 1.0
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
+COMMON_SHARE = 0.001  # of the labelled apps; no more words can be common than a thousand times those of one app
 FOLDS = 5  # parts of the apps that are predicted in turn from the others
 LISTING_SMOOTHING = 0.03  # listings have few apps per category and many words, so unseen words count for little
 
@@ -64,40 +65,55 @@ def app_words(log: DataFrame, feed: Feed) -> DataFrame:
     return words.distinct()
 
 
+def word_counts(labels: DataFrame, words: DataFrame, *parts: str) -> DataFrame:
+    """``word, category, apps``: labelled apps of each category whose names hold a word, also per column of ``parts``."""
+    labelled = words.join(labels.select("app_id", "category", *parts), "app_id")
+    return labelled.groupBy(*parts, "word", "category").agg(F.count(F.lit(1)).alias("apps"))
+
+
 def train(
     labels: DataFrame, words: DataFrame, max_df: float = DEFAULT_MAX_DF, smoothing: float = 1.0
 ) -> dict[str, DataFrame]:
-    """Model tables: ``word_class (word, category, n)``, ``classes (category, log_prior, log_norm)``.
+    """A model of the categories in ``labels`` (``app_id, category``) from ``words`` (``app_id, word``)."""
+    return train_from_counts(labels, word_counts(labels, words), max_df, smoothing)
+
+
+def train_from_counts(
+    labels: DataFrame, counts: DataFrame, max_df: float = DEFAULT_MAX_DF, smoothing: float = 1.0
+) -> dict[str, DataFrame]:
+    """Model tables: ``words (word, common, found)``, ``classes (category, log_prior, log_norm)``.
 
-    Each word counts ``smoothing`` times more in every category than it was seen; ``n`` is in units of that.
+    ``found`` lists the categories that a word was seen in with its count ``n``. Each word counts ``smoothing``
+    times more in every category than it was seen; ``n`` is in units of that.
     """
-    labelled = words.join(labels.select("app_id", "category"), "app_id")
     n_apps = labels.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    doc_freq = labelled.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    kept = doc_freq.where(F.col("df") <= F.lit(max_df * n_apps)).select("word")
-    word_class = (
-        labelled.join(kept, "word").groupBy("word", "category").agg((F.count(F.lit(1)) / F.lit(smoothing)).alias("n"))
-    )
-    vocabulary = kept.agg(F.count(F.lit(1)).alias("v")).first()["v"]
+    found = F.collect_list(F.struct("category", (F.col("apps") / F.lit(smoothing)).alias("n"))).alias("found")
+    known = counts.groupBy("word").agg(F.sum("apps").alias("df"), found).where(F.col("df") <= F.lit(max_df * n_apps))
+    known = cut_lineage(known.select("word", (F.col("df") > F.lit(COMMON_SHARE * n_apps)).alias("common"), "found"))
+    vocabulary = known.count()
     priors = labels.groupBy("category").agg(F.count(F.lit(1)).alias("apps"))
-    totals = word_class.groupBy("category").agg(F.sum("n").alias("t"))
+    totals = known.select(F.inline("found")).groupBy("category").agg(F.sum("n").alias("t"))
     classes = priors.join(totals, "category", "left").select(
         "category",
         F.log(F.col("apps") + F.lit(1.0)).alias("log_prior"),
         F.log(F.coalesce(F.col("t"), F.lit(0.0)) + F.lit(float(vocabulary) + 1.0)).alias("log_norm"),
     )
-    return {"word_class": word_class, "classes": classes, "kept_words": kept}
+    return {"words": known, "classes": cut_lineage(classes)}
 
 
 def predict(model: dict[str, DataFrame], words: DataFrame) -> DataFrame:
-    """``app_id, category, confidence`` for every app of ``words`` (apps without kept words too)."""
-    kept = words.join(model["kept_words"], "word", "left_semi")
-    sizes = words.select("app_id").distinct().join(
-        kept.groupBy("app_id").agg(F.count(F.lit(1)).alias("k")), "app_id", "left"
-    ).select("app_id", F.coalesce("k", F.lit(0)).cast("int").alias("k"))
-    classes = model["classes"]
-    # Word counts that occur; there are no more than words in the longest package names.
-    counts = sorted(row["k"] for row in sizes.select("k").distinct().collect())
+    """``app_id, category, confidence`` for every app of ``words`` (apps without kept words too).
+
+    The words of an app are brought together first, rare ones with their counts. Those of common words are sent to
+    every task, so an app is scored where its words are, and its scores per category are never shuffled.
+    """
+    known, classes = model["words"], model["classes"]
+    rare = known.select("word", F.lit(True).alias("known"), F.when(~F.col("common"), F.col("found")).alias("own"))
+    word = F.when(F.col("known"), F.struct("word", "own"))
+    apps = words.join(rare, "word", "left").groupBy("app_id").agg(F.collect_list(word).alias("words"))
+    apps = cut_lineage(apps.withColumn("k", F.size("words")))
+    # Word counts that occur; there are no more than words in the longest texts.
+    counts = sorted(row["k"] for row in apps.select("k").distinct().collect())
     # Score of each category for an app sharing no word with it, per word count k.
     base = classes.select(
         "category", "log_prior", "log_norm", F.explode(F.array(*map(F.lit, counts or [0]))).alias("k")
@@ -110,32 +126,28 @@ def predict(model: dict[str, DataFrame], words: DataFrame) -> DataFrame:
         F.sum(F.exp(F.col("base") - F.col("shift"))).alias("default_mass")
     )
     defaults = per_k.join(mass, "k")
-    # Categories sharing at least one word with the app get their full score.
+    # Categories sharing at least one word with the app get their full score; an app without words keeps one empty row.
+    common = known.where("common").select("word", F.col("found").alias("shared"))
     shared = (
-        kept.join(model["word_class"], "word")
-        .groupBy("app_id", "category")
+        apps.repartition("app_id")
+        .select("app_id", "k", F.explode_outer("words").alias("w"))
+        .select("app_id", "k", F.col("w.word").alias("word"), F.col("w.own").alias("own"))
+        .join(F.broadcast(common), "word", "left")
+        .select("app_id", "k", F.inline_outer(F.coalesce("own", "shared")))
+        .groupBy("app_id", "k", "category")
         .agg(F.sum(F.log(F.col("n") + F.lit(1.0))).alias("evidence"))
-        .join(sizes, "app_id")
-        .join(classes, "category")
-        .select(
-            "app_id",
-            "category",
-            "k",
-            (F.col("log_prior") - F.col("k") * F.col("log_norm")).alias("base"),
-            (F.col("log_prior") - F.col("k") * F.col("log_norm") + F.col("evidence")).alias("score"),
-        )
+        .join(F.broadcast(classes), "category", "left")
+        .join(F.broadcast(defaults), "k")
+        .withColumn("base", F.col("log_prior") - F.col("k") * F.col("log_norm"))
+        .withColumn("score", F.col("base") + F.col("evidence"))
     )
     # Posterior mass relative to exp(shift): every category at its default score, plus, for the
     # categories sharing a word, the gain of their full score over the default.
-    shared_best = (
-        shared.join(defaults.select("k", "shift"), "k")
-        .groupBy("app_id")
-        .agg(
-            F.max(F.struct("score", "category")).alias("best_shared"),
-            F.sum(F.exp(F.col("score") - F.col("shift")) - F.exp(F.col("base") - F.col("shift"))).alias("gain"),
-        )
+    scored = shared.groupBy("app_id").agg(
+        F.max(F.when(F.col("score").isNotNull(), F.struct("score", "category"))).alias("best_shared"),
+        F.sum(F.exp(F.col("score") - F.col("shift")) - F.exp(F.col("base") - F.col("shift"))).alias("gain"),
+        *[F.first(c).alias(c) for c in ("best_default", "shift", "default_mass")],
     )
-    scored = sizes.join(defaults, "k").join(shared_best, "app_id", "left")
     best = F.when(
         F.col("best_shared").isNotNull() & (F.col("best_shared.score") >= F.col("best_default.base")),
         F.struct(F.col("best_shared.score").alias("score"), F.col("best_shared.category").alias("category")),
@@ -197,12 +209,15 @@ def cross_predictions(labels: DataFrame, words: DataFrame, folds: int = FOLDS) -
     are empty, as with a handful of apps, the most common category of all other apps is taken; a single
     app has none.
     """
-    fold = F.pmod(F.xxhash64("app_id"), F.lit(folds))
+    dealt = labels.withColumn("fold", F.pmod(F.xxhash64("app_id"), F.lit(folds)))
+    fold = F.col("fold")
+    counts = cut_lineage(word_counts(dealt, words, "fold"))
     predicted = None
     for k in range(folds):
-        model = train(labels.where(fold != k), words, smoothing=LISTING_SMOOTHING)
-        asked = labels.where(fold == k).select("app_id").join(words, "app_id", "left")
-        part = predict(model, asked).select("app_id", F.col("category").alias("learned"))
+        others = counts.where(fold != k).groupBy("word", "category").agg(F.sum("apps").alias("apps"))
+        model = train_from_counts(dealt.where(fold != k), others, smoothing=LISTING_SMOOTHING)
+        asked = dealt.where(fold == k).select("app_id").join(words, "app_id", "left")
+        part = cut_lineage(predict(model, asked).select("app_id", F.col("category").alias("learned")))
         predicted = part if predicted is None else predicted.unionByName(part)
     common = labels.groupBy("category").count().orderBy(F.desc("count"), "category").limit(2).collect()
     first = F.lit(common[0]["category"] if common else None)

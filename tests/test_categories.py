@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,6 +114,22 @@ def test_scoring_matches_brute_force(spark):
         assert got[app][1] == pytest.approx(confidence, rel=1e-9), app
 
 
+@pytest.mark.parametrize("share", [0.0, 0.2, 1.0])
+def test_scores_per_category_stay_with_their_app(spark, monkeypatch, share):
+    # Made-up apps that share words to different degrees, so that all, some or none of the words are common.
+    monkeypatch.setattr(categories, "COMMON_SHARE", share)
+    labels = [(f"a{i}", f"c{i % 7}") for i in range(40)]
+    words = [(f"a{i}", w) for i in range(50) for w in ("all", f"half{i % 2}", f"few{i % 9}", f"own{i}")]
+    label_df = spark.createDataFrame(labels, "app_id STRING, category STRING")
+    word_df = spark.createDataFrame(words, "app_id STRING, word STRING")
+    predicted = predict(train(label_df, word_df), word_df)
+    plan = predicted._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(app_id#\d+, [^)]*category#", plan)
+    expected = brute_force(labels, words, 1.0)
+    found = {r.app_id: r.confidence for r in predicted.collect()}
+    assert found == pytest.approx({app: confidence for app, (_, confidence) in expected.items()}, rel=1e-9)
+
+
 def test_apps_without_categories_get_a_prediction(spark):
     from bidmetrics.operators.categories import category_predictions
 
