@@ -14,6 +14,8 @@ from bidmetrics.operators import behaviour as B
 from bidmetrics.operators import bursts as BU
 from bidmetrics.operators import history as H
 from bidmetrics.plans import behaviour, tables, traffic
+from bidmetrics.plans import reports as RP
+from bidmetrics.sources.feeds import TANX
 from bidmetrics.streaming import jobs
 from tests.conftest import data_folder
 from tests.frames import duckdb_result
@@ -149,3 +151,19 @@ def test_corrected_reports_stay_as_they_are(spark, tmp_path):
     for name in ("log_cells", "row_picks"):
         tables.read_table(spark, source, name).write.parquet(f"{folder}/{name}.parquet")
     assert tables.tanx_reports_after_corrections(spark, folder).count() == 0
+
+
+def test_device_months_give_all_device_counts(spark):
+    # Made-up requests: two devices over 70 days, so that weeks lie inside months and across them.
+    day = 86_400_000
+    times = [("d", 1764000000000 + i * day) for i in range(70)] + [("e", 1764000000000 + i * 5 * day) for i in range(14)]
+    rows = [(f"{i:032d}{ms}", "app", None, None, device) for i, (device, ms) in enumerate(times * 2)]
+    log = spark.createDataFrame(rows, "row_key STRING, pid STRING, cg STRING, mpn STRING, mdid STRING")
+    counts = RP.request_counts(log, TANX).cache()
+    days = RP.R.device_rows(log, TANX).distinct().cache()
+    months = days.selectExpr("trunc(day, 'month')", "device_id").distinct().count()
+    assert counts.where("part = 'device'").count() == months < days.count()
+    reports = RP.reports_from_counts(counts)
+    for spec in (RP.DAILY_ACTIVE_DEVICES, RP.PERIOD_ACTIVE_DEVICES, RP.PERIOD_DEVICE_DAYS):
+        found, expected = (sorted(map(tuple, df.select(*spec.columns).collect())) for df in (reports[spec.name], spec.compute(log, TANX, "Asia/Shanghai")))
+        assert found == expected and len(found) > 3
